@@ -1,0 +1,16 @@
+"""Random forests, extremely randomised trees and single trees of any depth.
+
+MLlib has no random thresholds and no minimum number of rows to split, stops at depth 30, and keeps the whole model
+in one process although a deep tree grows with the data. Here a forest is two tables, built in the manner of PLANET
+(Panda et al., 2009):
+
+* the *trunk* has the nodes that hold many rows, split level by level with Spark aggregates;
+* the *branches* are the subtrees below, each grown by one task from a bounded number of rows.
+
+Splits minimise the weighted variance of the label, which for a 0/1 label is the same as minimising Gini impurity.
+"""
+
+from tabflow.models.forest.learner import Forest
+from tabflow.models.forest.model import ForestModel
+
+__all__ = ["Forest", "ForestModel"]

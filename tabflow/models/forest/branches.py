@@ -1,0 +1,157 @@
+"""Grow the subtree below each node that is small enough for one task.
+
+A branch is one table row with its nodes as parallel arrays, root first: ``feature`` (-1 in a leaf), ``threshold``,
+``left_child`` (the right child comes next) and ``value``. ``gains`` is its decrease in impurity by feature.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.models.forest.nodes import SplitRules, depth_of
+from tabflow.models.passes import as_matrix
+
+LEAF = -1
+BRANCH_SCHEMA = (
+    "node string, feature array<int>, threshold array<double>, left_child array<int>, value array<double>, "
+    "gains array<double>"
+)
+
+
+def grow_branches(placed: DataFrame, rules: SplitRules) -> DataFrame:
+    """One branch per node of ``placed``. The trunk has made sure that none holds more rows than a task can."""
+    return placed.groupBy("node").applyInArrow(lambda rows: _grow_branch(rules, rows), BRANCH_SCHEMA)
+
+
+def leaves_as_branches(leaves: DataFrame) -> DataFrame:
+    """Leaves of the trunk as branches of one node, so that every path through a tree ends in a branch."""
+    return leaves.select(
+        "node",
+        F.lit([LEAF]).alias("feature"),
+        F.lit([0.0]).alias("threshold"),
+        F.lit([0]).alias("left_child"),
+        F.array("value").alias("value"),
+        F.array().cast("array<double>").alias("gains"),
+    )
+
+
+def _grow_branch(rules: SplitRules, placed: pa.Table) -> pa.Table:
+    """Grow one level at a time. ``rows`` lists the rows of the level's nodes, node by node, ``sizes`` long each."""
+    name = placed["node"][0].as_py()
+    # Rows arrive in any order; sorting them fixes the order of every sum, and so the branch, to the last bit.
+    placed = placed.sort_by([("y", "ascending"), ("w", "ascending")])
+    x, y, w = np.ascontiguousarray(as_matrix(placed["x"]).T), placed["y"].to_numpy(), placed["w"].to_numpy()
+    random = np.random.default_rng([rules.seed % 2**64, *name.encode()])
+    try_cuts = partial(_random_cuts, x, random) if rules.random_thresholds else _ExactCuts(x)
+
+    rows, sizes = np.arange(len(y)), np.array([len(y)])
+    levels, node_count, gains = [], 0, np.zeros(len(x))
+    residuals = np.empty_like(y)
+    while len(sizes):
+        starts, labels = _starts(sizes), y[rows]
+        weight = np.add.reduceat(w[rows], starts)
+        value = np.add.reduceat(w[rows] * labels, starts) / weight
+        residuals[rows] = w[rows] * (labels - np.repeat(value, sizes))
+        may_split = (sizes >= rules.min_split) & (depth_of(name) + len(levels) < rules.max_depth)
+        usable = _varies(x[:, rows], starts, sizes).T & (may_split & _varies(labels, starts, sizes))[:, None]
+        nodes, features = _draw_candidates(usable, rules.candidates, random)
+
+        feature, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
+        if len(nodes):
+            members = rows[_ranges(starts[nodes], sizes[nodes])]
+            candidate, cut, left_weight, left_residual = try_cuts(features, sizes[nodes], members, w, residuals)
+            node_weight = weight[nodes[candidate]]
+            gain = left_residual**2 * node_weight / (left_weight * (node_weight - left_weight))
+            best = _first_maxima(gain, nodes[candidate])
+            winners = candidate[best]
+            feature[nodes[winners]], threshold[nodes[winners]] = features[winners], cut[best]
+            gains += np.bincount(features[winners], gain[best], len(x))
+
+        node_count += len(sizes)
+        first_child = 2 * (np.cumsum(feature != LEAF) - 1)
+        levels.append((feature.astype(np.int32), threshold, (node_count + first_child).astype(np.int32), value))
+
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        moving = feature[node] != LEAF
+        rows, node = rows[moving], node[moving]
+        child = first_child[node] + (x[feature[node], rows] > threshold[node])
+        rows, sizes = rows[np.argsort(child, kind="stable")], np.bincount(child)
+
+    arrays = dict(zip(("feature", "threshold", "left_child", "value"), map(np.concatenate, zip(*levels))), gains=gains)
+    lists = {column: pa.ListArray.from_arrays([0, len(array)], array) for column, array in arrays.items()}
+    return pa.table({"node": [name], **lists})
+
+
+def _draw_candidates(usable: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` usable features of each node in random order, as parallel arrays of nodes and features."""
+    drawn = np.argsort(np.where(usable, random.random(usable.shape), np.inf), axis=1)[:, :count]
+    nodes, places = np.nonzero(np.take_along_axis(usable, drawn, axis=1))
+    return nodes, drawn[nodes, places]
+
+
+def _random_cuts(
+    x: np.ndarray,
+    random: np.random.Generator,
+    features: np.ndarray,
+    lengths: np.ndarray,
+    members: np.ndarray,
+    w: np.ndarray,
+    residuals: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """One cut per candidate, anywhere in its range: the candidate, threshold, and weight and residual on the left."""
+    starts = _starts(lengths)
+    values = x[np.repeat(features, lengths), members]
+    low, high = np.minimum.reduceat(values, starts).astype(float), np.maximum.reduceat(values, starts).astype(float)
+    cut = np.minimum(random.uniform(low, high), np.nextafter(high, low))
+    is_left = values <= np.repeat(cut, lengths)
+    left_sums = (np.add.reduceat(amounts[members] * is_left, starts) for amounts in (w, residuals))
+    return np.arange(len(features)), cut, *left_sums
+
+
+class _ExactCuts:
+    """Like ``_random_cuts``, with a cut halfway between every two neighbouring values of each candidate."""
+
+    def __init__(self, x: np.ndarray):
+        self.row_count = x.shape[1]
+        order = np.argsort(x, axis=1, kind="stable")
+        self.row_at, self.value_at = order.ravel(), np.take_along_axis(x, order, axis=1).ravel()
+        self.rank_of = np.argsort(order, axis=1).ravel()
+
+    def __call__(
+        self, features: np.ndarray, lengths: np.ndarray, members: np.ndarray, w: np.ndarray, residuals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        candidate = np.repeat(np.arange(len(features)), lengths)
+        feature_start, candidate_start = features[candidate] * self.row_count, candidate * self.row_count
+        places = np.sort(candidate_start + self.rank_of[feature_start + members]) - candidate_start + feature_start
+        members, values = self.row_at[places], self.value_at[places]
+
+        last_left = np.flatnonzero((values[:-1] < values[1:]) & (candidate[:-1] == candidate[1:]))
+        first_left = _starts(lengths)[candidate[last_left]]
+        running = (np.cumulative_sum(amounts[members], include_initial=True) for amounts in (w, residuals))
+        left_sums = (sums[last_left + 1] - sums[first_left] for sums in running)
+        return candidate[last_left], (values[last_left].astype(float) + values[last_left + 1]) / 2, *left_sums
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integer ranges with these starts and lengths, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - _starts(lengths), lengths)
+
+
+def _varies(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each run along the last axis holds more than one distinct value."""
+    return np.logical_or.reduceat(values != np.repeat(values[..., starts], lengths, axis=-1), starts, axis=-1)
+
+
+def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The position of the first largest value in each run of equal ``groups``."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    largest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    maxima = np.flatnonzero(values == largest)
+    return maxima[np.searchsorted(maxima, starts)]

@@ -1,0 +1,100 @@
+"""The forest learner: places rows in trees and has the trunk and the branches grown."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.functions.draws import poisson_count, uniform
+from tabflow.models.forest.branches import grow_branches, leaves_as_branches
+from tabflow.models.forest.model import ForestModel
+from tabflow.models.forest.nodes import SplitRules, each_root, forest_prefix, left_out_fold, root_names
+from tabflow.models.forest.trunk import grow_trunk
+from tabflow.models.learner import Learner
+from tabflow.models.passes import known_numbers
+from tabflow.operators.relational import split_by_null, union_all
+from tabflow.operators.splitting import FOLD
+from tabflow.workspace import materialize, working_copy
+
+# Trees that share their passes over the table. It bounds the size of one shuffle and of one level of the trunk.
+TREES_PER_BATCH = 500
+
+
+@dataclass(eq=False, kw_only=True)
+class Forest(Learner):
+    """Averages ``trees`` decision trees, for a numeric or a 0/1 label.
+
+    ``max_depth`` None grows trees fully, and no node with fewer than ``min_split`` rows is split. Each split looks at
+    ``split_features``: "all", "sqrt" or a number. With ``bootstrap`` each tree sees a sample drawn with replacement,
+    as in a random forest; ``random_thresholds`` gives extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
+    ``class_weights`` are the positive weights of labels 0 and 1. No task gets more than ``task_rows`` rows at a time.
+    """
+
+    trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    split_features: str | int = "sqrt"
+    bootstrap: bool = True
+    random_thresholds: bool = False
+    class_weights: list[float] | None = None
+    seed: int = 0
+    task_rows: int = 65_536
+
+    def fit_folds(self, table: DataFrame, folds: Sequence[int]) -> list[ForestModel]:
+        roots = [root for fold in folds for root in root_names(fold, range(self.trees))]
+        training = table.select(
+            known_numbers(self.features, "float").alias("x"),
+            known_numbers([self.label])[0].alias("y"),
+            F.xxhash64(self.row_id).alias("row_key"),
+            FOLD,
+        )
+        with working_copy(training) as rows:
+            label_range = list(rows.agg(F.min("y"), F.max("y")).first())
+            grown = [self._grow(rows, batch) for batch in batched(roots, TREES_PER_BATCH)]
+        trunk, branches = map(union_all, zip(*grown))
+
+        # Every branch stands for one trunk node too, as a binary tree has one split fewer than it has ends.
+        sizes = branches.groupBy(left_out_fold(F.col("node"))).agg(F.sum(F.size("value") + 1) - self.trees)
+        node_counts = dict(sizes.take(len(folds)))
+        if len(node_counts) < len(folds):
+            raise ValueError("There are no rows to learn from")
+
+        def model(fold: int) -> ForestModel:
+            own = F.col("node").startswith(forest_prefix(fold))
+            return ForestModel(
+                features=self.features,
+                roots=root_names(fold, range(self.trees)),
+                trunk=trunk.where(own),
+                branches=branches.where(own),
+                node_count=node_counts[fold],
+                label_range=label_range,
+                output=self.output,
+            )
+
+        return [model(fold) for fold in folds]
+
+    def _grow(self, rows: DataFrame, roots: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The trunk and the branches of the trees with these roots."""
+        rules = self._rules()
+        nodes, below = grow_trunk(self._place(rows, roots), len(roots), len(self.features), rules, self.task_rows)
+        splits, leaves = split_by_null(nodes, "feature")
+        return splits.drop("value"), materialize(grow_branches(below, rules).unionByName(leaves_as_branches(leaves)))
+
+    def _rules(self) -> SplitRules:
+        named = {"all": len(self.features), "sqrt": math.isqrt(len(self.features))}
+        candidates = self.split_features if isinstance(self.split_features, int) else named[self.split_features]
+        max_depth = math.inf if self.max_depth is None else self.max_depth
+        return SplitRules(max_depth, self.min_split, candidates, self.random_thresholds, self.seed)
+
+    def _place(self, rows: DataFrame, roots: Sequence[str]) -> DataFrame:
+        """Each row at the root of every tree that learns from it, with its weight there."""
+        weight = F.lit(1.0) if self.class_weights is None else F.lit(self.class_weights)[F.col("y").cast("int")]
+        placed = rows.withColumn("node", each_root(roots)).where(left_out_fold(F.col("node")) != F.col(FOLD))
+        if self.bootstrap:
+            placed = placed.withColumn("draw", uniform(self.seed, "node", "row_key"))
+            placed = placed.where(F.col("draw") >= math.exp(-1))
+            weight *= poisson_count(F.col("draw"), 1.0)
+        return placed.select("node", "x", "y", weight.cast("double").alias("w"))

@@ -1,0 +1,120 @@
+"""Score rows with a fitted forest: by broadcasting it if it is small, else by sending rows to its branches."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Model
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.models.forest.branches import LEAF
+from tabflow.models.forest.nodes import each_root
+from tabflow.models.forest.trunk import LEVELS_PER_CHECKPOINT, descend
+from tabflow.models.learner import shares
+from tabflow.models.passes import as_matrix, known_numbers
+from tabflow.operators.lookup import broadcast_limit, lookup_join
+from tabflow.stages import Stage
+from tabflow.workspace import materialize
+
+NODE_BYTES = 28
+ROWS_PER_SLICE = 100_000
+
+_VECTOR = "_vector"
+
+
+@dataclass(eq=False)
+class ForestModel(Stage, Model):
+    """Adds the mean, over all trees, of the weighted mean label in the leaf that the row reaches."""
+
+    features: list[str]
+    roots: list[str]
+    trunk: DataFrame
+    branches: DataFrame
+    node_count: int
+    label_range: list[float]
+    output: str
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the forest's weighted decrease in impurity."""
+        gains = self.trunk.select("feature", "gain").union(self.branches.select(F.posexplode("gains")))
+        totals = dict(gains.groupBy("feature").sum("gain").take(len(self.features)))
+        return shares(self.features, [totals.get(place, 0.0) for place in range(len(self.features))])
+
+    def _transform(self, table: DataFrame) -> DataFrame:
+        rows = table.withColumn(_VECTOR, known_numbers(self.features, "float"))
+        if self.node_count * NODE_BYTES <= broadcast_limit(table.sparkSession):
+            scored = self._score_in_place(rows)
+        else:
+            estimates = self._score_at_branches(rows.select(F.col(_VECTOR).alias("x")).distinct())
+            scored = lookup_join(rows, estimates.toDF(_VECTOR, self.output), _VECTOR)
+        # A mean of labels can leave their range in the last digit.
+        lowest, highest = map(F.lit, self.label_range)
+        return scored.withColumn(self.output, F.least(F.greatest(self.output, lowest), highest)).drop(_VECTOR)
+
+    def _score_in_place(self, rows: DataFrame) -> DataFrame:
+        nodes, places = _link(self.trunk.toArrow(), self.branches.drop("gains").toArrow())
+        shared = rows.sparkSession.sparkContext.broadcast(nodes)
+        roots = [places[root] for root in self.roots]
+
+        def mean_leaf_value(vectors: pa.Array) -> pa.Array:
+            x = as_matrix(vectors)
+            return pa.array(sum(_leaf_values(shared.value, root, x) for root in roots) / len(roots))
+
+        return rows.withColumn(self.output, F.arrow_udf(mean_leaf_value, "double")(_VECTOR))
+
+    def _score_at_branches(self, vectors: DataFrame) -> DataFrame:
+        """Join the vectors down the trunk, then meet each branch with slices of the vectors that reach it."""
+        placed = materialize(vectors).withColumn("node", each_root(self.roots))
+        for depth in range(self.trunk.select("depth").distinct().count()):
+            placed = descend(placed, self.trunk.where(F.col("depth") == depth)).drop("node_rows")
+            if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
+                placed = materialize(placed)
+
+        loads = materialize(placed.groupBy("node").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices")))
+        visits = lookup_join(placed, loads, "node").withColumn("slice", F.pmod(F.xxhash64("x"), F.col("slices")))
+        each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        copies = lookup_join(self.branches.drop("gains"), loads, "node").withColumn("slice", each_slice)
+
+        def score_slice(visitors: pa.Table, branch: pa.Table) -> pa.Table:
+            values = _leaf_values(_flatten(branch)[0], 0, as_matrix(visitors["x"])) if visitors.num_rows else []
+            return pa.table({"x": visitors["x"], "value": pa.array(values, pa.float64())})
+
+        visits, copies = (side.drop("slices").groupBy("node", "slice") for side in (visits, copies))
+        leaves = visits.cogroup(copies).applyInArrow(score_slice, "x array<float>, value double")
+        return leaves.groupBy("x").avg("value")
+
+
+def _flatten(branches: pa.Table, offset: int = 0) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The nodes of all branches in one set of arrays, numbered from ``offset``, and the number of each first node."""
+    lengths = pc.list_value_length(branches["value"]).to_numpy()
+    firsts = offset + np.cumsum(lengths) - lengths
+    nodes = {name: pc.list_flatten(branches[name]).to_numpy() for name in ("feature", "threshold", "value")}
+    left = pc.list_flatten(branches["left_child"]).to_numpy() + np.repeat(firsts, lengths)
+    return {**nodes, "children": np.column_stack([left, left + 1]).astype(np.int32)}, firsts
+
+
+def _link(trunk: pa.Table, branches: pa.Table) -> tuple[dict[str, np.ndarray], dict[str, int]]:
+    """Whole trees in one set of arrays, trunk nodes first, and the number of every named node."""
+    names = trunk["node"].to_pylist()
+    below, firsts = _flatten(branches, offset=len(names))
+    places = dict(zip(names + branches["node"].to_pylist(), [*range(len(names)), *firsts.tolist()]))
+    above = {
+        "feature": trunk["feature"].to_numpy(),
+        "threshold": trunk["threshold"].to_numpy(),
+        "value": np.zeros(len(names)),
+        "children": np.array([places[name + side] for name in names for side in "LR"], np.int32).reshape(-1, 2),
+    }
+    return {name: np.concatenate([above[name], below[name]]) for name in above}, places
+
+
+def _leaf_values(nodes: dict[str, np.ndarray], root: int, x: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row of ``x`` reaches from ``root``."""
+    leaves = np.full(len(x), root)
+    rows = np.arange(len(x))
+    while len(rows := rows[nodes["feature"][leaves[rows]] != LEAF]):
+        here = leaves[rows]
+        goes_right = x[rows, nodes["feature"][here]] > nodes["threshold"][here]
+        leaves[rows] = nodes["children"][here, goes_right.astype(np.intp)]
+    return nodes["value"][leaves]

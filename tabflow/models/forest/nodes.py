@@ -1,0 +1,51 @@
+"""How nodes are named and by which rules they split.
+
+A node's name is its path: ``"3/17/LRR"`` is left, right, right from the root of tree 17 of the forest that leaves
+out fold 3.
+"""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class SplitRules:
+    """A node splits when it is above ``max_depth``, has ``min_split`` rows, and its labels and features vary.
+
+    The split is the best one on ``candidates`` features drawn from those that vary in the node, trying either all
+    their thresholds or one random threshold each.
+    """
+
+    max_depth: float
+    min_split: int
+    candidates: int
+    random_thresholds: bool
+    seed: int
+
+
+def forest_prefix(fold: int) -> str:
+    """What the names of all nodes start with in the forest that leaves out ``fold``."""
+    return f"{fold}/"
+
+
+def left_out_fold(node: Column) -> Column:
+    """The fold that the node's forest leaves out."""
+    return F.substring_index(node, "/", 1).cast("int")
+
+
+def root_names(fold: int, trees: Iterable[int]) -> list[str]:
+    """The roots of these trees."""
+    return [f"{forest_prefix(fold)}{tree}/" for tree in trees]
+
+
+def each_root(roots: Iterable[str]) -> Column:
+    """A generator column that repeats a row once per root."""
+    return F.explode(F.split(F.lit(" ".join(roots)), " "))
+
+
+def depth_of(node: str) -> int:
+    """How many splits lie above the node."""
+    return len(node.rpartition("/")[2])

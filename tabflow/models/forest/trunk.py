@@ -1,0 +1,139 @@
+"""Split the nodes that hold too many rows for one task, all trees at once and one level at a time.
+
+The input is the *placed* rows: one per tree and training row, with its ``node``, features ``x``, label ``y`` and
+weight ``w``. They stay where they are; only per-node summaries and histograms are shuffled.
+"""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabflow.functions.draws import shuffle_key, uniform
+from tabflow.models.forest.nodes import SplitRules
+from tabflow.operators.lookup import lookup_join
+from tabflow.operators.relational import union_all
+from tabflow.workspace import materialize
+
+# Thresholds are tried between this many equal slices of a feature's range within the node.
+HISTOGRAM_BINS = 1024
+# Placed rows reach their node through one join per level; a checkpoint keeps that chain this short.
+LEVELS_PER_CHECKPOINT = 10
+# Generous sizes of a node's row and of each of its candidate features, for deciding whether to broadcast a level.
+NODE_BYTES = 256
+CANDIDATE_BYTES = 64
+
+
+def grow_trunk(
+    placed: DataFrame, roots: int, features: int, rules: SplitRules, task_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split every root, and then every node of more than ``task_rows`` rows.
+
+    Returns the nodes visited, in which a leaf has a null ``feature``, and the rows placed in the smaller nodes below.
+    """
+    levels, handed_on = [], []
+    open_nodes = roots
+    for depth in count():
+        nodes = materialize(_summarize_nodes(placed, features, rules, depth))
+        level_bytes = open_nodes * (NODE_BYTES + rules.candidates * CANDIDATE_BYTES)
+        with_candidates = lookup_join(placed, nodes.select("node", "candidates"), "node", level_bytes)
+        splits = _best_splits(_histograms(with_candidates, rules), rules)
+        level = materialize(nodes.select("node", F.lit(depth).alias("depth"), "value").join(splits, "node", "left"))
+        levels.append(level)
+
+        # Nodes of the last level only need their mean, which is cheaper here than in a shuffle of their rows.
+        limit = task_rows if depth + 1 < rules.max_depth else 0
+        open_nodes = level.agg(F.count_if(F.col("left_rows") > limit) + F.count_if(F.col("right_rows") > limit))
+        open_nodes = open_nodes.first()[0]
+        moved = descend(placed, level, level_bytes)
+        handed_on.append(moved.where(F.col("node_rows") <= limit if limit else F.lit(False)).drop("node_rows"))
+        if open_nodes == 0:
+            return union_all(levels), union_all(handed_on)
+        placed = moved.where(F.col("node_rows") > limit).drop("node_rows")
+        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
+            placed = materialize(placed)
+
+
+def descend(placed: DataFrame, level: DataFrame, level_bytes: int | None = None) -> DataFrame:
+    """Move the rows of each node that ``level`` splits to its child, adding the child's size as ``node_rows``."""
+    splits = level.select("node", "feature", "threshold", "left_rows", "right_rows")
+    goes_left = F.get("x", F.col("feature")) <= F.col("threshold")
+    return lookup_join(placed, splits, "node", level_bytes).select(
+        F.concat("node", F.when(goes_left, "L").when(~goes_left, "R").otherwise("")).alias("node"),
+        *(name for name in placed.columns if name != "node"),
+        F.when(goes_left, F.col("left_rows")).otherwise(F.col("right_rows")).alias("node_rows"),
+    )
+
+
+def _summarize_nodes(placed: DataFrame, features: int, rules: SplitRules, depth: int) -> DataFrame:
+    """Each node's mean label and, unless it is a leaf, its candidate features with their ranges."""
+    ranges = ", ".join(f"struct({i} AS feature, min(x[{i}]) AS low, max(x[{i}]) AS high)" for i in range(features))
+    summaries = placed.groupBy("node").agg(
+        (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("value"),
+        ((F.count("*") >= rules.min_split) & (F.min("y") < F.max("y")) & (depth < rules.max_depth)).alias("splits"),
+        F.expr(f"array({ranges})").alias("ranges"),
+    )
+
+    def drawn(span: Column) -> Column:
+        low = span["low"].cast("double")
+        width = span["high"] - low
+        return F.struct(
+            shuffle_key(rules.seed, "node", span["feature"]).alias("lot"),
+            span["feature"].alias("feature"),
+            low.alias("low"),
+            width.alias("width"),
+            (low + width * uniform(rules.seed, "node", span["feature"])).alias("random_threshold"),
+        )
+
+    varying = F.filter("ranges", lambda span: span["low"] < span["high"])
+    candidates = F.slice(F.sort_array(F.transform(varying, drawn)), 1, rules.candidates)
+    return summaries.select("node", "value", F.when(F.col("splits"), candidates).alias("candidates"))
+
+
+def _histograms(placed: DataFrame, rules: SplitRules) -> DataFrame:
+    """Rows, weight and weighted label by node, candidate feature and bin. A random threshold makes two bins."""
+    number = F.get("x", F.col("feature")).cast("double")
+    if rules.random_thresholds:
+        bin_no = number > F.col("random_threshold")
+    else:
+        bin_no = (number - F.col("low")) / F.col("width") * HISTOGRAM_BINS
+    return (
+        placed.select("node", "x", "y", "w", F.inline("candidates"))
+        .groupBy("node", "feature", bin_no.cast("int").alias("bin"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("w").alias("weight"),
+            F.sum(F.col("w") * F.col("y")).alias("total"),
+            F.min(number).alias("lowest"),
+            F.max(number).alias("highest"),
+            F.max("lot").alias("lot"),
+            F.max("random_threshold").alias("random_threshold"),
+        )
+    )
+
+
+def _best_splits(histograms: DataFrame, rules: SplitRules) -> DataFrame:
+    """For each node, the cut between two neighbouring bins that lowers the weighted variance most."""
+    bins = Window.partitionBy("node", "feature").orderBy("bin")
+    so_far = bins.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left = {name: F.sum(name).over(so_far) for name in ("rows", "weight", "total")}
+    right = {name: F.sum(name).over(whole) - left[name] for name in left}
+    midpoint = (F.col("highest") + F.lead("lowest").over(bins)) / 2
+    cuts = histograms.repartition("node").select(
+        "node",
+        "feature",
+        "lot",
+        (F.col("random_threshold") if rules.random_thresholds else midpoint).alias("threshold"),
+        *(figure.alias(f"left_{name}") for name, figure in left.items()),
+        *(figure.alias(f"right_{name}") for name, figure in right.items()),
+    )
+    gain = F.expr(
+        "left_weight * right_weight / (left_weight + right_weight)"
+        " * pow(left_total / left_weight - right_total / right_weight, 2)"
+    )
+    # Gains are compared in single precision, so that the order of summation does not decide between equal ones.
+    merit = F.struct(gain.cast("float"), "lot", "threshold")
+    split = F.struct("feature", "threshold", gain.alias("gain"), "left_rows", "right_rows")
+    best = cuts.where(F.col("right_rows") > 0).groupBy("node").agg(F.max_by(split, merit).alias("split"))
+    return best.select("node", "split.*")
