@@ -41,9 +41,7 @@ def leaves_as_branches(leaves: DataFrame) -> DataFrame:
 def _grow_branch(rules: SplitRules, placed: pa.Table) -> pa.Table:
     """Grow one level at a time. ``rows`` lists the rows of the level's nodes, node by node, ``sizes`` long each."""
     name = placed["node"][0].as_py()
-    # Rows arrive in any order; sorting them fixes the order of every sum, and so the branch, to the last bit.
-    placed = placed.sort_by([("y", "ascending"), ("w", "ascending")])
-    x, y, w = np.ascontiguousarray(as_matrix(placed["x"]).T), placed["y"].to_numpy(), placed["w"].to_numpy()
+    x, y, w = _in_fixed_order(placed)
     random = np.random.default_rng([rules.seed % 2**64, *name.encode()])
     try_cuts = partial(_random_cuts, x, random) if rules.random_thresholds else _ExactCuts(x)
 
@@ -85,6 +83,17 @@ def _grow_branch(rules: SplitRules, placed: pa.Table) -> pa.Table:
     return pa.table({"node": [name], **lists})
 
 
+def _in_fixed_order(placed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, one array row each, the labels and the weights.
+
+    Rows arrive in any order. Sorting them by their bytes fixes the order of every sum, and so the whole branch.
+    """
+    x, y, w = as_matrix(placed["x"]), placed["y"].to_numpy(), placed["w"].to_numpy()
+    content = np.column_stack([x, y, w])
+    order = np.argsort(content.view(f"V{content.strides[0]}").ravel())
+    return np.ascontiguousarray(x[order].T), y[order], w[order]
+
+
 def _draw_candidates(usable: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` usable features of each node in random order, as parallel arrays of nodes and features."""
     drawn = np.argsort(np.where(usable, random.random(usable.shape), np.inf), axis=1)[:, :count]

@@ -7,12 +7,12 @@ from typing import Any, Self
 
 from pyspark.ml import Model, PredictionModel, Predictor
 from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.models.learner import Learner, shares
+from tabflow.models.passes import known_numbers
 from tabflow.operators.splitting import FOLD
 from tabflow.stages import Stage
 from tabflow.workspace import concurrently, materialize
@@ -80,4 +80,4 @@ class MLlibLearner(Learner):
 
 
 def _with_vector(table: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol=_VECTOR).transform(table)
+    return table.withColumn(_VECTOR, array_to_vector(known_numbers(features)))

@@ -64,7 +64,8 @@ class OneHotModel(Stage, Model):
 
     def indicators(self, column: str, prefix: str | None = None) -> dict[str, Column]:
         """One column's indicators by name, in the order of its levels."""
-        return {f"{prefix or column}_{level}": flag(F.col(column) == level) for level in self.levels[column]}
+        named_levels = zip(self._names(column, prefix or column), self.levels[column])
+        return {name: flag(F.col(column) == level) for name, level in named_levels}
 
     def indicator_list(self, column: str) -> Column:
         """One column's indicators as an array."""
@@ -73,7 +74,17 @@ class OneHotModel(Stage, Model):
     @property
     def outputs(self) -> list[str]:
         """The names of all indicators, in the order in which ``transform`` adds them."""
-        return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels]
+        return [name for column in self.levels for name in self._names(column, column)]
+
+    def _names(self, column: str, prefix: str) -> list[str]:
+        """Spark ignores the case of column names, so a name that is taken in that sense gets a further underscore."""
+        names = {}
+        for level in self.levels[column]:
+            name = f"{prefix}_{level}"
+            while name.lower() in names:
+                name += "_"
+            names[name.lower()] = name
+        return list(names.values())
 
     def _transform(self, table: DataFrame) -> DataFrame:
         return table.withColumns(

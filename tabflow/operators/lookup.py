@@ -62,7 +62,9 @@ def _salted_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
     is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key, share=0.5 / tasks))
     row_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(tasks))).otherwise(0)
     side_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    return rows.withColumn(_SALT, row_salt).join(side.withColumn(_SALT, F.explode(side_salts)), [key, _SALT], "left")
+    # The hint stops Spark from broadcasting the side after all, on an estimate that is lower than the measurement.
+    salted_side = side.withColumn(_SALT, F.explode(side_salts)).hint("merge")
+    return rows.withColumn(_SALT, row_salt).join(salted_side, [key, _SALT], "left")
 
 
 def _hot_key_hashes(rows: DataFrame, key: str, share: float) -> list[int]:

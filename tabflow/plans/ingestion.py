@@ -26,7 +26,7 @@ from tabflow.passengers.tables import (
     read_unlabelled,
 )
 from tabflow.plans.output import job_output
-from tabflow.sources.csv_files import write_csv
+from tabflow.sources.csv_files import read_csv, write_csv, write_single_csv
 from tabflow.sources.csv_lines import infer_types
 from tabflow.workspace import fresh_folder
 
@@ -72,6 +72,13 @@ def passenger_csv_round_trip(spark: SparkSession, data_dir: str, output: str | N
     return LABELLED.load(spark, folder)
 
 
+def run_prediction_export(spark: SparkSession, predictions: str, file: str) -> str:
+    """Turn a job's folder of CSV predictions into one file ordered by id, for a receiver that needs it that way."""
+    types = {field.header: field.data_type for field in LABELLED.fields}
+    write_single_csv(read_csv(spark, predictions, types, multiline=False), file, order_by=["PassengerId"])
+    return file
+
+
 def combine_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passengers in one table, numbered from 0: labelled ones first, then by id. See ``split_combined``."""
     numbered = number_rows(read_combined(spark, data_dir), [combined_order()], "row_no")

@@ -11,7 +11,14 @@ from tabflow.functions.numeric import quoted
 from tabflow.operators.ordering import number_rows
 from tabflow.sources.files import Files
 
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_csv(

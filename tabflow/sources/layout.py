@@ -89,12 +89,12 @@ class Layout:
         for field in self.fields:
             value = F.col(field.name)
             if field.required:
-                faults[f"lack {field.name}"] = value.isNull()
+                faults[f"{field.name} is missing"] = value.isNull()
             if field.levels:
-                faults[f"have a {field.name} outside {field.levels}"] = ~value.isin(*field.levels)
+                faults[f"{field.name} is not one of {field.levels}"] = ~value.isin(*field.levels)
             if field.minimum is not None:
-                faults[f"have a {field.name} below {field.minimum}"] = value < field.minimum
+                faults[f"{field.name} is below {field.minimum}"] = value < field.minimum
         row_count, *counts = table.agg(F.count("*"), *map(F.count_if, faults.values())).first()
         if any(counts):
-            raise LayoutError("; ".join(f"{count} rows {fault}" for fault, count in zip(faults, counts) if count))
+            raise LayoutError("; ".join(f"{fault} in {count} rows" for fault, count in zip(faults, counts) if count))
         return row_count

@@ -44,9 +44,9 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._take).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all input that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """``start``, wait for the stream to stop, and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.read()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:

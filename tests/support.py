@@ -3,12 +3,16 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tabflow.passengers.tables import SCHEMAS, table_path
+from tabflow.sources.stored import VersionedFolder
 from tabflow.workspace import local_table
 
 
@@ -25,6 +29,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_write(number: int, after_commit: bool = False) -> Iterator[None]:
+    """Make the ``number``-th stored version fail once its files are written, just before or just after it counts."""
+    writing, counter = VersionedFolder.writing, count(1)
+
+    @contextmanager
+    def interrupted(folder: VersionedFolder, label: str) -> Iterator[str]:
+        stops = next(counter) == number
+        with writing(folder, label) as path:
+            yield path
+            if stops and not after_commit:
+                raise InterruptedError("Stopped before the commit")
+        if stops:
+            raise InterruptedError("Stopped after the commit")
+
+    with patch.object(VersionedFolder, "writing", interrupted):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -62,6 +85,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def frame_of(table: DataFrame, *index: str) -> pd.DataFrame:
+    """The table in pandas, indexed and sorted by its unique key."""
+    return table.toArrow().to_pandas().set_index(list(index), verify_integrity=True).sort_index()
+
+
+def majority_share(labels: pd.Series) -> float:
+    """The accuracy of always predicting the commoner outcome."""
+    return labels.value_counts(normalize=True).max()
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
