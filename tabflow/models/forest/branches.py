@@ -1,12 +1,14 @@
 """Grow the subtree below each node that is small enough for one task.
 
 A branch is one table row with its nodes as parallel arrays, root first: ``feature`` (-1 in a leaf), ``threshold``,
-``left_child`` (the right child comes next) and ``value``. ``gains`` is its decrease in impurity by feature.
+``left_child`` (the right child comes next), the mean label ``value``, the training ``rows``, and the split's ``gain``.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +17,22 @@ from tabflow.models.forest.nodes import SplitRules, depth_of
 from tabflow.models.passes import as_matrix
 
 LEAF = -1
+BRANCHES_PER_TASK = 16
 BRANCH_SCHEMA = (
     "node string, feature array<int>, threshold array<double>, left_child array<int>, value array<double>, "
-    "gains array<double>"
+    "rows array<bigint>, gain array<double>"
 )
 
 
-def grow_branches(placed: DataFrame, rules: SplitRules) -> DataFrame:
-    """One branch per node of ``placed``. The trunk has made sure that none holds more rows than a task can."""
-    return placed.groupBy("node").applyInArrow(lambda rows: _grow_branch(rules, rows), BRANCH_SCHEMA)
+def grow_branches(placed: DataFrame, nodes: int, rules: SplitRules) -> DataFrame:
+    """One branch for each of the ``nodes`` in ``placed``. The trunk has made sure that none is too large for a task.
+
+    Their sizes differ widely, so every core gets several tasks, and the number of tasks grows with the nodes.
+    """
+    cores = placed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(2 * nodes, 3 * cores), nodes // BRANCHES_PER_TASK)
+    by_node = placed.repartition(tasks, "node").groupBy("node")
+    return by_node.applyInArrow(lambda rows: _grow_branch(rules, rows), BRANCH_SCHEMA)
 
 
 def leaves_as_branches(leaves: DataFrame) -> DataFrame:
@@ -34,133 +43,146 @@ def leaves_as_branches(leaves: DataFrame) -> DataFrame:
         F.lit([0.0]).alias("threshold"),
         F.lit([0]).alias("left_child"),
         F.array("value").alias("value"),
-        F.array().cast("array<double>").alias("gains"),
+        F.array("rows").alias("rows"),
+        F.lit([0.0]).alias("gain"),
     )
 
 
+class _Level(NamedTuple):
+    """The nodes of one depth."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_child: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+    gain: np.ndarray
+
+
+class _Cuts(NamedTuple):
+    """Ways to cut candidates, ordered by candidate, with the weight and the weighted residual on their left."""
+
+    candidate: np.ndarray
+    threshold: np.ndarray
+    left_weight: np.ndarray
+    left_residual: np.ndarray
+
+
 def _grow_branch(rules: SplitRules, placed: pa.Table) -> pa.Table:
     """Grow one level at a time. ``rows`` lists the rows of the level's nodes, node by node, ``sizes`` long each."""
     name = placed["node"][0].as_py()
-    x, y, w = _in_fixed_order(placed)
+    values, codes, y, w = _coded_rows(placed)
     random = np.random.default_rng([rules.seed % 2**64, *name.encode()])
-    try_cuts = partial(_random_cuts, x, random) if rules.random_thresholds else _ExactCuts(x)
+    try_cuts = partial(_random_cuts, random) if rules.random_thresholds else _exact_cuts
 
     rows, sizes = np.arange(len(y)), np.array([len(y)])
-    levels, node_count, gains = [], 0, np.zeros(len(x))
-    residuals = np.empty_like(y)
+    levels, node_count = [], 0
     while len(sizes):
-        starts, labels = _starts(sizes), y[rows]
-        weight = np.add.reduceat(w[rows], starts)
-        value = np.add.reduceat(w[rows] * labels, starts) / weight
-        residuals[rows] = w[rows] * (labels - np.repeat(value, sizes))
-        may_split = (sizes >= rules.min_split) & (depth_of(name) + len(levels) < rules.max_depth)
-        usable = _varies(x[:, rows], starts, sizes).T & (may_split & _varies(labels, starts, sizes))[:, None]
-        nodes, features = _draw_candidates(usable, rules.candidates, random)
-
-        feature, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
+        starts, x, labels, weights = _starts(sizes), codes.take(rows, axis=0), y[rows], w[rows]
+        node_weight = np.add.reduceat(weights, starts)
+        value = np.add.reduceat(weights * labels, starts) / node_weight
+        may_split = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+        may_split &= (sizes >= rules.min_split) & (depth_of(name) + len(levels) < rules.max_depth)
+        nodes, features = _draw_candidates(_varying(x, starts) & may_split[:, None], rules.candidates, random)
+
+        feature, threshold, gain = np.full(len(sizes), LEAF, np.int32), np.zeros(len(sizes)), np.zeros(len(sizes))
         if len(nodes):
-            members = rows[_ranges(starts[nodes], sizes[nodes])]
-            candidate, cut, left_weight, left_residual = try_cuts(features, sizes[nodes], members, w, residuals)
-            node_weight = weight[nodes[candidate]]
-            gain = left_residual**2 * node_weight / (left_weight * (node_weight - left_weight))
-            best = _first_maxima(gain, nodes[candidate])
-            winners = candidate[best]
-            feature[nodes[winners]], threshold[nodes[winners]] = features[winners], cut[best]
-            gains += np.bincount(features[winners], gain[best], len(x))
+            members, member_codes = _members(x, starts[nodes], sizes[nodes], features)
+            amounts = weights, weights * (labels - np.repeat(value, sizes))
+            cuts = try_cuts(values, sizes[nodes], members, member_codes, amounts)
+            whole = node_weight[nodes[cuts.candidate]]
+            gains = cuts.left_residual**2 * whole / (cuts.left_weight * (whole - cuts.left_weight))
+            best = _first_maxima(gains, nodes[cuts.candidate])
+            nodes, features = nodes[cuts.candidate[best]], features[cuts.candidate[best]]
+            feature[nodes], threshold[nodes], gain[nodes] = features, cuts.threshold[best], gains[best]
 
         node_count += len(sizes)
-        first_child = 2 * (np.cumsum(feature != LEAF) - 1)
-        levels.append((feature.astype(np.int32), threshold, (node_count + first_child).astype(np.int32), value))
+        left_child = node_count + 2 * (np.cumsum(feature != LEAF, dtype=np.int32) - 1)
+        levels.append(_Level(feature, threshold, left_child, value, sizes, gain))
 
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        moving = feature[node] != LEAF
-        rows, node = rows[moving], node[moving]
-        child = first_child[node] + (x[feature[node], rows] > threshold[node])
-        rows, sizes = rows[np.argsort(child, kind="stable")], np.bincount(child)
+        members, member_codes = _members(x, starts[nodes], sizes[nodes], features)
+        goes_right = values[member_codes] > np.repeat(threshold[nodes], sizes[nodes])
+        child = np.repeat(2 * np.arange(len(nodes)), sizes[nodes]) + goes_right
+        rows, sizes = rows[members[np.argsort(_narrowed(child), kind="stable")]], np.bincount(child)
 
-    arrays = dict(zip(("feature", "threshold", "left_child", "value"), map(np.concatenate, zip(*levels))), gains=gains)
-    lists = {column: pa.ListArray.from_arrays([0, len(array)], array) for column, array in arrays.items()}
-    return pa.table({"node": [name], **lists})
+    arrays = (pa.ListArray.from_arrays([0, node_count], np.concatenate(parts)) for parts in zip(*levels))
+    return pa.table({"node": [name], **dict(zip(_Level._fields, arrays))})
 
 
-def _in_fixed_order(placed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features, one array row each, the labels and the weights.
+def _coded_rows(placed: pa.Table) -> tuple[np.ndarray, ...]:
+    """The ascending distinct values of one feature after the other, each row's places in them, labels and weights.
 
     Rows arrive in any order. Sorting them by their bytes fixes the order of every sum, and so the whole branch.
     """
-    x, y, w = as_matrix(placed["x"]), placed["y"].to_numpy(), placed["w"].to_numpy()
-    content = np.column_stack([x, y, w])
-    order = np.argsort(content.view(f"V{content.strides[0]}").ravel())
-    return np.ascontiguousarray(x[order].T), y[order], w[order]
+    places, distinct = zip(*(pd.factorize(column, sort=True) for column in as_matrix(placed["x"]).T))
+    codes = _narrowed(np.array(places) + _starts(np.array([len(found) for found in distinct]))[:, None]).T
+    codes = np.ascontiguousarray(np.pad(codes, [(0, 0), (0, -codes.shape[1] % (8 // codes.itemsize))]))
+    targets = np.column_stack([placed["y"], placed["w"]])
+    content = np.hstack([targets.view(np.uint8), codes.view(np.uint8)])
+    order = np.argsort(content.view(f"V{content.shape[1]}").ravel())
+    return np.concatenate(distinct).astype(float), codes[order], targets[order, 0], targets[order, 1]
 
 
-def _draw_candidates(usable: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` usable features of each node in random order, as parallel arrays of nodes and features."""
-    drawn = np.argsort(np.where(usable, random.random(usable.shape), np.inf), axis=1)[:, :count]
-    nodes, places = np.nonzero(np.take_along_axis(usable, drawn, axis=1))
-    return nodes, drawn[nodes, places]
+def _varying(x: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which features vary in each node. Rows are padded to whole 64-bit words, so several are compared at once."""
+    words = x.view(np.uint64)
+    return np.bitwise_or.reduceat(words, starts).view(x.dtype) != np.bitwise_and.reduceat(words, starts).view(x.dtype)
 
 
-def _random_cuts(
-    x: np.ndarray,
-    random: np.random.Generator,
-    features: np.ndarray,
-    lengths: np.ndarray,
-    members: np.ndarray,
-    w: np.ndarray,
-    residuals: np.ndarray,
-) -> tuple[np.ndarray, ...]:
-    """One cut per candidate, anywhere in its range: the candidate, threshold, and weight and residual on the left."""
-    starts = _starts(lengths)
-    values = x[np.repeat(features, lengths), members]
-    low, high = np.minimum.reduceat(values, starts).astype(float), np.maximum.reduceat(values, starts).astype(float)
-    cut = np.minimum(random.uniform(low, high), np.nextafter(high, low))
-    is_left = values <= np.repeat(cut, lengths)
-    left_sums = (np.add.reduceat(amounts[members] * is_left, starts) for amounts in (w, residuals))
-    return np.arange(len(features)), cut, *left_sums
-
-
-class _ExactCuts:
-    """Like ``_random_cuts``, with a cut halfway between every two neighbouring values of each candidate."""
-
-    def __init__(self, x: np.ndarray):
-        self.row_count = x.shape[1]
-        order = np.argsort(x, axis=1, kind="stable")
-        self.row_at, self.value_at = order.ravel(), np.take_along_axis(x, order, axis=1).ravel()
-        self.rank_of = np.argsort(order, axis=1).ravel()
+def _draw_candidates(usable: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` usable features of each node in random order, as parallel arrays of nodes and features."""
+    nodes, features = np.nonzero(usable)
+    drawn = np.argsort(nodes + random.random(len(nodes)) / 2)
+    kept = drawn[np.arange(len(nodes)) - _starts(usable.sum(axis=1))[nodes] < count]
+    return nodes[kept], features[kept]
 
-    def __call__(
-        self, features: np.ndarray, lengths: np.ndarray, members: np.ndarray, w: np.ndarray, residuals: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        candidate = np.repeat(np.arange(len(features)), lengths)
-        feature_start, candidate_start = features[candidate] * self.row_count, candidate * self.row_count
-        places = np.sort(candidate_start + self.rank_of[feature_start + members]) - candidate_start + feature_start
-        members, values = self.row_at[places], self.value_at[places]
 
-        last_left = np.flatnonzero((values[:-1] < values[1:]) & (candidate[:-1] == candidate[1:]))
-        first_left = _starts(lengths)[candidate[last_left]]
-        running = (np.cumulative_sum(amounts[members], include_initial=True) for amounts in (w, residuals))
-        left_sums = (sums[last_left + 1] - sums[first_left] for sums in running)
-        return candidate[last_left], (values[last_left].astype(float) + values[last_left + 1]) / 2, *left_sums
+def _members(x: np.ndarray, starts: np.ndarray, sizes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For pairs of a node and a feature, one after the other: the node's rows and their codes of the feature."""
+    members = np.arange(sizes.sum()) + np.repeat(starts - _starts(sizes), sizes)
+    return members, x.ravel()[members * x.shape[1] + np.repeat(features, sizes)]
 
 
-def _starts(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths) - lengths
+def _exact_cuts(values: np.ndarray, sizes: np.ndarray, members: np.ndarray, codes: np.ndarray, amounts: tuple) -> _Cuts:
+    """A cut halfway between every two neighbouring values of each candidate."""
+    candidate = np.repeat(_narrowed(np.arange(len(sizes))), sizes)
+    order = np.lexsort((codes, candidate))
+    members, codes = members[order], codes[order]
+    last_left = np.flatnonzero((codes[:-1] < codes[1:]) & (candidate[:-1] == candidate[1:]))
+    first_left = _starts(sizes)[candidate[last_left]]
+    running = (np.cumulative_sum(amount[members], include_initial=True) for amount in amounts)
+    threshold = (values[codes[last_left]] + values[codes[last_left + 1]]) / 2
+    return _Cuts(candidate[last_left], threshold, *(sums[last_left + 1] - sums[first_left] for sums in running))
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with these starts and lengths, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - _starts(lengths), lengths)
+def _random_cuts(
+    random: np.random.Generator,
+    values: np.ndarray,
+    sizes: np.ndarray,
+    members: np.ndarray,
+    codes: np.ndarray,
+    amounts: tuple,
+) -> _Cuts:
+    """One cut per candidate, anywhere between its lowest and highest value."""
+    starts = _starts(sizes)
+    low, high = values[np.minimum.reduceat(codes, starts)], values[np.maximum.reduceat(codes, starts)]
+    threshold = np.minimum(random.uniform(low, high), np.nextafter(high, low))
+    is_left = values.take(codes) <= np.repeat(threshold, sizes)
+    left_sums = (np.add.reduceat(amount[members] * is_left, starts) for amount in amounts)
+    return _Cuts(np.arange(len(sizes)), threshold, *left_sums)
+
+
+def _first_maxima(gains: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The position of the first largest gain in each run of equal ``groups``."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    maxima = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), np.diff(starts, append=len(gains))))
+    return maxima[np.searchsorted(maxima, starts)]
 
 
-def _varies(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Whether each run along the last axis holds more than one distinct value."""
-    return np.logical_or.reduceat(values != np.repeat(values[..., starts], lengths, axis=-1), starts, axis=-1)
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
 
 
-def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """The position of the first largest value in each run of equal ``groups``."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    largest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
-    maxima = np.flatnonzero(values == largest)
-    return maxima[np.searchsorted(maxima, starts)]
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them. NumPy sorts up to 16 bits in linear time."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

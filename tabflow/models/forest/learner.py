@@ -21,6 +21,8 @@ from tabflow.workspace import materialize, working_copy
 
 # Trees that share their passes over the table. It bounds the size of one shuffle and of one level of the trunk.
 TREES_PER_BATCH = 500
+# Rows times features of the largest branch; growing it takes a few hundred megabytes.
+TASK_VALUES = 4_000_000
 
 
 @dataclass(eq=False, kw_only=True)
@@ -30,7 +32,8 @@ class Forest(Learner):
     ``max_depth`` None grows trees fully, and no node with fewer than ``min_split`` rows is split. Each split looks at
     ``split_features``: "all", "sqrt" or a number. With ``bootstrap`` each tree sees a sample drawn with replacement,
     as in a random forest; ``random_thresholds`` gives extremely randomised trees (Geurts, Ernst and Wehenkel, 2006).
-    ``class_weights`` are the positive weights of labels 0 and 1. No task gets more than ``task_rows`` rows at a time.
+    ``class_weights`` are the positive weights of labels 0 and 1. No task holds more than ``task_rows`` rows at a time,
+    by default as many as have ``TASK_VALUES`` feature values.
     """
 
     trees: int = 100
@@ -41,7 +44,7 @@ class Forest(Learner):
     random_thresholds: bool = False
     class_weights: list[float] | None = None
     seed: int = 0
-    task_rows: int = 65_536
+    task_rows: int | None = None
 
     def fit_folds(self, table: DataFrame, folds: Sequence[int]) -> list[ForestModel]:
         roots = [root for fold in folds for root in root_names(fold, range(self.trees))]
@@ -76,12 +79,22 @@ class Forest(Learner):
 
         return [model(fold) for fold in folds]
 
+    def fit_grid(self, table: DataFrame, folds: Sequence[int], grid: Sequence[dict]) -> list[list[ForestModel]]:
+        """A larger ``min_split`` only stops the same trees earlier, so a grid over it alone needs one forest."""
+        if any(set(settings) != {"min_split"} for settings in grid):
+            return super().fit_grid(table, folds, grid)
+        limits = [settings["min_split"] for settings in grid]
+        grown = self.with_settings(min_split=min(limits)).fit_folds(table, folds)
+        return [[model.pruned(limit) for model in grown] for limit in limits]
+
     def _grow(self, rows: DataFrame, roots: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The trunk and the branches of the trees with these roots."""
         rules = self._rules()
-        nodes, below = grow_trunk(self._place(rows, roots), len(roots), len(self.features), rules, self.task_rows)
-        splits, leaves = split_by_null(nodes, "feature")
-        return splits.drop("value"), materialize(grow_branches(below, rules).unionByName(leaves_as_branches(leaves)))
+        task_rows = self.task_rows or TASK_VALUES // len(self.features)
+        trunk = grow_trunk(self._place(rows, roots), len(roots), len(self.features), rules, task_rows)
+        splits, leaves = split_by_null(trunk.nodes, "feature")
+        branches = grow_branches(trunk.below, trunk.nodes_below, rules).unionByName(leaves_as_branches(leaves))
+        return splits, materialize(branches)
 
     def _rules(self) -> SplitRules:
         named = {"all": len(self.features), "sqrt": math.isqrt(len(self.features))}

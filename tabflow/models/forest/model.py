@@ -1,15 +1,15 @@
 """Score rows with a fitted forest: by broadcasting it if it is small, else by sending rows to its branches."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.models.forest.branches import LEAF
+from tabflow.models.forest.branches import LEAF, leaves_as_branches
 from tabflow.models.forest.nodes import each_root
 from tabflow.models.forest.trunk import LEVELS_PER_CHECKPOINT, descend
 from tabflow.models.learner import shares
@@ -38,10 +38,22 @@ class ForestModel(Stage, Model):
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's weighted decrease in impurity."""
-        gains = self.trunk.select("feature", "gain").union(self.branches.select(F.posexplode("gains")))
+        below = self.branches.select(F.inline(F.arrays_zip("feature", "gain"))).where(F.col("feature") != LEAF)
+        gains = self.trunk.select("feature", "gain").union(below)
         totals = dict(gains.groupBy("feature").sum("gain").take(len(self.features)))
         return shares(self.features, [totals.get(place, 0.0) for place in range(len(self.features))])
 
+    def pruned(self, min_split: int) -> "ForestModel":
+        """The forest in which every node with fewer training rows is a leaf."""
+
+        def unless_small(column: str, in_leaf: float) -> Column:
+            return F.zip_with(column, "rows", lambda entry, rows: F.when(rows >= min_split, entry).otherwise(in_leaf))
+
+        stays = F.col("rows") >= min_split
+        branches = self.branches.withColumns({"feature": unless_small("feature", LEAF), "gain": unless_small("gain", 0)})
+        new_leaves = leaves_as_branches(self.trunk.where(~stays))
+        return replace(self, trunk=self.trunk.where(stays), branches=branches.unionByName(new_leaves))
+
     def _transform(self, table: DataFrame) -> DataFrame:
         rows = table.withColumn(_VECTOR, known_numbers(self.features, "float"))
         if self.node_count * NODE_BYTES <= broadcast_limit(table.sparkSession):
@@ -54,7 +66,7 @@ class ForestModel(Stage, Model):
         return scored.withColumn(self.output, F.least(F.greatest(self.output, lowest), highest)).drop(_VECTOR)
 
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
-        nodes, places = _link(self.trunk.toArrow(), self.branches.drop("gains").toArrow())
+        nodes, places = _link(self.trunk.toArrow(), self.branches.drop("rows", "gain").toArrow())
         shared = rows.sparkSession.sparkContext.broadcast(nodes)
         roots = [places[root] for root in self.roots]
 
@@ -75,7 +87,7 @@ class ForestModel(Stage, Model):
         loads = materialize(placed.groupBy("node").agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("slices")))
         visits = lookup_join(placed, loads, "node").withColumn("slice", F.pmod(F.xxhash64("x"), F.col("slices")))
         each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        copies = lookup_join(self.branches.drop("gains"), loads, "node").withColumn("slice", each_slice)
+        copies = lookup_join(self.branches.drop("rows", "gain"), loads, "node").withColumn("slice", each_slice)
 
         def score_slice(visitors: pa.Table, branch: pa.Table) -> pa.Table:
             values = _leaf_values(_flatten(branch)[0], 0, as_matrix(visitors["x"])) if visitors.num_rows else []

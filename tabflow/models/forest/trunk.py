@@ -4,6 +4,7 @@ The input is the *placed* rows: one per tree and training row, with its ``node``
 weight ``w``. They stay where they are; only per-node summaries and histograms are shuffled.
 """
 
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,34 +25,40 @@ NODE_BYTES = 256
 CANDIDATE_BYTES = 64
 
 
-def grow_trunk(
-    placed: DataFrame, roots: int, features: int, rules: SplitRules, task_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split every root, and then every node of more than ``task_rows`` rows.
+@dataclass(frozen=True)
+class Trunk:
+    """The ``nodes`` visited, where a leaf has a null ``feature``, and the rows placed in the small nodes ``below``."""
 
-    Returns the nodes visited, in which a leaf has a null ``feature``, and the rows placed in the smaller nodes below.
-    """
-    levels, handed_on = [], []
-    open_nodes = roots
+    nodes: DataFrame
+    below: DataFrame
+    nodes_below: int
+
+
+def grow_trunk(placed: DataFrame, roots: int, features: int, rules: SplitRules, task_rows: int) -> Trunk:
+    """Split every root, and then every node of more than ``task_rows`` rows."""
+    levels, below = [], []
+    open_nodes, nodes_below = roots, 0
+    placed = placed.withColumn("is_small", F.lit(False))
     for depth in count():
-        nodes = materialize(_summarize_nodes(placed, features, rules, depth))
         level_bytes = open_nodes * (NODE_BYTES + rules.candidates * CANDIDATE_BYTES)
-        with_candidates = lookup_join(placed, nodes.select("node", "candidates"), "node", level_bytes)
-        splits = _best_splits(_histograms(with_candidates, rules), rules)
-        level = materialize(nodes.select("node", F.lit(depth).alias("depth"), "value").join(splits, "node", "left"))
+        level = _split_level(placed.where(~F.col("is_small")), level_bytes, features, rules, depth)
         levels.append(level)
 
-        # Nodes of the last level only need their mean, which is cheaper here than in a shuffle of their rows.
+        # Nodes at the greatest depth only need their mean, which is cheaper here than after a shuffle of their rows.
         limit = task_rows if depth + 1 < rules.max_depth else 0
-        open_nodes = level.agg(F.count_if(F.col("left_rows") > limit) + F.count_if(F.col("right_rows") > limit))
-        open_nodes = open_nodes.first()[0]
-        moved = descend(placed, level, level_bytes)
-        handed_on.append(moved.where(F.col("node_rows") <= limit if limit else F.lit(False)).drop("node_rows"))
-        if open_nodes == 0:
-            return union_all(levels), union_all(handed_on)
-        placed = moved.where(F.col("node_rows") > limit).drop("node_rows")
-        if (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
-            placed = materialize(placed)
+        children = level.select(F.explode(F.array("left_rows", "right_rows")).alias("node_rows"))
+        is_small = F.col("node_rows") <= limit
+        open_nodes, small_nodes = children.agg(F.count_if(~is_small), F.count_if(is_small)).first()
+        nodes_below += small_nodes
+
+        # The flag turns null for the rows of a leaf, which takes them out of both filters.
+        placed = descend(placed, level, level_bytes).withColumn("is_small", F.col("is_small") | is_small)
+        placed = placed.drop("node_rows")
+        if open_nodes == 0 or (depth + 1) % LEVELS_PER_CHECKPOINT == 0:
+            below.append(placed.where(F.col("is_small") & (nodes_below > 0)).drop("is_small"))
+            if open_nodes == 0:
+                return Trunk(union_all(levels), union_all(below), nodes_below)
+            placed = materialize(placed.where(~F.col("is_small")))
 
 
 def descend(placed: DataFrame, level: DataFrame, level_bytes: int | None = None) -> DataFrame:
@@ -65,12 +72,21 @@ def descend(placed: DataFrame, level: DataFrame, level_bytes: int | None = None)
     )
 
 
+def _split_level(placed: DataFrame, level_bytes: int, features: int, rules: SplitRules, depth: int) -> DataFrame:
+    """Every node of ``placed`` with its mean label and its split, from two passes: ranges first, then histograms."""
+    nodes = materialize(_summarize_nodes(placed, features, rules, depth))
+    with_candidates = lookup_join(placed, nodes.select("node", "candidates"), "node", level_bytes)
+    splits = _best_splits(_histograms(with_candidates, rules), rules)
+    return materialize(nodes.select("node", F.lit(depth).alias("depth"), "value", "rows").join(splits, "node", "left"))
+
+
 def _summarize_nodes(placed: DataFrame, features: int, rules: SplitRules, depth: int) -> DataFrame:
-    """Each node's mean label and, unless it is a leaf, its candidate features with their ranges."""
+    """Each node's mean label and size and, unless it is a leaf, its candidate features with their ranges."""
     ranges = ", ".join(f"struct({i} AS feature, min(x[{i}]) AS low, max(x[{i}]) AS high)" for i in range(features))
     summaries = placed.groupBy("node").agg(
         (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("value"),
-        ((F.count("*") >= rules.min_split) & (F.min("y") < F.max("y")) & (depth < rules.max_depth)).alias("splits"),
+        F.count("*").alias("rows"),
+        (F.min("y") < F.max("y")).alias("is_mixed"),
         F.expr(f"array({ranges})").alias("ranges"),
     )
 
@@ -87,7 +103,8 @@ def _summarize_nodes(placed: DataFrame, features: int, rules: SplitRules, depth:
 
     varying = F.filter("ranges", lambda span: span["low"] < span["high"])
     candidates = F.slice(F.sort_array(F.transform(varying, drawn)), 1, rules.candidates)
-    return summaries.select("node", "value", F.when(F.col("splits"), candidates).alias("candidates"))
+    may_split = F.col("is_mixed") & (F.col("rows") >= rules.min_split) & (depth < rules.max_depth)
+    return summaries.select("node", "value", "rows", F.when(may_split, candidates).alias("candidates"))
 
 
 def _histograms(placed: DataFrame, rules: SplitRules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.splitting import FOLD
 from tabflow.stages import Stage
+from tabflow.workspace import concurrently
 
 # No row is in this fold, so a model that leaves it out learns from every row.
 NO_FOLD = -1
@@ -36,6 +37,10 @@ class Learner(Stage, Estimator):
         Asking for them together lets a learner fit all of them in the same passes over the table.
         """
 
+    def fit_grid(self, table: DataFrame, folds: Sequence[int], grid: Sequence[dict]) -> list[list[Model]]:
+        """``fit_folds`` under each of several settings."""
+        return concurrently(table.sparkSession, lambda some: self.with_settings(**some).fit_folds(table, folds), grid)
+
     def settings(self) -> dict[str, Any]:
         """The values that tune this learner, by name."""
         shared = {field.name for field in fields(Learner)}

@@ -42,6 +42,15 @@ def test_min_split_limits_the_parent_and_not_its_children(spark, one_tree, min_s
     assert one_tree.with_settings(features=["id"], min_split=min_split).fit(steep).node_count == 2 * leaves - 1
 
 
+def test_a_grid_over_min_split_gives_the_trees_of_separate_fits(one_tree, table, sample):
+    learner = one_tree.with_settings(features=["strong", "weak"], task_rows=250)
+    grid = [{"min_split": 400}, {"min_split": 20}]
+    for settings, (shared,) in zip(grid, learner.fit_grid(table, [0], grid)):
+        (separate,) = learner.with_settings(**settings).fit_folds(table, [0])
+        assert estimates(shared, table, sample) == pytest.approx(estimates(separate, table, sample))
+        assert shared.importances() == pytest.approx(separate.importances())
+
+
 @pytest.mark.parametrize("random_thresholds", [False, True])
 def test_fully_grown_trees_separate_all_rows_that_differ(one_tree, table, sample, random_thresholds):
     learner = one_tree.with_settings(trees=3, split_features=1, random_thresholds=random_thresholds, task_rows=500)
@@ -68,9 +77,10 @@ def test_no_task_gets_a_large_node_even_when_a_third_of_the_rows_are_equal(spark
     x = F.array(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("float"))
     placed = spark.range(3000).select(F.lit("0/0/").alias("node"), x.alias("x"), F.sqrt("id").alias("y"), F.lit(1.0))
     rules = SplitRules(max_depth=np.inf, min_split=2, candidates=1, random_thresholds=False, seed=0)
-    nodes, below = grow_trunk(placed.toDF("node", "x", "y", "w"), 1, 1, rules, task_rows=600)
-    assert below.groupBy("node").count().agg(F.max("count") <= 600, F.sum("count")).first() == (True, 2000)
-    assert nodes.where("feature IS NULL").count() == 1
+    trunk = grow_trunk(placed.toDF("node", "x", "y", "w"), 1, 1, rules, task_rows=600)
+    assert trunk.below.groupBy("node").count().agg(F.max("count") <= 600, F.sum("count")).first() == (True, 2000)
+    assert trunk.below.select("node").distinct().count() == trunk.nodes_below
+    assert trunk.nodes.where("feature IS NULL").count() == 1
 
 
 def test_a_forest_too_large_to_broadcast_gives_the_same_estimates(task, table, sample, monkeypatch, request):
