@@ -50,7 +50,8 @@ class ForestModel(Stage, Model):
             return F.zip_with(column, "rows", lambda entry, rows: F.when(rows >= min_split, entry).otherwise(in_leaf))
 
         stays = F.col("rows") >= min_split
-        branches = self.branches.withColumns({"feature": unless_small("feature", LEAF), "gain": unless_small("gain", 0)})
+        in_leaves = {"feature": LEAF, "gain": 0.0}
+        branches = self.branches.withColumns({name: unless_small(name, entry) for name, entry in in_leaves.items()})
         new_leaves = leaves_as_branches(self.trunk.where(~stays))
         return replace(self, trunk=self.trunk.where(stays), branches=branches.unionByName(new_leaves))
 

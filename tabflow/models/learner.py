@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Any, Self
+from typing import Any, Protocol, Self, runtime_checkable
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
@@ -54,6 +54,14 @@ class Learner(Stage, Estimator):
         return self.fit_folds(table.withColumn(FOLD, F.lit(0)), [NO_FOLD])[0]
 
 
+@runtime_checkable
+class HasImportances(Protocol):
+    """A model that can tell how much it relies on each feature."""
+
+    def importances(self) -> dict[str, float]:
+        """Shares that sum to 1, by feature name."""
+
+
 def shares(features: Sequence[str], amounts: Sequence[float]) -> dict[str, float]:
     """Each feature's share of the total amount; all zeros when the total is."""
     total = sum(amounts)

@@ -13,6 +13,7 @@ from itertools import groupby, islice
 from operator import iadd, itemgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def _map_batches(rule: Callable[[Any], Any], result_type: DataType | str) -> Cal
     arrow_type = to_arrow_type(data_type)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([rule(value) for value in values.to_pylist()], arrow_type)
+        return pa.array([rule(value) for value in _python_values(values)], arrow_type)
 
     return F.arrow_udf(apply, data_type)
 
@@ -117,8 +118,20 @@ def _partial_states(batches: Iterable[pa.RecordBatch], reduction: Reduction) ->
     yield from states.items()
 
 
+def _python_values(values: pa.Array) -> list:
+    """The same as ``to_pylist``, but several times faster for numbers, texts and records of them."""
+    if pa.types.is_struct(values.type) and not values.null_count:
+        names = [field.name for field in values.type]
+        return [dict(zip(names, row)) for row in zip(*map(_python_values, values.flatten()))]
+    if pa.types.is_integer(values.type) or pa.types.is_floating(values.type) or pa.types.is_string(values.type):
+        objects = np.full(len(values), None)
+        objects[np.asarray(values.is_valid())] = np.asarray(values.drop_null())
+        return objects.tolist()
+    return values.to_pylist()
+
+
 def _pairs(batch: pa.RecordBatch) -> Iterator[tuple[Any, Any]]:
-    return zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+    return zip(*map(_python_values, batch.columns))
 
 
 def _to_batches(pairs: Iterator[tuple[Any, Any]], layout: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from tabflow.operators.encoding import NO_CODE
 from tabflow.operators.lookup import lookup_join
 from tabflow.operators.ordering import number_rows
 from tabflow.operators.profiling import group_figures
+from tabflow.operators.relational import update_where
 
 
 def with_group_figures(table: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -23,7 +24,10 @@ def with_group_figures(table: DataFrame, key: str, *aggregates: Column) -> DataF
 
 def with_member_share(table: DataFrame, key: str, amount: str, holders: str, share: str) -> DataFrame:
     """Divide an amount that is repeated on all rows of a group by ``holders``, the rows that carry one."""
-    counted = with_group_figures(table, key, F.count(amount).alias(holders))
+    counts = group_figures(table, [key], F.count(amount).alias(holders))
+    # Most groups have one holder. Leaving those out keeps the table that is looked up several times smaller.
+    counted = lookup_join(table, counts.where(F.col(holders) != 1), key)
+    counted = update_where(counted, F.col(holders).isNull() & F.col(key).isNotNull(), {holders: 1})
     return counted.withColumn(share, F.try_divide(amount, holders))
 
 
@@ -35,8 +39,7 @@ def group_events(table: DataFrame, key: str, events: Mapping[str, Column]) -> Da
 
 def with_group_code(groups: DataFrame, key: str, output: str, min_members: int) -> DataFrame:
     """Add each key's place in sorted order, or -1 for a group with fewer ``members``. Other codes keep their gaps."""
-    numbered = number_rows(groups, [key], output)
-    return numbered.withColumn(output, F.when(F.col("members") >= min_members, F.col(output)).otherwise(NO_CODE))
+    return update_where(number_rows(groups, [key], output), F.col("members") < min_members, {output: NO_CODE})
 
 
 def event_sources(table: DataFrame, key: str, events: Mapping[str, Column], unit: Column) -> DataFrame:

@@ -1,15 +1,21 @@
 """The many-to-one join behind every operator that puts a per-key figure on rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tabflow.functions.categories import map_values
 from tabflow.functions.numeric import quoted, row_sum
 from tabflow.workspace import materialize
 
 BROADCAST_SETTING = "spark.tabflow.broadcastBytes"
 BROADCAST_BYTES = 128 * 2**20
 HOT_KEYS = 1000
+# Salts land on tasks at random, so they are made small enough for this many to fill an average task.
+SALTS_PER_TASK = 8
+MIN_ROWS_PER_SALT = 50
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -57,18 +63,23 @@ def lookup_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int | No
 
 
 def _salted_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """Join on the key and a salt. A hot key's rows are salted by their partition; its side row goes to each salt."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key, share=0.5 / tasks))
-    row_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(tasks))).otherwise(0)
-    side_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    """Join on the key and a salt. A hot key's rows are salted by their partition; its side row goes to each salt.
+
+    A partition keeps its number when its task is retried, so unlike a random salt this one is repeatable.
+    """
+    hot = _salts_of_hot_keys(rows, key)
+    key_hash = F.xxhash64(key)
+    salts = F.when(key_hash.isin(*hot), map_values(key_hash, hot)).otherwise(1) if hot else F.lit(1)
+    salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     # The hint stops Spark from broadcasting the side after all, on an estimate that is lower than the measurement.
-    salted_side = side.withColumn(_SALT, F.explode(side_salts)).hint("merge")
-    return rows.withColumn(_SALT, row_salt).join(salted_side, [key, _SALT], "left")
+    salted_side = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted_rows.join(salted_side, [key, _SALT], "left")
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, share: float) -> list[int]:
-    """Hashes of the keys, null included, that hold more than about ``share`` of the rows, from a one-pass sketch."""
-    frequent = F.expr(f"approx_top_k({_KEY_HASH}, {HOT_KEYS}, {4 * HOT_KEYS})")
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """How many salts each frequent key needs, null included, by its hash. Counts come from a one-pass sketch."""
+    frequent = F.expr(f"approx_top_k({_KEY_HASH}, {HOT_KEYS}, {8 * HOT_KEYS})")
     total, entries = rows.select(F.xxhash64(key).alias(_KEY_HASH)).agg(F.count("*"), frequent).first()
-    return [key_hash for key_hash, count in entries if count > share * total]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = max(total / tasks / SALTS_PER_TASK, MIN_ROWS_PER_SALT)
+    return {key_hash: math.ceil(count / rows_per_salt) for key_hash, count in entries if count > rows_per_salt}

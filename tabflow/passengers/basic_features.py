@@ -25,7 +25,8 @@ class BasicIndicators(Stage, Transformer):
 
     def _transform(self, passengers: DataFrame) -> DataFrame:
         values = {column: F.col(column) for column in LEVELS} | {"cabin": cabin_known()}
-        return passengers.withColumns({name: flag(values[column] == level) for name, (column, level) in INDICATORS.items()})
+        indicators = {name: flag(values[column] == level) for name, (column, level) in INDICATORS.items()}
+        return passengers.withColumns(indicators)
 
 
 def free_fares() -> ConstantImputer:

@@ -4,12 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tabflow.models.adaboost import AdaBoost
 from tabflow.models.forest import Forest
 from tabflow.models.imputation import ModelImputer
 from tabflow.models.learner import Learner
 from tabflow.models.logistic import BaggedLogistic, SparseLogistic
+from tabflow.models.metrics import majority
 from tabflow.models.mllib import MLlibLearner
 from tabflow.passengers.group_features import GROUP_FEATURES
 from tabflow.passengers.tables import ID, LABEL
@@ -50,10 +53,12 @@ CLASS_WEIGHTS = [0.745, 0.255]
 # What each age model learns from.
 AGE_FOREST_INPUTS = ["fare", "parch", "sibsp", "pclass"]
 AGE_EXTRA_TREES_INPUTS = [
-    *("fare", "parch", "pclass", "sibsp", "title_code", "deck_code", "female", "male"),
-    *("embarked_code", "family_band", "name_length", "ticket_band", "ticket_code"),
+    "fare", "parch", "pclass", "sibsp", "title_code", "deck_code", "female", "male", "embarked_code", "family_band",
+    "name_length", "ticket_band", "ticket_code",
+]
+AGE_BLEND_INPUTS = [
+    "port_code", "sex_code", "title_group_code", "name_length", "fare_paid", "fare_bin_code", "class_code",
 ]
-AGE_BLEND_INPUTS = ["port_code", "sex_code", "title_group_code", "name_length", "fare_paid", "fare_bin_code", "class_code"]
 
 PROBABILITY = "probability"
 VOTE_SHARE = "vote_share"
@@ -62,6 +67,11 @@ _SURVIVAL = {"label": LABEL, "row_id": ID, "output": PROBABILITY}
 _AGE = {"label": "age", "row_id": ID}
 
 
+def decision(name: str) -> Column:
+    """A column of that name which is 1 where the probability of survival exceeds one half, else 0."""
+    return majority(F.col(PROBABILITY)).alias(name)
+
+
 def sparse_logistic(features: list[str]) -> SparseLogistic:
     return SparseLogistic(features=features, c=1.0, **_SURVIVAL)
 
@@ -112,7 +122,9 @@ def age_extra_trees(sizes: ModelSizes = FULL) -> Forest:
 def age_blend(sizes: ModelSizes = FULL) -> dict[str, MLlibLearner]:
     """The boosted and the shallow forest regressor over the joint features, by name."""
     # MLlib fits each tree to twice the residual, so half the step gives a learning rate of 0.01.
-    boosted = GBTRegressor(maxIter=sizes.age_boosted_trees, maxDepth=4, stepSize=0.005, featureSubsetStrategy="3", seed=42)
+    boosted = GBTRegressor(
+        maxIter=sizes.age_boosted_trees, maxDepth=4, stepSize=0.005, featureSubsetStrategy="3", seed=42
+    )
     forest = RandomForestRegressor(numTrees=sizes.age_shallow_trees, maxDepth=5, featureSubsetStrategy="all", seed=0)
     return {
         name: MLlibLearner(features=AGE_BLEND_INPUTS, estimator=estimator, output=f"age_{name}", **_AGE)

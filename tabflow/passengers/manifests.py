@@ -49,9 +49,8 @@ def row_count_check(lines: DataFrame, files: DataFrame, strict: bool = False) ->
     """Each file's declared and delivered number of records, valid or not. ``strict`` fails on a mismatch."""
     delivered = lines.groupBy("file_id").agg(F.count_distinct(F.when(is_record(), F.col("line_no"))).alias("records"))
     expected, actual = F.col("declared_rows"), F.coalesce("records", F.lit(0))
-    status = first_rule(
-        [(F.col("kind").isNull(), "unlisted"), (expected.isNull(), "undeclared"), (expected == actual, "ok")], "mismatch"
-    )
+    rules = [(F.col("kind").isNull(), "unlisted"), (expected.isNull(), "undeclared"), (expected == actual, "ok")]
+    status = first_rule(rules, "mismatch")
     report = files.join(delivered, "file_id", "full").select(
         "file_id", expected.alias("expected_rows"), actual.alias("actual_rows"), status.alias("status")
     )
@@ -80,8 +79,8 @@ class ManifestStore:
         self.passengers.upsert(accepted)
         self.quarantine.upsert(rejected)
         # Written last, so a stop leaves the batch pending. An unlisted file stays pending until it is announced.
-        judged = accepted.select("file_id").union(rejected.where(F.col("reason") != "unlisted_file").select("file_id"))
-        self.loaded_files.append(judged.distinct())
+        settled = accepted.select("file_id").union(rejected.where(F.col("reason") != "unlisted_file").select("file_id"))
+        self.loaded_files.append(settled.distinct())
 
     def load_pending(self, lines: DataFrame, files: DataFrame, batches: int) -> None:
         """Load the files that have not been loaded yet, in that many ranges of file ids."""
@@ -95,5 +94,5 @@ class ManifestStore:
 
 
 def _one_reason_per_line(rejected: DataFrame) -> DataFrame:
-    """A line judged again after its file was announced keeps the reason found then, which sorts first."""
+    """A line read again after its file was announced keeps the reason found then, which sorts first."""
     return rejected.groupBy(*LINE_KEY, "line_text").agg(F.min("reason").alias("reason"))

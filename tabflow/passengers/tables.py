@@ -35,10 +35,11 @@ LABELLED = Layout(
 )
 UNLABELLED = LABELLED.without(LABEL)
 
+VERSION_SCHEMA = "record_id bigint, recorded_at timestamp_ntz"
 SCHEMAS = {
     "train_passengers": LABELLED.ddl,
     "test_passengers": UNLABELLED.ddl,
-    "passenger_feed": f"record_id bigint, recorded_at timestamp_ntz, {LABELLED.ddl}",
+    "passenger_feed": f"{VERSION_SCHEMA}, {LABELLED.ddl}",
     "manifest_files": "file_id bigint, file_name string, kind string, declared_rows bigint, received_at timestamp_ntz",
     "manifest_lines": "file_id bigint, line_no bigint, line_text string",
 }

@@ -10,6 +10,7 @@ from tabflow.passengers.manifests import (
     RECORD_COLUMNS,
     ManifestStore,
     is_header,
+    is_record,
     read_manifests,
     row_count_check,
 )
@@ -48,8 +49,9 @@ def manifest_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def manifest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column names and types, judged by all its values. Age is a double even when all ages are whole."""
-    lines = read_table(spark, data_dir, "manifest_lines").distinct()
-    return infer_types(lines, "file_id", is_header(), "line_text", declared={"Age": "double"})
+    lines = read_table(spark, data_dir, "manifest_lines")
+    headers, records = lines.where(is_header()).distinct(), lines.where(is_record()).distinct()
+    return infer_types(headers, records, "file_id", "line_text", declared={"Age": "double"})
 
 
 def manifest_row_count_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from tabflow.operators import profiling
 from tabflow.operators.density import kernel_density
 from tabflow.operators.groups import with_group_figures
 from tabflow.operators.ordering import top_rows
-from tabflow.operators.relational import stack, union_all
+from tabflow.operators.relational import split_by_null, stack, union_all
 from tabflow.passengers import row_features as row
 from tabflow.passengers.fares import stored_fare_shares, with_class_band
 from tabflow.passengers.group_features import GROUP_KEYS, with_group_columns
@@ -79,6 +79,31 @@ def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.toDF("feature", "item", "survivors", "deaths", "survival_rate")
 
 
+def survival_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival and mean age for each combination of sex, class and port, which single categories cannot show."""
+    return profiling.group_figures(
+        read_labelled(spark, data_dir),
+        ["sex", "pclass", "embarked"],
+        F.count("*").alias("passengers"),
+        F.avg(LABEL).alias("survival_rate"),
+        F.count("age").alias("known_ages"),
+        F.avg("age").alias("mean_age"),
+    )
+
+
+def scatter_points(spark: SparkSession, data_dir: str, column: str = "fare", width: float = 5.0) -> DataFrame:
+    """A scatter plot of a column against the outcome, for any number of rows: counts in cells of that width."""
+    cells = profiling.joint_distribution(read_labelled(spark, data_dir), LABEL, column, width)
+    return cells.select(LABEL, (F.col("cell") * width).alias("cell_start"), "frequency")
+
+
+def missing_age_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are ages missing at random? The summaries of passengers with a known and with a missing age, side by side."""
+    halves = zip(("known", "missing"), split_by_null(read_combined(spark, data_dir), "age"))
+    columns = [LABEL, "pclass", "sibsp", "parch", "fare"]
+    return stack({name: profiling.summarize(half, columns) for name, half in halves}, "age")
+
+
 def class_means_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger beside the means of their travel class and its number of known ages."""
     means = (F.avg(name).alias(f"mean_{name}") for name in MEASURES)
@@ -133,6 +158,7 @@ def run_profile_report(spark: SparkSession, train: Source, output: str | None =
     counts = profiling.level_table(passengers, counted, F.count("*").alias("rows"))
     by_sex = profiling.group_figures(passengers, ["sex", LABEL], F.count("*").alias("rows"))
     rates = profiling.group_figures(passengers, ["sex"], F.avg(LABEL).alias("rate"))
+    by_age = profiling.joint_distribution(passengers, LABEL, "age")
     density = _age_density(passengers)
     sections = [
         _figures(columns.where(F.col("column_no") == 1), F.lit("all"), F.lit(""), rows="row_count"),
@@ -140,7 +166,7 @@ def run_profile_report(spark: SparkSession, train: Source, output: str | None =
         _figures(counts, F.col("column_name"), profiling.level_text(counted), counts="rows"),
         _figures(by_sex, F.col("sex"), F.col(LABEL), sex_outcome="rows"),
         _figures(rates, F.col("sex"), F.lit(""), sex_rate="rate"),
-        _figures(profiling.joint_distribution(passengers, LABEL, "age"), F.col(LABEL), F.col("cell"), age_outcome="frequency"),
+        _figures(by_age, F.col(LABEL), F.col("cell"), age_outcome="frequency"),
         _figures(density, F.col("pclass"), F.col("point_no"), age_grid="age", age_density="density"),
     ]
     with job_output(spark, output) as results:

@@ -34,14 +34,35 @@ TABLE_PROFILE_SQL = _union_sql(
     for place, field in enumerate(layout.fields, start=1)
 )
 
-NUMERIC_SUMMARY_SQL = _union_sql(
-    f"""SELECT '{name}' AS column_name, count(x) AS non_null, avg(x) AS mean, stddev_samp(x) AS std,
-               min(x) AS min_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
-               quantile_cont(x, 0.75) AS q75, max(x) AS max_value
-        FROM (SELECT {name}::DOUBLE AS x FROM ({COMBINED_SQL}))"""
-    for name in ("survived", "pclass", "age", "sibsp", "parch", "fare")
+
+def _summary_sql(condition: str, *columns: str) -> str:
+    return _union_sql(
+        f"""SELECT '{name}' AS column_name, count(x) AS non_null, avg(x) AS mean, stddev_samp(x) AS std,
+                   min(x) AS min_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
+                   quantile_cont(x, 0.75) AS q75, max(x) AS max_value
+            FROM (SELECT {name}::DOUBLE AS x FROM ({COMBINED_SQL}) WHERE {condition})"""
+        for name in columns
+    )
+
+
+NUMERIC_SUMMARY_SQL = _summary_sql("true", "survived", "pclass", "age", "sibsp", "parch", "fare")
+
+MISSING_AGE_CONTRAST_SQL = _union_sql(
+    f"SELECT '{name}' AS age, * FROM ({_summary_sql(condition, 'survived', 'pclass', 'sibsp', 'parch', 'fare')})"
+    for name, condition in (("known", "age IS NOT NULL"), ("missing", "age IS NULL"))
 )
 
+SURVIVAL_BY_SEGMENT_SQL = """
+SELECT sex, pclass, embarked, count(*) AS passengers, avg(survived) AS survival_rate, count(age) AS known_ages,
+       avg(age) AS mean_age
+FROM train_passengers WHERE embarked IS NOT NULL GROUP BY ALL
+"""
+
+SCATTER_POINTS_SQL = """
+SELECT survived, 5 * floor(fare / 5) AS cell_start, count(*) AS frequency
+FROM train_passengers WHERE fare IS NOT NULL GROUP BY ALL
+"""
+
 VALUE_COUNTS_SQL = _union_sql(
     f"""SELECT '{name}' AS column_name, {name}::VARCHAR AS item, count(*) AS frequency,
                row_number() OVER (ORDER BY count(*) DESC, {name}::VARCHAR) AS rank_no

@@ -1,37 +1,26 @@
 """Validate and type CSV text that arrives as a table with one line per row.
 
 Spark's ``from_csv`` repairs bad quoting and trims numbers without saying so. Deliveries have to be either accepted
-as they are or rejected with a reason, so the strict form of a line is stated here as a regular expression.
+as they are or rejected with a reason, so the strict form of a line is stated here as regular expressions.
 """
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.categories import first_rule
-from tabflow.sources.layout import Layout
+from tabflow.sources.layout import Field, Layout
 
-# A field has no quotes at all, or is wholly quoted with its inner quotes doubled.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A cell has no quotes at all, or is wholly quoted with its inner quotes doubled.
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
 # From narrowest to widest; a column gets the narrowest type whose pattern all its values match.
-_TYPE_PATTERNS = {"bigint": r"\A-?[0-9]{1,18}\z", "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
+_TYPE_PATTERNS = {"bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]++(?:\.[0-9]++)?"}
 _TYPES = [*_TYPE_PATTERNS, "string"]
 
-_FIELDS = "_fields"
-
-
-def split_fields(line: Column) -> Column:
-    """The line's fields without their quoting, an empty one as null. Null when the line is wrongly quoted."""
-
-    def unquote(field: Column) -> Column:
-        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, unquote))
+_CELLS = "_cells"
 
 
 def parse_lines(lines: DataFrame, text: str, layouts: Sequence[tuple[Column, Layout]]) -> DataFrame:
@@ -40,57 +29,87 @@ def parse_lines(lines: DataFrame, text: str, layouts: Sequence[tuple[Column, Lay
     A line is read with the first of ``layouts`` whose condition holds for it. The reasons, in order, are 'malformed'
     for wrong quoting or a wrong number of fields, 'missing_value' and 'bad_value'.
     """
-    split = lines.withColumn(_FIELDS, split_fields(F.col(text)))
-    judged = split.withColumn("reason", first_rule((applies, _fault(layout)) for applies, layout in layouts))
+    line = F.col(text)
+    judged = lines.withColumn("reason", first_rule((applies, _fault(line, layout)) for applies, layout in layouts))
+    split = judged.withColumn(_CELLS, F.when(F.col("reason").isNull(), _cells(line)))
 
-    def typed(name: str, data_type: str) -> Column:
+    def cell(name: str) -> Column:
         places = ((applies, layout.names.index(name) if name in layout.names else None) for applies, layout in layouts)
-        return F.when(F.col("reason").isNull(), F.get(_FIELDS, first_rule(places)).try_cast(data_type))
+        return F.get(_CELLS, first_rule(places))
 
     types = {field.name: field.data_type for _, layout in layouts for field in layout.fields}
-    return judged.withColumns({name: typed(name, data_type) for name, data_type in types.items()}).drop(_FIELDS)
+    raw = split.withColumns({name: cell(name) for name in types}).drop(_CELLS)
+    return raw.withColumns({name: _content(F.col(name)).try_cast(data_type) for name, data_type in types.items()})
 
 
-def infer_types(lines: DataFrame, file: str, is_header: Column, text: str, declared: Mapping[str, str]) -> DataFrame:
+def infer_types(headers: DataFrame, records: DataFrame, file: str, text: str, declared: Mapping[str, str]) -> DataFrame:
     """One row per file and header field, with its ``inferred_type`` and, after ``declared``, its ``read_type``.
 
-    Only well-quoted lines with as many fields as their header count. Lines are grouped by their width instead of
-    being joined to their header, so that even one huge file is reduced where it is read.
+    Only well-quoted records with as many fields as their header count. They are grouped by their width before they
+    meet their header, so that even one huge file is reduced where it is read.
     """
-    split = lines.where(F.col(text) != "").select(file, is_header.alias("is_header"), split_fields(F.col(text)))
-    cells = split.toDF(file, "is_header", _FIELDS).select(
-        file, "is_header", F.size(_FIELDS).alias("width"), F.posexplode_outer(_FIELDS).alias("place", "cell")
-    )
-    value = F.when(~F.col("is_header"), F.col("cell"))
-    narrowest = [(value.rlike(pattern), rank) for rank, pattern in enumerate(_TYPE_PATTERNS.values())]
-    columns = cells.groupBy(file, "width", "place").agg(
-        F.bool_or("is_header").alias("in_header"),
-        F.collect_set(F.when(F.col("is_header"), F.col("cell"))).alias("names"),
-        F.count(value).alias("filled"),
-        F.max(first_rule([*narrowest, (value.isNotNull(), len(narrowest))])).alias("widest"),
+    cell = F.col("cell")
+    fits = [(cell.rlike(_line([_maybe_quoted(pattern)])), rank) for rank, pattern in enumerate(_TYPE_PATTERNS.values())]
+    columns = (
+        _cell_rows(records, file, text)
+        .where(~cell.isin("", '""'))
+        .groupBy(file, "width", "place")
+        .agg(F.count("*").alias("filled"), F.max(first_rule(fits, len(fits))).alias("widest"))
     )
-    name = F.coalesce(F.get("names", 0), F.lit(""))
+    name = F.coalesce(_content(cell), F.lit(""))
     inferred = F.coalesce(F.get(F.lit(_TYPES), F.col("widest")), F.lit("string"))
-    return columns.where(F.col("in_header") & F.col("place").isNotNull()).select(
+    read_type = first_rule(((name == header, data_type) for header, data_type in declared.items()), inferred)
+    fields = _cell_rows(headers, file, text).join(columns, [file, "width", "place"], "left")
+    return fields.select(
         file,
         (F.col("place") + 1).alias("field_no"),
         name.alias("field_name"),
-        "filled",
+        F.coalesce("filled", F.lit(0)).alias("filled"),
         inferred.alias("inferred_type"),
-        first_rule(((name == header, data_type) for header, data_type in declared.items()), inferred).alias("read_type"),
+        read_type.alias("read_type"),
     )
 
 
-def _fault(layout: Layout) -> Column:
-    fields = F.col(_FIELDS)
-    values = [(field, F.get(fields, place)) for place, field in enumerate(layout.fields)]
-    missing = (value.isNull() for field, value in values if field.required)
-    unfit = [~value.rlike(rf"\A(?:{field.pattern})\z") for field, value in values if field.pattern]
-    unfit += [~value.isin(*map(str, field.levels)) for field, value in values if field.levels]
-    return first_rule(
-        [
-            (fields.isNull() | (F.size(fields) != len(values)), "malformed"),
-            (reduce(operator.or_, missing, F.lit(False)), "missing_value"),
-            (reduce(operator.or_, unfit, F.lit(False)), "bad_value"),
-        ]
+def _fault(line: Column, layout: Layout) -> Column:
+    """A good line costs one match. Only the others are looked at again, to find what is wrong."""
+    any_cells = [_CELL] * len(layout.fields)
+    filled_cells = [_NOT_EMPTY + _CELL if field.required else _CELL for field in layout.fields]
+    return (
+        F.when(line.rlike(_line(map(_valid_cell, layout.fields))), None)
+        .when(~line.rlike(_line(any_cells)), "malformed")
+        .when(~line.rlike(_line(filled_cells)), "missing_value")
+        .otherwise("bad_value")
     )
+
+
+def _valid_cell(field: Field) -> str:
+    value = "|".join(re.escape(str(level)) for level in field.levels) or field.pattern
+    cell = _maybe_quoted(f"{value}|") if value else _CELL
+    return _NOT_EMPTY + cell if field.required else cell
+
+
+def _maybe_quoted(pattern: str) -> str:
+    return f'(?:{pattern}|"(?:{pattern})")'
+
+
+def _line(cells: Iterable[str]) -> str:
+    return r"\A" + ",".join(cells) + r"\z"
+
+
+def _cells(line: Column) -> Column:
+    """The cells of a well-quoted line, with their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+
+
+def _content(cell: Column) -> Column:
+    """A cell without its quoting; null if it is empty."""
+    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
+
+
+def _cell_rows(lines: DataFrame, file: str, text: str) -> DataFrame:
+    """One row per cell of every non-empty, well-quoted line, with its ``place`` and the line's ``width``."""
+    usable = lines.where((F.col(text) != "") & F.col(text).rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"))
+    split = usable.select(file, _cells(F.col(text)).alias(_CELLS))
+    # The outer form keeps Spark from adding a filter that would split every line a second time.
+    return split.select(file, F.size(_CELLS).alias("width"), F.posexplode_outer(_CELLS).alias("place", "cell"))

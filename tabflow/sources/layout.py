@@ -51,6 +51,9 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    def only(self, *names: str) -> "Layout":
+        return Layout(tuple(field for field in self.fields if field.name in names))
+
     def without(self, name: str) -> "Layout":
         return Layout(tuple(field for field in self.fields if field.name != name))
 

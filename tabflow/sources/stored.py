@@ -138,8 +138,8 @@ class KeyedTable(AppendedTable):
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
         snapshot_paths, change_paths = self._current_paths()
-        stored = self._scan(snapshot_paths + change_paths)
-        return self.merge(stored.join(wanted.select(*self.keys), self.keys, "left_semi")).select(*self.schema.names)
+        stored, keys = self._scan(snapshot_paths + change_paths), wanted.select(*self.keys).distinct()
+        return self.merge(stored.join(keys, self.keys, "left_semi")).select(*self.schema.names)
 
     def _current_paths(self) -> tuple[list[str], list[str]]:
         """The newest snapshot, if there is one, and the changes written after it."""

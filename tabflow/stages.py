@@ -1,12 +1,15 @@
 """The base of everything that learns from data: dataclasses that are ``pyspark.ml`` pipeline stages."""
 
 import dataclasses
+import json
 from typing import Any
 
 from pyspark.ml.param import Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from tabflow.sources.files import Files
+
 
 class Stage(Params, MLReadable, MLWritable):
     """Lets a dataclass ``Estimator`` or ``Transformer`` join a ``Pipeline`` and be saved and loaded with it.
@@ -35,7 +38,8 @@ class _StageWriter(MLWriter):
             field.name: self._save_field(getattr(self.stage, field.name), f"{path}/{field.name}")
             for field in dataclasses.fields(self.stage)
         }
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata={"fields": fields})
+        metadata = {"class": f"{self.stage.__module__}.{type(self.stage).__name__}", "fields": fields}
+        Files(self.sparkSession, path).write_text(f"{path}/metadata/stage.json", json.dumps(metadata))
 
     def _save_field(self, value: Any, path: str) -> dict:
         if isinstance(value, DataFrame):

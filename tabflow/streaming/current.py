@@ -1,7 +1,7 @@
 """Follow each passenger's current record through the feed, and keep totals over the current records.
 
 A correction has to take back what the passenger's earlier record contributed. Each batch therefore looks up the
-earlier records of its own passengers and stores the difference, so its work never touches other passengers' totals.
+earlier records of its own passengers, in one scan of the stored table, and writes only the difference.
 """
 
 from abc import abstractmethod
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tabflow.functions.categories import flag
 from tabflow.operators.relational import stack
 from tabflow.passengers.feed import current_records
-from tabflow.passengers.group_features import EVENTS, outcome_events, with_group_columns
-from tabflow.passengers.tables import ID, LABEL, LABELLED, SCHEMAS
+from tabflow.passengers.group_features import EVENTS, outcome_events
+from tabflow.passengers.row_features import person_type
+from tabflow.passengers.tables import ID, LABEL, LABELLED, SCHEMAS, VERSION_SCHEMA
 from tabflow.sources.stored import KeyedTable
 from tabflow.streaming.job import StreamJob
 from tabflow.workspace import materialize
@@ -33,15 +34,20 @@ class CurrentPassengers(StreamJob):
         return self.current.read().select(*LABELLED.names, "record_id")
 
 
-class CurrentTotals(CurrentPassengers):
-    """Counts, for each combination of ``keys``, the current records that meet each of some conditions."""
+class CurrentTotals(StreamJob):
+    """Counts, for each combination of ``keys``, the current records that meet each of some conditions.
 
-    keys: list[str]
+    Of a record, only the keys and the columns that the conditions ``need`` are stored.
+    """
+
+    keys: tuple[str, ...]
+    need: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        key_columns = [f"{field.name} {field.data_type}" for field in LABELLED.fields if field.name in self.keys]
-        schema = ", ".join([*key_columns, *(f"{name} bigint" for name in self.conditions())])
+        record = f"{VERSION_SCHEMA}, {LABELLED.only(ID, *self.keys, *self.need).ddl}"
+        self.current = KeyedTable(spark, f"{self.folder}/current", record, [ID], current_records)
+        schema = ", ".join([LABELLED.only(*self.keys).ddl, *(f"{name} bigint" for name in self.conditions())])
         self.totals = KeyedTable(spark, f"{self.folder}/totals", schema, self.keys, self._add_up)
 
     @abstractmethod
@@ -49,12 +55,13 @@ class CurrentTotals(CurrentPassengers):
         """What to count, by name."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = materialize(self.current.read_keys(batch.select(ID).distinct()))
-        signed = with_group_columns(stack({1: current_records(batch.unionByName(earlier)), -1: earlier}, "sign"))
+        earlier = materialize(self.current.read_keys(batch))
+        later = current_records(earlier.unionByName(batch.select(*earlier.columns)))
+        signed = stack({1: later, -1: earlier}, "sign")
         changes = {name: F.col("sign") * flag(condition) for name, condition in self.conditions().items()}
         # The totals go first: until they hold the batch, a replay must still find the earlier records.
         self.totals.upsert(signed.withColumns(changes), batch_id)
-        super().store(batch, batch_id)
+        self.current.upsert(batch, batch_id)
 
     def _add_up(self, changes: DataFrame) -> DataFrame:
         counts = (name for name in changes.columns if name not in self.keys)
@@ -64,7 +71,8 @@ class CurrentTotals(CurrentPassengers):
 class SurvivalRates(CurrentTotals):
     """Survival by sex and class among the passengers whose current record has an outcome."""
 
-    keys = ["sex", "pclass"]
+    keys = ("sex", "pclass")
+    need = (LABEL,)
 
     def conditions(self) -> dict[str, Column]:
         return {"passengers": F.col(LABEL).isNotNull(), "survivors": F.col(LABEL) == 1}
@@ -77,10 +85,11 @@ class SurvivalRates(CurrentTotals):
 class TicketGroups(CurrentTotals):
     """Each ticket's members and outcome flags. Events are stored as counts, so a correction can clear a flag."""
 
-    keys = ["ticket"]
+    keys = ("ticket",)
+    need = (LABEL, "sex", "age", "sibsp", "parch")
 
     def conditions(self) -> dict[str, Column]:
-        return {"members": F.lit(True), **outcome_events()}
+        return {"members": F.lit(True), **outcome_events(person_type())}
 
     def read(self) -> DataFrame:
         flags = (flag(F.col(event) > 0).alias(event) for event in EVENTS)

@@ -33,8 +33,8 @@ NAMES = [
     ",",
     "",
 ]
-TICKETS = ["GV 417", "gv 417", " GV\t417 ", "0200", "200", "200D", "9", "10", "-1.5", "+7", "1.", "1e3", "LINE", " ", ""]
-TICKETS += ["1" * 30, "١٢٣", "12 34", "7\n", " 12"]
+TICKETS = ["GV 417", "gv 417", " GV\t417 ", "0200", "200", "200D", "9", "10", "-1.5", "+7", "1.", "1e3", "LINE"]
+TICKETS += [" ", "", "1" * 30, "١٢٣", "12 34", "7\n", " 12"]
 CABINS = [None, None, None, "C24 C25", "F G73", "T", "U0", "u0", " B7", "", " ", "A" + "9" * 40 + "8", "𠀋1", "E٣"]
 PORTS = ["S", "C", "S", "C", "Q", None, "s", " ", ""]
 AGES = [None, None, 0.42, 17.9, 18.0, 30.0, 30.0, 45.5, 80.0, 0.0]

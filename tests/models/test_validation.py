@@ -50,7 +50,7 @@ def test_the_accuracy_report_weighs_folds_equally(spark):
 
 
 def test_misclassified_rows_come_back_untouched(spark):
-    source = local_table(spark, [(" a ", 1, 1), (None, 2, 0), ("c", 3, 0), ("d", 4, 1)], "text string, id int, label int")
-    predictions = local_table(spark, [(1, 0, 0.1), (2, 1, 0.9), (3, 0, 0.2), (9, 1, 0.7)], "id int, guess int, p double")
-    wrong = metrics.misclassified(source, predictions, "id", "label", "guess")
+    source = local_table(spark, [(" a ", 1, 1), (None, 2, 0), ("c", 3, 0), ("d", 4, 1)], "x string, id int, label int")
+    guesses = local_table(spark, [(1, 0, 0.1), (2, 1, 0.9), (3, 0, 0.2), (9, 1, 0.7)], "id int, guess int, p double")
+    wrong = metrics.misclassified(source, guesses, "id", "label", "guess")
     assert rows_of(wrong) == [(" a ", 1, 1, 0), (None, 2, 0, 1)]

@@ -88,7 +88,7 @@ def test_repeated_edges_fail_only_in_strict_mode(spark):
 
 
 def test_a_saved_pipeline_transforms_as_before(spark, tmp_path):
-    rows = [(number, "abc"[number % 3] if number % 4 else None, number**2 if number % 5 else None) for number in range(20)]
+    rows = [(n, "abc"[n % 3] if n % 4 else None, n**2 if n % 5 else None) for n in range(20)]
     table = local_table(spark, rows, "id int, key string, x double")
     stages = [
         ModeImputer(["key"]),

@@ -9,8 +9,9 @@ from tests.support import rows_of
 
 @pytest.fixture
 def table(spark):
-    rows = [(0, "a", 30.0), (1, "a", 20.0), (2, "a", None), (3, "b", None), (4, "c", 6.0), (5, "c", 8.0), (6, None, 1.0)]
-    return local_table(spark, rows, "id int, key string, amount double")
+    keys = ["a", "a", "a", "b", "c", "c", None]
+    amounts = [30.0, 20.0, None, None, 6.0, 8.0, 1.0]
+    return local_table(spark, zip(range(7), keys, amounts), "id int, key string, amount double")
 
 
 def test_an_amount_is_shared_among_the_rows_that_carry_one(table):

@@ -8,7 +8,8 @@ from tests.support import rows_of
 
 @pytest.fixture
 def table(spark):
-    return local_table(spark, [(1, 2.9, "a"), (2, None, "b"), (3, -2.9, "a")], "id int, age_raw double, sex_code string")
+    rows = [(1, 2.9, "a"), (2, None, "b"), (3, -2.9, "a")]
+    return local_table(spark, rows, "id int, age_raw double, sex_code string")
 
 
 def test_columns_are_chosen_in_table_order(table):

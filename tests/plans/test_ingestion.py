@@ -66,7 +66,8 @@ def test_a_second_export_replaces_the_first(spark, small_dir, awkward_dir, tmp_p
     ingestion.passenger_csv_round_trip(spark, small_dir, str(tmp_path))
     assert ingestion.passenger_csv_round_trip(spark, awkward_dir, str(tmp_path)).count() == 151
     (part,) = Path(current_output(spark, str(tmp_path))).glob("passengers/*.csv")
-    assert part.read_text().startswith("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n")
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+    assert part.read_text().startswith(header)
 
 
 def test_cutting_the_combined_table_gives_back_its_parts(spark, awkward_dir):

@@ -15,7 +15,7 @@ from tabflow.plans.ingestion_sql import MANIFEST_MERGE_SQL, MANIFEST_QUARANTINE_
 from tabflow.sources.layout import LayoutError
 from tests.awkward_data import write_tables
 from tests.models import brute_force
-from tests.support import assert_same_rows, frame_of, majority_share, run_sql, stopping_at_write
+from tests.support import assert_same_rows, by_id, frame_of, majority_share, run_sql, stopping_at_write
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +42,8 @@ def minimiser_probabilities(data_dir):
     return brute_force.probabilities(coefficients, x.loc["test"].to_numpy())
 
 
-def test_bagged_scoring_gives_the_same_votes_from_tables_and_csv(spark, small_dir, csv_paths, output, few_trees, passengers):
-    rows = frame_of(joint_jobs.run_bagged_scoring(spark, *passenger_paths(small_dir), output.folder, few_trees), "passenger_id")
+def test_bagged_votes_are_equal_from_tables_and_csv(spark, small_dir, csv_paths, output, few_trees, passengers):
+    rows = by_id(joint_jobs.run_bagged_scoring(spark, *passenger_paths(small_dir), output.folder, few_trees))
     assert_plausible(rows.vote_share, passengers)
     assert set(rows.vote_share) <= {votes / 20 for votes in range(21)}
     assert (rows.survived == (rows.vote_share == 1)).all() and (rows.majority == (rows.vote_share > 0.5)).all()
@@ -51,18 +51,19 @@ def test_bagged_scoring_gives_the_same_votes_from_tables_and_csv(spark, small_di
     assert set(output.report("age_models")) == {"boosted", "forest"}
 
     again = joint_jobs.run_bagged_scoring(spark, *csv_paths, output.folder, few_trees, vote="majority")
-    assert frame_of(again, "passenger_id").equals(rows)
+    assert by_id(again).equals(rows)
     assert output.predictions() == rows.majority.to_dict()
 
 
 def test_joint_scoring(spark, csv_paths, output, few_trees, passengers):
-    rows = frame_of(joint_jobs.run_joint_scoring(spark, *csv_paths, output.folder, few_trees), "passenger_id")
+    rows = by_id(joint_jobs.run_joint_scoring(spark, *csv_paths, output.folder, few_trees))
     assert_plausible(rows.probability, passengers)
     assert output.predictions() == rows.survived.to_dict() == (rows.probability > 0.5).to_dict()
 
 
 def test_feature_selection(spark, csv_paths, output, few_trees):
-    selection = frame_of(joint_jobs.run_feature_selection(spark, *csv_paths, output.folder, few_trees, top=6), "list_no")
+    result = joint_jobs.run_feature_selection(spark, *csv_paths, output.folder, few_trees, top=6)
+    selection = frame_of(result, "list_no")
     models = ["forest", "adaboost", "extra_trees", "boosted", "tree"]
     rankings = output.table("importances").set_index(["model", "rank_no"]).sort_index()
     expected = dict.fromkeys(feature for model in models for feature in rankings.feature[model][:6])
@@ -76,23 +77,24 @@ def test_feature_selection(spark, csv_paths, output, few_trees):
 
 
 def test_basic_scoring_learns_nothing_from_unlabelled_rows(spark, small_dir, csv_paths, output, few_trees, passengers):
-    rows = frame_of(basic_jobs.run_basic_scoring(spark, *csv_paths, output.folder, few_trees), "passenger_id")
+    rows = by_id(basic_jobs.run_basic_scoring(spark, *csv_paths, output.folder, few_trees))
     assert_plausible(rows.probability, passengers)
     assert_plausible(rows.vote_share, passengers)
     assert output.predictions() == (rows.probability > 0.5).to_dict()
     assert output.predictions("bagged_predictions") == (rows.vote_share == 1).to_dict()
 
     first_class = read_unlabelled(spark, small_dir).where("pclass = 1")
-    some = frame_of(basic_jobs.run_basic_scoring(spark, csv_paths[0], first_class, sizes=few_trees), "passenger_id")
+    some = by_id(basic_jobs.run_basic_scoring(spark, csv_paths[0], first_class, sizes=few_trees))
     assert np.allclose(some, rows.loc[some.index])
 
 
 def test_error_analysis_returns_raw_held_out_rows(spark, small_dir, csv_paths, few_trees, passengers):
-    errors = basic_jobs.run_error_analysis(spark, csv_paths[0], sizes=few_trees, expected_rows=len(passengers.loc["train"]))
+    row_count = len(passengers.loc["train"])
+    errors = basic_jobs.run_error_analysis(spark, csv_paths[0], sizes=few_trees, expected_rows=row_count)
     source = read_labelled(spark, small_dir).join(errors, "passenger_id", "left_semi")
     assert_same_rows(errors, source.withColumn("predicted", 1 - F.col("survived")))
-    held_out = frame_of(splits.holdout_split(spark, small_dir).where("held_out"), "passenger_id")
-    assert set(frame_of(errors, "passenger_id").index) <= set(held_out.index)
+    held_out = by_id(splits.holdout_split(spark, small_dir).where("held_out"))
+    assert set(by_id(errors).index) <= set(held_out.index)
     assert 0 < errors.count() / len(held_out) < 1 - majority_share(held_out.survived)
 
 
@@ -109,14 +111,14 @@ def test_jobs_refuse_bad_input_before_training(spark, small_dir):
 
 
 def test_a_saved_model_scores_like_the_minimiser(spark, small_dir):
-    rows = frame_of(basic_jobs.saved_model_scoring(spark, small_dir), "passenger_id")
+    rows = by_id(basic_jobs.saved_model_scoring(spark, small_dir))
     assert rows.probability.to_numpy() == pytest.approx(minimiser_probabilities(small_dir), abs=1e-6)
 
 
 def test_manifests_become_predictions_also_after_a_stop(spark, medium_dir, output, tmp_path):
     with pytest.raises(InterruptedError), stopping_at_write(1):
         basic_jobs.manifest_to_predictions(spark, medium_dir, output.folder)
-    rows = frame_of(basic_jobs.manifest_to_predictions(spark, medium_dir, output.folder), "passenger_id")
+    rows = by_id(basic_jobs.manifest_to_predictions(spark, medium_dir, output.folder))
 
     merged = run_sql(MANIFEST_MERGE_SQL, medium_dir).to_pylist()
     tables = {f"{kind}_passengers": [row for row in merged if row["kind"] == kind] for kind in ("train", "test")}
@@ -129,7 +131,7 @@ def test_manifests_become_predictions_also_after_a_stop(spark, medium_dir, outpu
 
 
 def test_group_forest(spark, csv_paths, output, few_trees, passengers):
-    rows = frame_of(group_jobs.run_group_forest(spark, *csv_paths, output.folder, few_trees), "passenger_id")
+    rows = by_id(group_jobs.run_group_forest(spark, *csv_paths, output.folder, few_trees))
     assert_plausible(rows.probability, passengers)
     assert output.predictions() == (rows.probability > 0.5).to_dict()
     assert set(output.table("anova").feature) == set(output.table("importances").feature) == set(GROUP_FEATURES)
@@ -138,7 +140,7 @@ def test_group_forest(spark, csv_paths, output, few_trees, passengers):
 
 
 def test_a_folds_labels_do_not_reach_its_own_predictions(spark, small_dir, output, few_trees, tmp_path):
-    rows = frame_of(group_jobs.weighted_forest_cross_validation(spark, small_dir, output.folder, few_trees), "passenger_id")
+    rows = by_id(group_jobs.weighted_forest_cross_validation(spark, small_dir, output.folder, few_trees))
     accuracies = (rows.predicted == rows.survived).groupby(rows.fold).mean()
     assert np.allclose(rows.fold_accuracy, accuracies[rows.fold]) and accuracies.mean() > majority_share(rows.survived)
     summary = {"mean_percent": 100 * accuracies.mean(), "deviation_percent": 100 * accuracies.std(ddof=0)}
@@ -148,7 +150,7 @@ def test_a_folds_labels_do_not_reach_its_own_predictions(spark, small_dir, outpu
     for passenger in train:
         passenger["survived"] ^= int(rows.fold[passenger["passenger_id"]] == 1)
     flipped = write_tables(tmp_path / "flipped", train_passengers=train, test_passengers=test)
-    again = frame_of(group_jobs.weighted_forest_cross_validation(spark, flipped, sizes=few_trees), "passenger_id")
+    again = by_id(group_jobs.weighted_forest_cross_validation(spark, flipped, sizes=few_trees))
     assert list(np.isclose(again.probability, rows.probability).reshape(3, -1).all(axis=1)) == [False, True, False]
 
 

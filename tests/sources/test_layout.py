@@ -16,7 +16,8 @@ LAYOUT = Layout(
 
 
 def test_csv_parquet_and_dataframes_load_alike(spark, tmp_path):
-    table = local_table(spark, [(30.0, "x", "1", 7), (math.nan, "y", "2", 8)], "age float, z string, grade string, RowId int")
+    rows = [(30.0, "x", "1", 7), (math.nan, "y", "2", 8)]
+    table = local_table(spark, rows, "age float, z string, grade string, RowId int")
     table.write.parquet(str(tmp_path / "stored"))
     (tmp_path / "LIST.CSV").write_text("Age,Z,Grade,RowId\n30,x,1,7\n,y,2,8\n")
     for source in (table, str(tmp_path / "stored"), str(tmp_path / "LIST.CSV")):
@@ -33,5 +34,6 @@ def test_absent_and_mistyped_columns_are_named(spark):
 
 def test_every_kind_of_bad_value_is_counted(spark):
     table = local_table(spark, [(None, "3", -1.0), (None, "1", None)], LAYOUT.ddl)
-    with pytest.raises(LayoutError, match=r"row_id is missing in 2 rows; grade is not one of .* in 1 rows; age is below 0"):
+    message = "row_id is missing in 2 rows; grade is not one of .* in 1 rows; age is below 0"
+    with pytest.raises(LayoutError, match=message):
         LAYOUT.check(table)

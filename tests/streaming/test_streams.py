@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.groups import group_events
 from tabflow.passengers.feed import current_records
-from tabflow.passengers.group_features import outcome_events, with_group_columns
+from tabflow.passengers.group_features import outcome_events
 from tabflow.passengers.manifests import read_manifests
+from tabflow.passengers.row_features import person_type
 from tabflow.passengers.tables import LABELLED, read_deliveries, read_labelled, read_table, table_path
 from tabflow.plans.basic_jobs import fit_basic_model
 from tabflow.plans.streams import run_feed_stream, run_manifest_stream, run_scoring_stream
@@ -31,7 +32,7 @@ def daily_profile(feed):
 BATCH_VIEWS = {
     "passengers": lambda feed: current_records(feed).select(*LABELLED.names, "record_id"),
     "rates": survival_rates,
-    "tickets": lambda feed: group_events(with_group_columns(current_records(feed)), "ticket", outcome_events()),
+    "tickets": lambda feed: group_events(current_records(feed), "ticket", outcome_events(person_type())),
     "days": daily_profile,
 }
 
@@ -65,7 +66,8 @@ def test_a_correction_clears_a_flag_and_a_late_older_version_changes_nothing(spa
         return rows_of(run_feed_stream(spark, "tickets", **folders))
 
     woman = {"passenger_id": 1, "sex": "female", "sibsp": 1}
-    assert after("first", record(1, 5, ticket="A", **woman), record(2, 5, 2, ticket="B")) == [("A", 1, 1, 0), ("B", 1, 0, 0)]
+    start = [record(1, 5, ticket="A", **woman), record(2, 5, passenger_id=2, ticket="B")]
+    assert after("start", *start) == [("A", 1, 1, 0), ("B", 1, 0, 0)]
     assert after("moved", record(3, 5, ticket="B", survived=None, **woman)) == [("B", 2, 0, 0)]
     assert after("late", record(4, -300, ticket="C", **woman)) == [("B", 2, 0, 0)]
 

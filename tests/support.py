@@ -90,6 +90,11 @@ def frame_of(table: DataFrame, *index: str) -> pd.DataFrame:
     return table.toArrow().to_pandas().set_index(list(index), verify_integrity=True).sort_index()
 
 
+def by_id(table: DataFrame) -> pd.DataFrame:
+    """``frame_of`` a table with one row per passenger."""
+    return frame_of(table, "passenger_id")
+
+
 def majority_share(labels: pd.Series) -> float:
     """The accuracy of always predicting the commoner outcome."""
     return labels.value_counts(normalize=True).max()
