@@ -19,8 +19,10 @@ from tabflow.operators.relational import split_by_null, union_all
 from tabflow.operators.splitting import FOLD
 from tabflow.workspace import materialize, working_copy
 
-# Trees that share their passes over the table. It bounds the size of one shuffle and of one level of the trunk.
-TREES_PER_BATCH = 500
+# Trees are grown in batches that share their passes over the table. A batch shuffles each row once per tree, so it
+# gets as many trees as keep that within this many rows per core, but enough to make a pass worth its scan.
+PLACED_ROWS_PER_CORE = 10_000_000
+MIN_TREES_PER_BATCH = 8
 # Rows times features of the largest branch; growing it takes a few hundred megabytes.
 TASK_VALUES = 4_000_000
 
@@ -55,8 +57,9 @@ class Forest(Learner):
             FOLD,
         )
         with working_copy(training) as rows:
-            label_range = list(rows.agg(F.min("y"), F.max("y")).first())
-            grown = [self._grow(rows, batch) for batch in batched(roots, TREES_PER_BATCH)]
+            row_count, *label_range = rows.agg(F.count("*"), F.min("y"), F.max("y")).first()
+            room = PLACED_ROWS_PER_CORE * table.sparkSession.sparkContext.defaultParallelism // max(row_count, 1)
+            grown = [self._grow(rows, batch) for batch in batched(roots, max(room, MIN_TREES_PER_BATCH))]
         trunk, branches = map(union_all, zip(*grown))
 
         # Every branch stands for one trunk node too, as a binary tree has one split fewer than it has ends.

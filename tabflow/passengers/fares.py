@@ -8,7 +8,7 @@ from tabflow.functions.numeric import exceeds
 from tabflow.operators.groups import with_group_figures, with_member_share
 from tabflow.operators.imputation import GroupMeanImputer
 from tabflow.passengers.tables import CLASSES
-from tabflow.workspace import materialize
+from tabflow.workspace import store
 
 # The usual price of a single third-class ticket, for jobs that fill a missing fare with a constant.
 USUAL_FARE = 8.05
@@ -27,7 +27,7 @@ def with_fare_share(passengers: DataFrame) -> DataFrame:
 
 def stored_fare_shares(passengers: DataFrame, *keep: str) -> DataFrame:
     """The columns to ``keep`` and ``fare_share``, stored so that later passes do not repeat the join by ticket."""
-    return materialize(with_fare_share(passengers).select(*keep, "fare_share"))
+    return store(with_fare_share(passengers).select(*keep, "fare_share"))
 
 
 def with_class_band(shares: DataFrame) -> DataFrame:

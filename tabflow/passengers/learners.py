@@ -13,7 +13,7 @@ from tabflow.models.imputation import ModelImputer
 from tabflow.models.learner import Learner
 from tabflow.models.logistic import BaggedLogistic, SparseLogistic
 from tabflow.models.metrics import majority
-from tabflow.models.mllib import MLlibLearner
+from tabflow.models.mllib import BoostedTrees, MLlibLearner
 from tabflow.passengers.group_features import GROUP_FEATURES
 from tabflow.passengers.tables import ID, LABEL
 
@@ -96,9 +96,9 @@ def adaboost(features: list[str], sizes: ModelSizes = FULL) -> AdaBoost:
     return AdaBoost(features=features, iterations=sizes.adaboost_stumps, learning_rate=0.1, **_SURVIVAL)
 
 
-def boosted_trees(features: list[str], sizes: ModelSizes = FULL) -> MLlibLearner:
+def boosted_trees(features: list[str], sizes: ModelSizes = FULL) -> BoostedTrees:
     estimator = GBTClassifier(maxIter=sizes.boosted_trees, maxDepth=sizes.boosted_depth, stepSize=0.1, seed=0)
-    return MLlibLearner(features=features, estimator=estimator, **_SURVIVAL)
+    return BoostedTrees(features=features, estimator=estimator, **_SURVIVAL)
 
 
 def weighted_forest(sizes: ModelSizes = FULL) -> Forest:
@@ -127,11 +127,11 @@ def age_blend(sizes: ModelSizes = FULL) -> dict[str, MLlibLearner]:
     )
     forest = RandomForestRegressor(numTrees=sizes.age_shallow_trees, maxDepth=5, featureSubsetStrategy="all", seed=0)
     return {
-        name: MLlibLearner(features=AGE_BLEND_INPUTS, estimator=estimator, output=f"age_{name}", **_AGE)
-        for name, estimator in {"boosted": boosted, "forest": forest}.items()
+        "boosted": BoostedTrees(features=AGE_BLEND_INPUTS, estimator=boosted, output="age_boosted", **_AGE),
+        "forest": MLlibLearner(features=AGE_BLEND_INPUTS, estimator=forest, output="age_forest", **_AGE),
     }
 
 
-def age_imputer(*learners: Learner, blend: str = "row") -> ModelImputer:
+def age_imputer(*learners: Learner, blend: str = "row", with_estimates: bool = False) -> ModelImputer:
     """Adds ``age_filled``: the age where it is known, else the learners' mean estimate."""
-    return ModelImputer(list(learners), "age_filled", blend)
+    return ModelImputer(list(learners), "age_filled", blend, with_estimates)

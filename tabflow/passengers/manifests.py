@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.categories import first_rule
-from tabflow.operators.lookup import lookup_join
+from tabflow.operators.lookup import lookup_join, table_bytes
 from tabflow.operators.relational import RowCountError, last_per_key, split_by_null
 from tabflow.operators.splitting import FOLD, with_folds
 from tabflow.passengers.tables import ID, LABELLED, SCHEMAS, TRAIN, UNLABELLED
@@ -86,10 +86,11 @@ class ManifestStore:
         """Load the files that have not been loaded yet, in that many ranges of file ids."""
         pending = materialize(lines.select("file_id").distinct().join(self.loaded_files.read(), "file_id", "left_anti"))
         ranges = with_folds(pending, "file_id", batches).groupBy(FOLD).agg(F.min("file_id"), F.max("file_id"))
-        marked = lookup_join(lines, pending.withColumn("is_pending", F.lit(True)), "file_id")
+        marks, marks_bytes = pending.withColumn("is_pending", F.lit(True)), table_bytes(pending)
         for _, first, last in sorted(ranges.take(batches)):
             in_range = F.col("file_id").between(first, last)
-            self.load(marked.where(in_range & F.col("is_pending")).drop("is_pending"), files.where(in_range))
+            marked = lookup_join(lines.where(in_range), marks.where(in_range), "file_id", marks_bytes)
+            self.load(marked.where("is_pending").drop("is_pending"), files.where(in_range))
         self.passengers.compact()
 
 

@@ -16,10 +16,12 @@ from tabflow.passengers.manifests import (
 )
 from tabflow.passengers.tables import (
     ID,
+    LABEL,
     LABELLED,
     ROW_KEY,
     SPLIT,
     combined_order,
+    prediction_table,
     read_combined,
     read_deliveries,
     read_labelled,
@@ -27,7 +29,7 @@ from tabflow.passengers.tables import (
     read_unlabelled,
 )
 from tabflow.plans.output import job_output
-from tabflow.sources.csv_files import read_csv, write_csv, write_single_csv
+from tabflow.sources.csv_files import write_csv, write_single_csv
 from tabflow.sources.csv_lines import infer_types
 from tabflow.workspace import fresh_folder
 
@@ -71,13 +73,13 @@ def passenger_csv_round_trip(spark: SparkSession, data_dir: str, output: str | N
     with job_output(spark, output) as results:
         folder = f"{results.folder}/passengers"
         write_csv(LABELLED.with_headers(read_labelled(spark, data_dir)), folder)
-    return LABELLED.load(spark, folder)
+    return LABELLED.read_csv(spark, folder)
 
 
 def run_prediction_export(spark: SparkSession, predictions: str, file: str) -> str:
     """Turn a job's folder of CSV predictions into one file ordered by id, for a receiver that needs it that way."""
-    types = {field.header: field.data_type for field in LABELLED.fields}
-    write_single_csv(read_csv(spark, predictions, types, multiline=False), file, order_by=["PassengerId"])
+    scored = LABELLED.only(ID, LABEL).read_csv(spark, predictions)
+    write_single_csv(prediction_table(scored, LABEL), file, order_by=["PassengerId"])
     return file
 
 

@@ -11,6 +11,8 @@ from tabflow.functions.numeric import quoted
 from tabflow.operators.ordering import number_rows
 from tabflow.sources.files import Files
 
+LARGE_FILE_BYTES = 256 * 2**20
+
 _DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -21,15 +23,13 @@ _DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file or folder. Columns without an entry in ``types`` have theirs inferred, in an extra pass.
 
-    A record that does not fit fails the job. ``multiline`` allows line breaks inside quoted fields, at the price
-    that each file is read by one task; turn it off to have a very large file split.
+    A record that does not fit fails the job. A large file is shared among tasks, unless quoted fields hold line
+    breaks: then nobody can tell where a record starts without reading from the top.
     """
-    types = types or {}
+    types, multiline = types or {}, not _should_split(spark, path)
     options = {**_DIALECT, "header": True, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
     found = spark.read.options(**options).csv(path)
     if not all(name in types for name in found.columns):
@@ -70,6 +70,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(lines, ["block", "place"], "line_no", start=1).select("line_no", "line_text")
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and a task can start at any line. Sizes come from the listing, not a scan."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    # A task would take this character at the start of its first record for a byte order mark, and drop it.
+    return lines.where((quotes % 2 == 1) | F.col("value").startswith("\ufeff")).isEmpty()
+
+
 def _part_order(name: str) -> list[tuple[int, str]]:
     """Sorts ``part-99999-...`` before ``part-100000-...``."""
     return [(len(piece), piece) for piece in name.split("-")]

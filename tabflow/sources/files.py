@@ -67,6 +67,13 @@ class Files:
         context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path(source), final, self._array(rename, [rename.OVERWRITE]))
 
+    def scratch_folder(self, inside: str) -> str:
+        """A new folder that is removed again when the application ends."""
+        folder = self._path(inside, f"scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return folder.toString()
+
     @contextmanager
     def staging_folder(self, beside: str) -> Iterator[str]:
         """A new hidden folder next to a path, on the same file system, which is removed again afterwards."""

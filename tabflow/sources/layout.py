@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tabflow.sources.csv_files import read_csv
 from tabflow.sources.files import Files
+from tabflow.workspace import store
 
 # A table itself, or the path of a Parquet table or of CSV files with a header.
 Source = DataFrame | str
@@ -62,14 +63,21 @@ class Layout:
         return table.withColumnsRenamed({field.name: field.header for field in self.fields})
 
     def load(self, spark: SparkSession, source: Source) -> DataFrame:
-        """Read a source as this layout's columns and types. CSV is recognised by the file name."""
+        """Read a source as this layout's columns and types.
+
+        CSV is recognised by the file name. Jobs scan their input several times, so it is parsed once and stored.
+        """
         if isinstance(source, DataFrame):
             return self.conform(source)
         if ".csv" in Files(spark, source).first_data_file(source).lower():
-            types = {name: field.data_type for field in self.fields for name in (field.name, field.header)}
-            return self.conform(read_csv(spark, source, types))
+            return store(self.read_csv(spark, source))
         return self.conform(spark.read.parquet(source))
 
+    def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read CSV files with a header under the declared types."""
+        types = {name: field.data_type for field in self.fields for name in (field.name, field.header)}
+        return self.conform(read_csv(spark, path, types))
+
     def conform(self, table: DataFrame) -> DataFrame:
         """Pick the fields, by either of their names, turning NaN into null. Fails on an absent or mistyped one."""
         named = table.withColumnsRenamed({field.header: field.name for field in self.fields})

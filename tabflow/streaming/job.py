@@ -5,8 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabflow.session import session_settings
 from tabflow.workspace import materialize
 
+# Removing copies means remembering every key seen, which must not have to fit the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under a declared schema."""
@@ -38,11 +47,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process new input at an interval such as '1 minute', or, without one, what is there now and then stop."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process new input at an interval such as '1 minute', or, without one, what is there now and then stop.
+
+        Every batch commits state and writes a file in each of ``partitions``, by default one per core. Spark keeps
+        the number of the first start for as long as the checkpoint exists.
+        """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._take).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._take)
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with session_settings(stream.sparkSession, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """``start``, wait for the stream to stop, and return the result."""

@@ -1,7 +1,7 @@
 """Jobs that treat every distinct feed record, and so every version of a passenger, on its own.
 
 No record is too late and a copy may arrive at any time, so there is no watermark: the ids of all records seen stay
-in the state store, which ``tabflow.session`` puts on disk with RocksDB.
+in the state store, on disk.
 """
 
 from collections.abc import Callable

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabflow.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -52,8 +54,20 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: for a wide table of which later passes each need only a few columns."""
+    spark = table.sparkSession
+    folder = shared_folder(spark)
+    path = f"{Files(spark, folder).scratch_folder(inside=folder)}/table"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a partition ahead of heavy per-row work. A table that has enough is not shuffled."""
+    """Give every core a partition ahead of heavy per-row work. A table that has enough is not shuffled.
+
+    Counting partitions runs the table's shuffles, so pass a plain scan, or ``materialize`` the result to reuse them.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 

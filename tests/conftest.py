@@ -6,18 +6,19 @@ from pathlib import Path
 import pytest
 
 from tabflow.operators.lookup import BROADCAST_SETTING
-from tabflow.session import build_session
+from tabflow.session import build_session, session_settings
 from tests.awkward_data import write_awkward_tables, write_bare_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        master="local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -56,7 +57,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

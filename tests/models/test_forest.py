@@ -73,6 +73,13 @@ def test_each_bootstrap_sample_misses_about_a_third_of_the_rows(one_tree, table)
     assert len(set(sizes)) > 10
 
 
+def test_growing_trees_in_batches_changes_nothing(task, table, sample, monkeypatch):
+    forest = Forest(trees=10, min_split=30, **task)
+    at_once = estimates(forest.fit(table), table, sample)
+    monkeypatch.setattr("tabflow.models.forest.learner.PLACED_ROWS_PER_CORE", 1)
+    assert estimates(forest.fit(table), table, sample) == pytest.approx(at_once)
+
+
 def test_no_task_gets_a_large_node_even_when_a_third_of_the_rows_are_equal(spark):
     x = F.array(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("float"))
     placed = spark.range(3000).select(F.lit("0/0/").alias("node"), x.alias("x"), F.sqrt("id").alias("y"), F.lit(1.0))

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import custom
 from tabflow.operators.custom import Reduction
-from tests.support import evaluate, rows_of, settings
+from tabflow.session import session_settings
+from tests.support import evaluate, rows_of
 
 
 def test_a_value_rule_gets_missing_values_and_exact_integers(spark):
@@ -27,7 +28,7 @@ def test_a_hot_group_is_reduced_in_pieces(spark):
         merge=lambda first, second: (max(first[0], second[0]), first[1] + second[1]),
         finish=list,
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         reduced = custom.reduce_groups(table, "key", "id", largest_piece_and_rows, "array<int>", "result")
         assert rows_of(reduced) == [(0, [10, 900]), (1, [90, 8100])]
 
@@ -37,6 +38,6 @@ def test_a_reduction_that_needs_all_values_works_from_counts(spark, monkeypatch)
     key = F.when(F.col("id") % 5 > 0, F.col("id") % 5)
     table = spark.range(600, numPartitions=4).select(key.alias("key"), (F.col("id") ** 2 % 31).alias("x"))
     median = Reduction.of_counts(lambda counts: statistics.median(counts.elements()))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         reduced = rows_of(custom.reduce_groups(table, "key", "x", median, "double", "median"))
     assert reduced == rows_of(table.dropna().groupBy("key").agg(F.median("x")))

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.lookup import BROADCAST_SETTING, lookup_join, table_bytes
-from tests.support import assert_same_rows, physical_plan, settings
+from tabflow.session import session_settings
+from tests.support import assert_same_rows, physical_plan
 
 ROWS = 30_000
 
@@ -36,5 +37,5 @@ def test_a_large_side_gives_the_same_rows_with_hot_keys_spread(rows, side, as_if
 def test_the_size_check_counts_bytes_and_not_rows(spark, rows):
     wide = spark.range(10).select(F.col("id").cast("string").alias("key"), F.repeat(F.lit("é"), 50_000).alias("text"))
     assert table_bytes(wide) > 1_000_000
-    with settings(spark, {BROADCAST_SETTING: "1000000"}):
+    with session_settings(spark, {BROADCAST_SETTING: "1000000"}):
         assert "Broadcast" not in physical_plan(lookup_join(rows, wide, "key"))

@@ -8,13 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tabflow.session import session_settings
 from tabflow.sources.csv_files import read_csv, read_numbered_lines, write_csv, write_single_csv
 from tabflow.workspace import local_table
-from tests import support
 from tests.support import rows_of
 
-# Everything that has a meaning in some CSV dialect; the texts made up from it below are nonsense on purpose.
-TRICKY_CHARACTERS = "\"\\,# \t\r\n\0a𠀋\ufeff"
+# Characters that have a meaning in some CSV dialect; the texts made up from them below are nonsense on purpose.
+TRICKY_CHARACTERS = "\"\\,# \t\0a𠀋"
 
 
 def test_types_are_inferred_unless_declared(spark, tmp_path):
@@ -32,13 +32,18 @@ def test_a_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
         read_csv(spark, str(tmp_path), {"Age": "double"}).collect()
 
 
-def test_every_short_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ["".join(letters) for length in range(5) for letters in product(TRICKY_CHARACTERS, repeat=length)]
+@pytest.mark.parametrize("obstacles", ["\r\n", "\ufeff", ""], ids=["line breaks", "byte order marks", "splittable"])
+def test_every_short_text_survives_writing_and_reading(spark, tmp_path, monkeypatch, obstacles):
+    monkeypatch.setattr("tabflow.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    characters = TRICKY_CHARACTERS + obstacles
+    texts = ["".join(letters) for length in range(5) for letters in product(characters, repeat=length)]
     table = local_table(spark, zip(texts, range(len(texts)), texts), "first string, place int, last string")
-    write_csv(table, str(tmp_path / "texts"))
+    write_csv(table.coalesce(1), str(tmp_path / "texts"))
 
-    back = read_csv(spark, str(tmp_path / "texts"), dict(table.dtypes)).select("place", "first", "last")
-    assert rows_of(back) == [(place, text or None, text or None) for place, text in enumerate(texts)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        back = read_csv(spark, str(tmp_path / "texts"), dict(table.dtypes)).select("place", "first", "last")
+        assert rows_of(back) == [(place, text or None, text or None) for place, text in enumerate(texts)]
+        assert (back.rdd.getNumPartitions() == 1) == bool(obstacles)
     for part in tmp_path.glob("texts/*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             assert all(record["last"] == texts[int(record["place"])] for record in csv.DictReader(lines))
@@ -57,7 +62,7 @@ def test_every_digit_of_a_number_survives(spark, tmp_path_factory, numbers):
 def test_a_single_file_is_sorted_and_replaces_the_earlier_one(spark, tmp_path, as_if_large, file_system):
     path = tmp_path / "out" / "numbers.csv"
     chosen = {"fs.file.impl": f"org.apache.hadoop.fs.{file_system}", "fs.file.impl.disable.cache": "true"}
-    with support.settings(spark, chosen):
+    with session_settings(spark, chosen):
         write_single_csv(spark.range(0), str(path), ["id"])
         assert path.read_text() == "id\n"
         write_single_csv(spark.range(3000).repartition(5), str(path), ["id"])
@@ -83,5 +88,5 @@ def test_a_folder_is_never_replaced_by_a_file(spark, tmp_path):
 def test_lines_keep_their_numbers_when_the_file_is_split(spark, tmp_path):
     lines = [f"line {number * 7919 % 1000}" for number in range(2000)]
     (tmp_path / "text").write_text("\n".join(lines) + "\n")
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         assert rows_of(read_numbered_lines(spark, str(tmp_path / "text"))) == list(enumerate(lines, start=1))

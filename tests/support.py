@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -16,19 +16,6 @@ from tabflow.sources.stored import VersionedFolder
 from tabflow.workspace import local_table
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that hold inside the block only."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_at_write(number: int, after_commit: bool = False) -> Iterator[None]:
     """Make the ``number``-th stored version fail once its files are written, just before or just after it counts."""

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from tabflow import workspace
+from tests.support import physical_plan
 
 
 def session_without_shared_folder(master):
@@ -23,6 +24,12 @@ def test_checkpoints_and_fresh_folders_lie_in_the_shared_folder(spark):
     assert workspace.fresh_folder(spark, "x") != workspace.fresh_folder(spark, "x")
 
 
+def test_a_stored_table_is_read_by_column_from_the_shared_folder(spark):
+    stored = workspace.store(spark.range(5).selectExpr("id", "string(id) AS text"))
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    assert "ReadSchema: struct<id:bigint>" in physical_plan(stored.select("id"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
