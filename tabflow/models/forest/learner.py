@@ -62,9 +62,8 @@ class Forest(Learner):
             grown = [self._grow(rows, batch) for batch in batched(roots, max(room, MIN_TREES_PER_BATCH))]
         trunk, branches = map(union_all, zip(*grown))
 
-        # Every branch stands for one trunk node too, as a binary tree has one split fewer than it has ends.
-        sizes = branches.groupBy(left_out_fold(F.col("node"))).agg(F.sum(F.size("value") + 1) - self.trees)
-        node_counts = dict(sizes.take(len(folds)))
+        sizes = branches.select("node", F.size("value").alias("nodes")).union(trunk.select("node", F.lit(1)))
+        node_counts = dict(sizes.groupBy(left_out_fold(F.col("node"))).sum("nodes").take(len(folds)))
         if len(node_counts) < len(folds):
             raise ValueError("There are no rows to learn from")
 

@@ -69,7 +69,8 @@ class ForestModel(Stage, Model):
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
         nodes, places = _link(self.trunk.toArrow(), self.branches.drop("rows", "gain").toArrow())
         shared = rows.sparkSession.sparkContext.broadcast(nodes)
-        roots = [places[root] for root in self.roots]
+        # A sample of a handful of rows can be empty, and then its tree does not exist.
+        roots = [places[root] for root in self.roots if root in places]
 
         def mean_leaf_value(vectors: pa.Array) -> pa.Array:
             x = as_matrix(vectors)
@@ -91,8 +92,10 @@ class ForestModel(Stage, Model):
         copies = lookup_join(self.branches.drop("rows", "gain"), loads, "node").withColumn("slice", each_slice)
 
         def score_slice(visitors: pa.Table, branch: pa.Table) -> pa.Table:
-            values = _leaf_values(_flatten(branch)[0], 0, as_matrix(visitors["x"])) if visitors.num_rows else []
-            return pa.table({"x": visitors["x"], "value": pa.array(values, pa.float64())})
+            if visitors.num_rows == 0 or branch.num_rows == 0:
+                return pa.table({"x": visitors["x"][:0], "value": pa.array([], pa.float64())})
+            values = _leaf_values(_flatten(branch)[0], 0, as_matrix(visitors["x"]))
+            return pa.table({"x": visitors["x"], "value": values})
 
         visits, copies = (side.drop("slices").groupBy("node", "slice") for side in (visits, copies))
         leaves = visits.cogroup(copies).applyInArrow(score_slice, "x array<float>, value double")

@@ -19,8 +19,10 @@ from tabflow.operators.splitting import FOLD
 from tabflow.stages import Stage
 from tabflow.workspace import concurrently, materialize
 
-ROWS_PER_PARTITION = 250_000
-MIN_PARTITIONS = 2
+# Every tree level is a job with one task per partition, so small tables get few: one for this many rows, and then
+# the square root of the multiple, until partitions reach their largest size.
+ROWS_IN_ONE_PARTITION = 5_000
+MAX_ROWS_PER_PARTITION = 2_000_000
 
 _VECTOR = "_vector"
 
@@ -74,7 +76,7 @@ class MLlibLearner(Learner):
         count = table.count()
         if count == 0:
             raise ValueError("There are no rows to learn from")
-        partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
+        partitions = math.ceil(max(math.sqrt(count / ROWS_IN_ONE_PARTITION), count / MAX_ROWS_PER_PARTITION))
         laid_out = table.repartition(partitions, self.row_id).sortWithinPartitions(self.row_id, *self.features)
         needed = [_VECTOR, self.label, FOLD, self.settings().get("weightCol")]
         rows = materialize(_with_vector(laid_out, self.features).select(*filter(None, needed)))

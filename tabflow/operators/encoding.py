@@ -29,11 +29,12 @@ class CodeEncoderModel(Stage, Model):
     vocabulary_bytes: dict[str, int]
 
     def _transform(self, table: DataFrame) -> DataFrame:
+        coded = table
         for source, output in self.columns.items():
             entries = self.vocabulary.where(F.col("column_name") == source)
             codes = entries.select(source, F.col("_code").alias(output))
-            table = lookup_join(table, codes, source, self.vocabulary_bytes.get(source, 0))
-        return table.fillna(NO_CODE, list(self.columns.values()))
+            coded = lookup_join(coded, codes, source, self.vocabulary_bytes.get(source, 0), keys_from=table)
+        return coded.fillna(NO_CODE, list(self.columns.values()))
 
 
 @dataclass(eq=False)

@@ -45,12 +45,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
-def lookup_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int | None = None) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, side: DataFrame, key: str, side_bytes: int | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of ``side``, which has one row per key, to ``rows``. Rows without a match get nulls.
 
     The side is computed once and measured, unless the caller has stored it and passes its ``side_bytes``. It is
     broadcast if it fits the ``broadcast_limit``. Otherwise both tables are shuffled, with the rows of each dominant
-    key spread over many tasks.
+    key spread over many tasks. Finding those keys takes a pass over ``rows``; in a chain of lookups, pass the table
+    at its start as ``keys_from``, so that this pass does not run the earlier joins.
     """
     if side_bytes is None:
         side = materialize(side)
@@ -58,16 +61,15 @@ def lookup_join(rows: DataFrame, side: DataFrame, key: str, side_bytes: int | No
     if side_bytes <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(side), key, "left")
     else:
-        joined = _salted_join(rows, side, key)
+        joined = _salted_join(rows, side, key, _salts_of_hot_keys(rows if keys_from is None else keys_from, key))
     return joined.select(*map(quoted, rows.columns), *(quoted(name) for name in side.columns if name != key))
 
 
-def _salted_join(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+def _salted_join(rows: DataFrame, side: DataFrame, key: str, hot: dict[int, int]) -> DataFrame:
     """Join on the key and a salt. A hot key's rows are salted by their partition; its side row goes to each salt.
 
     A partition keeps its number when its task is retried, so unlike a random salt this one is repeatable.
     """
-    hot = _salts_of_hot_keys(rows, key)
     key_hash = F.xxhash64(key)
     salts = F.when(key_hash.isin(*hot), map_values(key_hash, hot)).otherwise(1) if hot else F.lit(1)
     salted_rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)

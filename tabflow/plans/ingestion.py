@@ -50,7 +50,7 @@ def manifest_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def manifest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column names and types, judged by all its values. Age is a double even when all ages are whole."""
+    """Each file's column names and types, inferred from all its values. Age is always read as a double."""
     lines = read_table(spark, data_dir, "manifest_lines")
     headers, records = lines.where(is_header()).distinct(), lines.where(is_record()).distinct()
     return infer_types(headers, records, "file_id", "line_text", declared={"Age": "double"})

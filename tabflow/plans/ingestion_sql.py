@@ -17,7 +17,7 @@ SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:(?:{_FIELD_PATTERN})
 FROM (SELECT DISTINCT * FROM manifest_lines WHERE line_text <> '')
 """
 
-JUDGED_LINES_SQL = rf"""
+_CHECKED_LINES_SQL = rf"""
 SELECT *,
        CASE WHEN kind IS NULL THEN 'unlisted_file'
             WHEN cells IS NULL OR len(f) <> 12 THEN 'malformed'
@@ -39,12 +39,12 @@ SELECT file_id, line_no, kind, try_cast(f[1] AS BIGINT) AS passenger_id, try_cas
        try_cast(f[3] AS INT) AS pclass, f[4] AS full_name, f[5] AS sex, try_cast(f[6] AS DOUBLE) AS age,
        try_cast(f[7] AS INT) AS sibsp, try_cast(f[8] AS INT) AS parch, f[9] AS ticket,
        try_cast(f[10] AS DOUBLE) AS fare, f[11] AS cabin, f[12] AS embarked
-FROM ({JUDGED_LINES_SQL})
+FROM ({_CHECKED_LINES_SQL})
 WHERE reason IS NULL
 """
 
 MANIFEST_QUARANTINE_SQL = f"""
-SELECT file_id, line_no, line_text, reason FROM ({JUDGED_LINES_SQL}) WHERE reason IS NOT NULL
+SELECT file_id, line_no, line_text, reason FROM ({_CHECKED_LINES_SQL}) WHERE reason IS NOT NULL
 """
 
 MANIFEST_TYPE_INFERENCE_SQL = rf"""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from tabflow.models.forest import Forest, model
 from tabflow.models.forest.nodes import SplitRules
 from tabflow.models.forest.trunk import grow_trunk
+from tabflow.operators.lookup import BROADCAST_SETTING
+from tabflow.session import session_settings
 from tests.models import brute_force
 from tests.models.brute_force import estimates
 
@@ -96,3 +98,12 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_estimates(task, table, s
     request.getfixturevalue("as_if_large")
     monkeypatch.setattr(model, "ROWS_PER_SLICE", 40)
     assert estimates(learner.fit(table), table, sample) == pytest.approx(in_place)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "500"])
+def test_trees_with_an_empty_sample_do_not_count(spark, one_tree, broadcast_bytes):
+    lone_row = spark.range(1).withColumn("amount", F.lit(7.0))
+    fitted = one_tree.with_settings(features=["id"], trees=40, bootstrap=True).fit(lone_row)
+    assert 500 < fitted.node_count * model.NODE_BYTES and fitted.node_count < 40
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert fitted.transform(lone_row).first().estimate == 7
