@@ -1,55 +1,20 @@
-"""Array helpers for the code that runs inside tasks. Many texts are handled at once, laid end to end.
-
-``bounds`` always means the positions at which the texts start in such an array, followed by its length.
-"""
+"""Texts inside tasks: many at once, laid end to end in arrays with their ``bounds``, as in ``tabflow.segments``."""
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tabflow.segments import bounds_of, mix, portions
+
 # The text that a task works on at a time. Its working arrays take some tens of times as much.
 CHUNK_BYTES = 2**21
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """The bounds of consecutive groups of the given sizes."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def owners(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The number of the text that each position lies in."""
-    return np.searchsorted(bounds, positions, side="right") - 1
-
-
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` up to its count, for one start after another."""
-    bounds = bounds_of(counts)
-    return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Marks the first row, and each row that differs from the one before it."""
-    starts = np.zeros(len(columns[0]), bool)
-    starts[:1] = True
-    for column in columns:
-        starts[1:] |= column[1:] != column[:-1]
-    return starts
-
-
-def dense_rank(*columns: np.ndarray) -> np.ndarray:
-    """Numbers the rows in sorted order, from 0. Equal rows get the same number."""
-    order = np.lexsort(columns[::-1])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.cumsum(run_starts(*(column[order] for column in columns))) - 1
-    return ranks
+# Two to the 64 over the golden ratio, a multiplier that spreads small values well.
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def merge_spans(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,15 +29,9 @@ def merge_spans(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return groups[opens], starts[opens], (reach - shift)[np.roll(opens, -1)]
 
 
-def portions(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut rows into slices whose sizes, without that of the first row, add up to less than ``limit``."""
-    firsts = np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // limit))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(sizes)]))
-
-
 def text_portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of about ``CHUNK_BYTES`` each. A text is never cut."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy())
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -103,13 +62,6 @@ def list_array(values: pa.Array, rows: np.ndarray, length: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(length + 1)).astype(np.int32), values)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of 64-bit values, after which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIX_1)
-    values = (values ^ (values >> 27)) * np.uint64(_MIX_2)
-    return values ^ (values >> 31)
-
-
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each ``width`` consecutive values, built by doubling the width."""
     if len(values) < width:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tabflow import segments
 from tabflow.llm import arrays
 
 # A text is parsed in stretches of this many bytes. Each starts a new phrase, in all languages alike.
@@ -82,7 +83,7 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, tables: list[tuple[np.nd
     """The number of phrases of each text of a ``letter_stream`` (rows) under each ``phrase_table`` (columns)."""
     lengths = np.diff(bounds)
     lane_counts = -(-lengths // LANE_BYTES)
-    left = np.repeat(lengths, lane_counts) - LANE_BYTES * arrays.ranges(0, lane_counts)
+    left = np.repeat(lengths, lane_counts) - LANE_BYTES * segments.ranges(0, lane_counts)
     lanes = np.full((len(left), LANE_BYTES), _PADDING, np.uint8)
     lanes[np.arange(LANE_BYTES) < left[:, None]] = data
     steps = np.ascontiguousarray(lanes.T[: left.max()])
@@ -94,4 +95,4 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, tables: list[tuple[np.nd
         for step, column in enumerate(columns[steps]):
             visited[step + 1] = table.take(visited[step] * width + column)
         phrases[:, number] = np.count_nonzero((visited > 0) & (visited < width), axis=0)
-    return np.add.reduceat(phrases, arrays.bounds_of(lane_counts)[:-1])
+    return np.add.reduceat(phrases, segments.bounds_of(lane_counts)[:-1])

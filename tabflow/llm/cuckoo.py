@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tabflow.llm.arrays import mix
+from tabflow.segments import mix
 
 SLOTS = 4
 _EMPTY = 0

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.alignment import MATCH, align
 from tabflow.llm.corpus import text_function
@@ -80,10 +81,10 @@ class Decontaminator:
         log_share = np.log(_word_shares(texts, vocabulary))[codes]
 
         counts = np.maximum(np.diff(words.bounds) - self.seed_words + 1, 0)
-        starts, item = arrays.ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+        starts, item = segments.ranges(words.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
         log_chance = sum(log_share[starts + offset] for offset in range(self.seed_words))
         by_rarity = np.lexsort((log_chance, item))
-        in_rarer_half = 2 * arrays.ranges(0, counts) < counts[item]
+        in_rarer_half = 2 * segments.ranges(0, counts) < counts[item]
         seeds = starts[by_rarity[in_rarer_half | (log_chance[by_rarity] <= math.log(self.seed_chance))]]
 
         hashes = arrays.hashes_at(codes, seeds, self.seed_words)
@@ -119,9 +120,9 @@ class Decontaminator:
         hashes = arrays.hashes_at(codes, starts, self.seed_words)
         is_seed = pc.is_in(hashes, pa.array(index["seed_hashes"])).to_numpy(zero_copy_only=False)
         low, high = (np.searchsorted(index["seed_hashes"], hashes[is_seed], side) for side in ("left", "right"))
-        starts, seeds = np.repeat(starts[is_seed], high - low), index["seed_starts"][arrays.ranges(low, high - low)]
+        starts, seeds = np.repeat(starts[is_seed], high - low), index["seed_starts"][segments.ranges(low, high - low)]
 
-        rows, items = arrays.owners(bounds, starts), arrays.owners(index["bounds"], seeds)
+        rows, items = segments.owners(bounds, starts), segments.owners(index["bounds"], seeds)
         # Each matched word pays for at most ``MATCH`` inserted ones.
         before, after = seeds - index["bounds"][items], index["bounds"][items + 1] - seeds
         first = np.maximum(starts - (MATCH + 1) * before, bounds[rows])

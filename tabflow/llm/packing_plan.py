@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabflow.llm.arrays import bounds_of, owners, run_starts
+from tabflow.segments import bounds_of, owners, run_starts
 
 _TOLERANCE = 1e-9
 # Every basis is a valid packing, so the search may stop early if it ever cycles.

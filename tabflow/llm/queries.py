@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import bounds_of
 from tabflow.llm.corpus import SPACE, read_table
 from tabflow.llm.decontamination import Decontaminator
 from tabflow.llm.language import LanguageIdentifier
@@ -20,6 +19,7 @@ from tabflow.llm.secret_scan import DETECTORS, find_secrets
 from tabflow.llm.substring_dedup import remove_repeated_passages
 from tabflow.llm.suffix_dedup import remove_repeated_bytes
 from tabflow.llm.tokens import Encoder
+from tabflow.segments import bounds_of
 
 ENCODER = Encoder("word_bpe_49k.json", end_id=1, by_word=True)
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.arrays import Bytes, Words
 from tabflow.llm.corpus import DOCUMENT_KEY, comparable_texts, staged, staged_briefly
@@ -97,7 +98,7 @@ def remove_spans(texts: pa.Array, spans: pa.ListArray) -> tuple[pa.Array, pa.Lis
     stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     removed = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
-    kept = arrays.binary_array(data[stays], bounds - arrays.bounds_of(removed))
+    kept = arrays.binary_array(data[stays], bounds - segments.bounds_of(removed))
     return kept, arrays.list_array(arrays.struct_array(start=starts, end=ends), rows, len(texts))
 
 
@@ -120,7 +121,7 @@ def _list_anchors(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) ->
     for chunk in arrays.chunks(batches):
         tokens = matcher.tokens(chunk["text"])
         sites = matcher.sites(tokens)
-        rows = arrays.owners(tokens.bounds, sites.anchor)
+        rows = segments.owners(tokens.bounds, sites.anchor)
         position = sites.anchor - tokens.bounds[rows]
         yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "key": sites.key, "position": position})
 
@@ -136,12 +137,12 @@ class _Excerpts:
 
     def repeats(self, sites: Sites) -> np.ndarray:
         """The starts of those windows of the sites that equal an earlier one of them."""
-        rows = arrays.owners(self.tokens.bounds, sites.anchor)
+        rows = segments.owners(self.tokens.bounds, sites.anchor)
         order = [self._doc_id[rows]]
         if self.matcher.repeats_within_document:
             order += [self._text_hash[rows], self.tokens.byte_spans(sites.anchor, 1)[0] + self._to_document[rows]]
         groups = self.matcher.equal_windows(self.tokens, sites)
-        rank = arrays.dense_rank(*order)[groups.site]
+        rank = segments.dense_rank(*order)[groups.site]
         firsts = np.flatnonzero(groups.opens)
         earliest = np.repeat(np.minimum.reduceat(rank, firsts), np.diff(firsts, append=len(rank)))
         return groups.start[rank > earliest]
@@ -149,17 +150,17 @@ class _Excerpts:
     def spans(self, windows: np.ndarray) -> dict[str, np.ndarray]:
         """The span columns for the bytes that the windows cover."""
         windows = np.sort(windows)
-        rows = arrays.owners(self.tokens.bounds, windows)
+        rows = segments.owners(self.tokens.bounds, windows)
         return self._located(*arrays.merge_spans(rows, *self.tokens.byte_spans(windows, self.matcher.window)))
 
     def passages(self, sites: Sites) -> Iterator[pa.RecordBatch]:
         """One row per site, with the text of all its windows."""
         all_starts, all_ends = self.tokens.byte_spans(sites.first, sites.count + self.matcher.window - 1)
-        for part in arrays.portions(all_ends - all_starts):
+        for part in segments.portions(all_ends - all_starts, arrays.CHUNK_BYTES):
             some, starts, ends = sites.select(part), all_starts[part], all_ends[part]
-            data = self.tokens.data[arrays.ranges(starts, ends - starts)]
-            passage = arrays.binary_array(data, arrays.bounds_of(ends - starts))
-            located = self._located(arrays.owners(self.tokens.bounds, some.anchor), starts, ends)
+            data = self.tokens.data[segments.ranges(starts, ends - starts)]
+            passage = arrays.binary_array(data, segments.bounds_of(ends - starts))
+            located = self._located(segments.owners(self.tokens.bounds, some.anchor), starts, ends)
             yield pa.record_batch({**located, "key": some.key, "lead": some.anchor - some.first, "passage": passage})
 
     def _located(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
@@ -174,7 +175,7 @@ def _cut_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) ->
         ordinary, crowded = (np.isin(sites.key, chunk[kind].flatten().to_numpy()) for kind in ("ordinary", "crowded"))
         yield from texts.passages(sites.select(ordinary))
         crowded_sites = sites.select(crowded)
-        for part in arrays.portions(crowded_sites.count):
+        for part in segments.portions(crowded_sites.count, arrays.CHUNK_BYTES):
             yield from _thin_out(texts, crowded_sites.select(part))
 
 
@@ -188,7 +189,7 @@ def _thin_out(texts: _Excerpts, sites: Sites) -> Iterator[pa.RecordBatch]:
 
     low, high = sites.first.min(), (sites.first + sites.count).max()
     unsettled = np.zeros(high - low, bool)
-    unsettled[arrays.ranges(sites.first - low, sites.count)] = True
+    unsettled[segments.ranges(sites.first - low, sites.count)] = True
     unsettled[repeats - low] = False
     window = texts.matcher.window
     keys = arrays.window_hashes(texts.tokens.hashes[low : high + window - 1], window)[unsettled].view(np.int64)
@@ -216,5 +217,5 @@ def _compare_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch])
 
         last_key = sites.key == sites.key[-1]
         repeats = repeats[repeats >= first[last_key][0]]
-        repeated = np.bincount(arrays.owners(passages.tokens.bounds, repeats), minlength=rows.num_rows)
+        repeated = np.bincount(segments.owners(passages.tokens.bounds, repeats), minlength=rows.num_rows)
         waiting = [rows.filter(last_key & (repeated < count))]

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tabflow import segments
 from tabflow.llm import arrays
 
 _MATRIX_CELLS = 2**22
@@ -23,19 +24,19 @@ class ShingleSets:
     def __init__(self, texts: pa.Array, width: int):
         words = arrays.Words(pc.ascii_lower(texts))
         lengths = np.diff(words.bounds)
-        padded_bounds = arrays.bounds_of(np.maximum(lengths, width))
+        padded_bounds = segments.bounds_of(np.maximum(lengths, width))
         padded = np.zeros(padded_bounds[-1], np.uint64)
-        padded[arrays.ranges(padded_bounds[:-1], lengths)] = words.hashes
+        padded[segments.ranges(padded_bounds[:-1], lengths)] = words.hashes
         counts = np.where(lengths > 0, np.diff(padded_bounds) - width + 1, 0)
-        hashes = arrays.window_hashes(padded, width)[arrays.ranges(padded_bounds[:-1], counts)]
+        hashes = arrays.window_hashes(padded, width)[segments.ranges(padded_bounds[:-1], counts)]
 
-        for start, end in pairwise(arrays.bounds_of(counts).tolist()):
+        for start, end in pairwise(segments.bounds_of(counts).tolist()):
             hashes[start:end].sort()
         rows = np.repeat(np.arange(len(texts)), counts)
-        distinct = arrays.run_starts(rows, hashes)
+        distinct = segments.run_starts(rows, hashes)
         self.hashes, self.rows = hashes[distinct], rows[distinct]
         self.sizes = np.bincount(self.rows, minlength=len(texts))
-        self.bounds = arrays.bounds_of(self.sizes)
+        self.bounds = segments.bounds_of(self.sizes)
 
     def digests(self) -> list[bytes]:
         """128 bits per set, the same for equal sets."""
@@ -50,7 +51,7 @@ class ShingleSets:
         """
         filled = self.sizes > 0
         starts, values = self.bounds[:-1][filled], self.hashes.astype(np.uint32)
-        draws = arrays.mix(np.arange(1, permutations + 1, dtype=np.uint64) + np.uint64(seed << 32))
+        draws = segments.mix(np.arange(1, permutations + 1, dtype=np.uint64) + np.uint64(seed << 32))
         extremes = np.empty((2, permutations, len(starts)), np.uint32)
         for number, (factor, shift) in enumerate(zip(draws.astype(np.uint32) | 1, (draws >> 32).astype(np.uint32))):
             permuted = values * factor
@@ -64,12 +65,12 @@ class ShingleSets:
         """Which sets have a Jaccard similarity of at least ``threshold`` with which, for a bounded number of sets."""
         count = len(self.sizes)
         order = np.argsort(self.hashes)
-        opens = arrays.run_starts(self.hashes[order])
+        opens = segments.run_starts(self.hashes[order])
         shared = ~(opens & np.roll(opens, -1))
         rows, columns = self.rows[order[shared]], np.cumsum(opens[shared]) - 1
 
         common = np.zeros((count, count), np.int64)
-        for part in arrays.portions(opens[shared], max(1, _MATRIX_CELLS // count)):
+        for part in segments.portions(opens[shared], max(1, _MATRIX_CELLS // count)):
             local = columns[part] - columns[part][0]
             holds = np.zeros((count, local[-1] + 1), np.float32)
             holds[rows[part], local] = 1

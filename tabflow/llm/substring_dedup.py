@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.arrays import Words
 from tabflow.llm.corpus import text_function, with_findings
@@ -83,7 +84,7 @@ class AnchorExtender(WindowMatcher):
         periods = np.where(lengths >= self.window, (lengths - self.anchor_words) // self.period + 1, 0)
         rows = np.repeat(np.arange(len(lengths)), periods * len(self.cover))
         begin, end = tokens.bounds[rows], tokens.bounds[rows + 1]
-        anchor = begin + np.add.outer(arrays.ranges(0, periods) * self.period, self.cover).ravel()
+        anchor = begin + np.add.outer(segments.ranges(0, periods) * self.period, self.cover).ravel()
         first = np.maximum(anchor - self.period + 1, begin)
         windows = np.minimum(anchor, end - self.window) - first + 1
         fits = windows > 0
@@ -99,7 +100,7 @@ class AnchorExtender(WindowMatcher):
             holders = np.flatnonzero((start >= sites.first) & (start < sites.first + sites.count))
             kind = (left.classes(lead) * len(start) + right.classes(self.window - lead))[holders]
             order = np.argsort(kind)
-            groups.append((holders[order], start[holders[order]], arrays.run_starts(kind[order])))
+            groups.append((holders[order], start[holders[order]], segments.run_starts(kind[order])))
         return WindowGroups(*map(np.concatenate, zip(*groups)))
 
 
@@ -112,7 +113,7 @@ class _Extension(NamedTuple):
     def classes(self, words: int) -> np.ndarray:
         """A number for each site, equal for those that agree on at least so many words."""
         classes = np.empty(len(self.order), np.int64)
-        classes[self.order] = arrays.bounds_of(self.agreement < words)
+        classes[self.order] = segments.bounds_of(self.agreement < words)
         return classes
 
 

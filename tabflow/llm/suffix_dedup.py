@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.arrays import Bytes
 from tabflow.llm.corpus import text_function, with_findings
@@ -66,17 +67,17 @@ class SuffixSorter(WindowMatcher):
         """The runs of neighbouring suffixes that have the same minimizer."""
         offsets = range(0, max(1, len(tokens.data) - self.window + 1), _BLOCK)
         runs = Sites(*map(np.concatenate, zip(*(self._runs(tokens.data, offset) for offset in offsets))))
-        rows = arrays.owners(tokens.bounds, runs.anchor)
+        rows = segments.owners(tokens.bounds, runs.anchor)
         first = np.maximum(runs.first, tokens.bounds[rows])
         count = np.minimum(runs.first + runs.count, tokens.bounds[rows + 1] - self.window + 1) - first
         return Sites(runs.key, runs.anchor, first, count).select(count > 0)
 
     def equal_windows(self, tokens: Bytes, sites: Sites) -> WindowGroups:
         site = np.repeat(np.arange(len(sites.key)), sites.count)
-        start = arrays.ranges(sites.first, sites.count)
-        leading_digit = (arrays.dense_rank(sites.key) * self.window + sites.anchor)[site] - start
+        start = segments.ranges(sites.first, sites.count)
+        leading_digit = (segments.dense_rank(sites.key) * self.window + sites.anchor)[site] - start
         order = np.argsort(leading_digit, kind="stable")
-        tied = WindowGroups(site[order], start[order], arrays.run_starts(leading_digit[order]))
+        tied = WindowGroups(site[order], start[order], segments.run_starts(leading_digit[order]))
 
         digit_at = np.ndarray(len(tokens.data) - DIGIT_BYTES + 1, ">u8", tokens.data, strides=1)
         last_depth = self.window - DIGIT_BYTES
@@ -95,7 +96,7 @@ class SuffixSorter(WindowMatcher):
             step = min(covered, choices - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        first = np.flatnonzero(arrays.run_starts(least))
+        first = np.flatnonzero(segments.run_starts(least))
         anchor = least[first].astype(np.uint32).astype(np.int64)
         return Sites(hashes[anchor].view(np.int64), anchor + offset, first + offset, np.diff(first, append=len(least)))
 
@@ -108,13 +109,13 @@ def _without_singles(groups: WindowGroups) -> WindowGroups:
 def _split_groups(groups: WindowGroups, digits: np.ndarray) -> None:
     """One radix pass, in place: order each group by its members' digits, and cut it where they differ."""
     firsts = np.append(np.flatnonzero(groups.opens), len(digits))
-    mixed = arrays.owners(firsts, np.flatnonzero(arrays.run_starts(digits) & ~groups.opens))
-    mixed = mixed[arrays.run_starts(mixed)]
+    mixed = segments.owners(firsts, np.flatnonzero(segments.run_starts(digits) & ~groups.opens))
+    mixed = mixed[segments.run_starts(mixed)]
     sizes = firsts[mixed + 1] - firsts[mixed]
-    places = arrays.ranges(firsts[mixed], sizes)
+    places = segments.ranges(firsts[mixed], sizes)
     order = places[np.lexsort((digits[places], np.repeat(mixed, sizes)))]
     groups.site[places], groups.start[places] = groups.site[order], groups.start[order]
-    groups.opens[places] |= arrays.run_starts(digits[order])
+    groups.opens[places] |= segments.run_starts(digits[order])
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabflow import segments
 from tabflow.llm import arrays
 
 _CACHED_WORDS = 500_000
@@ -55,14 +56,14 @@ class Encoder:
             ids, bounds = encode(chunk["text"])
             ids, lengths = np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
             counts = -(-lengths // max_tokens)
-            rows, piece = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0, counts)
+            rows, piece = np.repeat(np.arange(len(counts)), counts), segments.ranges(0, counts)
             length = np.minimum(lengths[rows] - piece * max_tokens, max_tokens)
             columns = {
                 "doc_id": chunk["doc_id"].take(rows),
                 "piece": piece.astype(np.int32),
                 "start": piece * max_tokens,
                 "length": length,
-                "ids": pa.ListArray.from_arrays(arrays.bounds_of(length).astype(np.int32), ids),
+                "ids": pa.ListArray.from_arrays(segments.bounds_of(length).astype(np.int32), ids),
             }
             yield pa.record_batch(columns)
 
