@@ -19,7 +19,7 @@ SEXES = ("female", "male")
 _AMOUNT = r"[0-9]++(?:\.[0-9]++)?"
 LABELLED = Layout(
     (
-        Field(ID, "bigint", "PassengerId", pattern="[0-9]{1,18}"),
+        Field(ID, "bigint", "PassengerId", pattern="[0-9]{1,18}", unique=True),
         Field(LABEL, "int", "Survived", levels=(0, 1)),
         Field("pclass", "int", "Pclass", levels=CLASSES),
         Field("full_name", "string", "Name"),

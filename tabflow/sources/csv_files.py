@@ -4,38 +4,58 @@ import csv
 import io
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions.categories import differs, first_rule
 from tabflow.functions.numeric import quoted
+from tabflow.operators.lookup import lookup_join
 from tabflow.operators.ordering import number_rows
+from tabflow.operators.relational import split_by_null
+from tabflow.sources.csv_cells import CELL, cells, content
 from tabflow.sources.files import Files
-
-LARGE_FILE_BYTES = 256 * 2**20
+from tabflow.workspace import materialize, store
 
 _DIALECT = {
     "quote": '"',
     "escape": '"',
-    # Left unset, this is the NUL character, which the parser then drops from quoted fields.
+    # Left unset, this is the NUL character, which would then be escaped inside quoted fields.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+_IS_FIRST_BLOCK = "block.file_block_start = 0"
+# Each of these types holds the values of those before it.
+_INFERRED_TYPES = ["int", "bigint", "double", "string"]
+_INTEGER = r"\A[+-]?[0-9]++\z"
+_NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
+
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file or folder. Columns without an entry in ``types`` have theirs inferred, in an extra pass.
+    """Read a CSV file, or a folder of files with the same header. Many tasks share a large file.
 
-    A record that does not fit fails the job. A large file is shared among tasks, unless quoted fields hold line
-    breaks: then nobody can tell where a record starts without reading from the top.
+    Lines may end in LF or CRLF, and quoted fields may hold line breaks. Lines that are empty or only spaces are
+    skipped. A column without an entry in ``types`` gets the narrowest of int, bigint, double and string that holds all
+    its values, which takes an extra pass. A record that does not fit fails the job.
     """
-    types, multiline = types or {}, not _should_split(spark, path)
-    options = {**_DIALECT, "header": True, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
-    found = spark.read.options(**options).csv(path)
-    if not all(name in types for name in found.columns):
-        found = spark.read.options(**options, inferSchema=True).csv(path)
-    schema = ", ".join(f"{quoted(name)} {types.get(name, inferred)}" for name, inferred in found.dtypes)
-    return spark.read.options(**options).schema(schema).csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    # Later passes rely on each line's place, so the numbered lines are stored.
+    lines = store(lines).withColumn("turn", F.regexp_count("value", F.lit('"')) % 2)
+    top = F.min(F.struct("place", "value")).alias("top")
+    blocks = materialize(lines.groupBy("block").agg(F.sum("turn").alias("turns"), top))
+    names = _header(blocks.where(_IS_FIRST_BLOCK).select(_without_line_end(F.col("top.value"))))
+    texts = _fields(_records(lines, blocks), names)
+
+    chosen = dict(types or {})
+    if undeclared := [name for name in names if name not in chosen]:
+        widest = texts.agg(*(F.max(_type_number(name)) for name in undeclared)).first()
+        chosen |= {name: _INFERRED_TYPES[-1 if number is None else number] for name, number in zip(undeclared, widest)}
+    return texts.select(*(_typed(F.col(quoted(name)), chosen[name]).alias(name) for name in names))
 
 
 def write_csv(table: DataFrame, folder: str, header: bool = True) -> None:
@@ -70,14 +90,67 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(lines, ["block", "place"], "line_no", start=1).select("line_no", "line_text")
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and a task can start at any line. Sizes come from the listing, not a scan."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
-    # A task would take this character at the start of its first record for a byte order mark, and drop it.
-    return lines.where((quotes % 2 == 1) | F.col("value").startswith("\ufeff")).isEmpty()
+def _header(first_lines: DataFrame) -> list[str]:
+    """The column names, which all files must agree on however they quote them."""
+    names = first_lines.toDF("line").select(F.transform(cells(F.col("line")), content).alias("names"))
+    headers = [row.names for row in names.distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"Expected CSV files with one and the same header, found {headers}")
+    return [name or f"_c{place}" for place, name in enumerate(headers[0])]
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``record`` after the headers. Lines are shuffled only if some record has several.
+
+    A line with an odd number of quotes is a *turn*: it opens or closes such a record. The turns of the earlier blocks
+    of a file therefore tell a task, which starts in the middle of it, whether it starts inside a record.
+    """
+    earlier = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
+    context = blocks.select(
+        "block",
+        (F.sum("turns").over(earlier) - F.col("turns")).alias("turns_before"),
+        F.when(F.expr(_IS_FIRST_BLOCK), F.col("top.place")).alias("header_place"),
+    )
+    lines = lookup_join(lines, context, "block").where(differs(F.col("place"), F.col("header_place")))
+    if blocks.where("turns > 0").isEmpty():
+        return lines.select(F.col("value").alias("record"))
+
+    turns = F.col("turns_before") + F.sum("turn").over(Window.partitionBy("block").orderBy("place")) - F.col("turn")
+    lines = lines.withColumn("run", F.when((turns % 2 == 1) | (F.col("turn") == 1), F.floor(turns / 2)))
+    parts, whole = split_by_null(lines, "run")
+    in_order = F.sort_array(F.collect_list(F.struct("block.file_block_start", "place", "value")))
+    joined = parts.groupBy("block.file_path", "run").agg(F.array_join(in_order.value, "\n").alias("record"))
+    return joined.select("record").union(whole.select("value"))
+
+
+def _fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """The records that are not blank, as one text column per name."""
+    record = _without_line_end(F.col("record"))
+    fits = record.rlike(rf"\A{CELL}(?:,{CELL}){{{len(names) - 1}}}+\z")
+    checked = F.when(record.rlike(r"\A *+\z"), None).when(fits, F.array(cells(record))).otherwise(_malformed(record))
+    # As a generator, the check runs once per record, also when no column is read afterwards.
+    split = records.select(F.explode(checked).alias("cells"))
+    return split.select(*(content(F.col("cells")[place]).alias(name) for place, name in enumerate(names)))
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _typed(text: Column, data_type: str) -> Column:
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), _malformed(text, f"is not {data_type}")))
+
+
+def _malformed(text: Column, fault: str = "has wrong quotes or a wrong number of fields") -> Column:
+    return F.raise_error(F.concat(F.lit("MALFORMED_RECORD: "), F.left(text, F.lit(200)), F.lit(f" {fault}")))
+
+
+def _type_number(name: str) -> Column:
+    """The place among ``_INFERRED_TYPES`` of the first that holds a value; null for a null."""
+    text = F.col(quoted(name))
+    whole = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    tests = [whole.between(-(2**31), 2**31 - 1), whole.isNotNull(), text.rlike(_NUMBER), text.isNotNull()]
+    return first_rule((test, number) for number, test in enumerate(tests))
 
 
 def _part_order(name: str) -> list[tuple[int, str]]:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.categories import first_rule
+from tabflow.sources.csv_cells import CELL, cells, content, is_well_quoted
 from tabflow.sources.layout import Field, Layout
 
-# A cell has no quotes at all, or is wholly quoted with its inner quotes doubled.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
 # From narrowest to widest; a column gets the narrowest type whose pattern all its values match.
 _TYPE_PATTERNS = {"bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]++(?:\.[0-9]++)?"}
@@ -31,7 +30,7 @@ def parse_lines(lines: DataFrame, text: str, layouts: Sequence[tuple[Column, Lay
     """
     line = F.col(text)
     judged = lines.withColumn("reason", first_rule((applies, _fault(line, layout)) for applies, layout in layouts))
-    split = judged.withColumn(_CELLS, F.when(F.col("reason").isNull(), _cells(line)))
+    split = judged.withColumn(_CELLS, F.when(F.col("reason").isNull(), cells(line)))
 
     def cell(name: str) -> Column:
         places = ((applies, layout.names.index(name) if name in layout.names else None) for applies, layout in layouts)
@@ -39,7 +38,7 @@ def parse_lines(lines: DataFrame, text: str, layouts: Sequence[tuple[Column, Lay
 
     types = {field.name: field.data_type for _, layout in layouts for field in layout.fields}
     raw = split.withColumns({name: cell(name) for name in types}).drop(_CELLS)
-    return raw.withColumns({name: _content(F.col(name)).try_cast(data_type) for name, data_type in types.items()})
+    return raw.withColumns({name: content(F.col(name)).try_cast(data_type) for name, data_type in types.items()})
 
 
 def infer_types(headers: DataFrame, records: DataFrame, file: str, text: str, declared: Mapping[str, str]) -> DataFrame:
@@ -56,7 +55,7 @@ def infer_types(headers: DataFrame, records: DataFrame, file: str, text: str, de
         .groupBy(file, "width", "place")
         .agg(F.count("*").alias("filled"), F.max(first_rule(fits, len(fits))).alias("widest"))
     )
-    name = F.coalesce(_content(cell), F.lit(""))
+    name = F.coalesce(content(cell), F.lit(""))
     inferred = F.coalesce(F.get(F.lit(_TYPES), F.col("widest")), F.lit("string"))
     read_type = first_rule(((name == header, data_type) for header, data_type in declared.items()), inferred)
     fields = _cell_rows(headers, file, text).join(columns, [file, "width", "place"], "left")
@@ -72,8 +71,8 @@ def infer_types(headers: DataFrame, records: DataFrame, file: str, text: str, de
 
 def _fault(line: Column, layout: Layout) -> Column:
     """A good line costs one match. Only the others are looked at again, to find what is wrong."""
-    any_cells = [_CELL] * len(layout.fields)
-    filled_cells = [_NOT_EMPTY + _CELL if field.required else _CELL for field in layout.fields]
+    any_cells = [CELL] * len(layout.fields)
+    filled_cells = [_NOT_EMPTY + CELL if field.required else CELL for field in layout.fields]
     return (
         F.when(line.rlike(_line(map(_valid_cell, layout.fields))), None)
         .when(~line.rlike(_line(any_cells)), "malformed")
@@ -84,7 +83,7 @@ def _fault(line: Column, layout: Layout) -> Column:
 
 def _valid_cell(field: Field) -> str:
     value = "|".join(re.escape(str(level)) for level in field.levels) or field.pattern
-    cell = _maybe_quoted(f"{value}|") if value else _CELL
+    cell = _maybe_quoted(f"{value}|") if value else CELL
     return _NOT_EMPTY + cell if field.required else cell
 
 
@@ -96,20 +95,9 @@ def _line(cells: Iterable[str]) -> str:
     return r"\A" + ",".join(cells) + r"\z"
 
 
-def _cells(line: Column) -> Column:
-    """The cells of a well-quoted line, with their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-
-
-def _content(cell: Column) -> Column:
-    """A cell without its quoting; null if it is empty."""
-    inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
-
-
 def _cell_rows(lines: DataFrame, file: str, text: str) -> DataFrame:
     """One row per cell of every non-empty, well-quoted line, with its ``place`` and the line's ``width``."""
-    usable = lines.where((F.col(text) != "") & F.col(text).rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"))
-    split = usable.select(file, _cells(F.col(text)).alias(_CELLS))
+    usable = lines.where((F.col(text) != "") & is_well_quoted(F.col(text)))
+    split = usable.select(file, cells(F.col(text)).alias(_CELLS))
     # The outer form keeps Spark from adding a filter that would split every line a second time.
     return split.select(file, F.size(_CELLS).alias("width"), F.posexplode_outer(_CELLS).alias("place", "cell"))

@@ -28,13 +28,18 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def first_data_file(self, path: str) -> str:
-        """The name of some file at or below ``path`` that is neither hidden nor a marker."""
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of some file at or below ``path`` that is neither hidden, a marker nor empty."""
         entries = self._system.listFiles(self._path(path), True)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            entry = entries.next()
+            if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+                with closing(self._system.open(entry.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
         raise FileNotFoundError(f"There is no data file at {path}")
 
     def write_text(self, path: str, text: str) -> None:

@@ -10,13 +10,29 @@ from tabflow.sources.csv_files import read_csv
 from tabflow.sources.files import Files
 from tabflow.workspace import store
 
-# A table itself, or the path of a Parquet table or of CSV files with a header.
-Source = DataFrame | str
+PARQUET, CSV = FORMATS = ("parquet", "csv")
+_PARQUET_MAGIC = b"PAR1"
 
 # The stored types from which each declared type can be read.
 _READABLE_FROM = {"string": StringType, "int": IntegralType, "bigint": IntegralType, "double": NumericType}
 
 
+@dataclass(frozen=True)
+class Input:
+    """A path with one of the ``FORMATS``."""
+
+    path: str
+    format: str
+
+    def __post_init__(self):
+        if self.format not in FORMATS:
+            raise ValueError(f"The format must be one of {FORMATS}, not {self.format!r}")
+
+
+# A table itself, or where to find a Parquet table or CSV files with a header.
+Source = DataFrame | Input | str
+
+
 class LayoutError(ValueError):
     """A table does not follow its declared layout."""
 
@@ -26,7 +42,7 @@ class Field:
     """A column and its ``header`` in CSV files.
 
     Its values must be among ``levels`` and at least ``minimum``, and their CSV text must match ``pattern``, as far
-    as those are given.
+    as those are given. A ``unique`` field has no value twice.
     """
 
     name: str
@@ -36,6 +52,7 @@ class Field:
     levels: tuple = ()
     minimum: float | None = None
     pattern: str | None = None
+    unique: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,13 +82,17 @@ class Layout:
     def load(self, spark: SparkSession, source: Source) -> DataFrame:
         """Read a source as this layout's columns and types.
 
-        CSV is recognised by the file name. Jobs scan their input several times, so it is parsed once and stored.
+        A bare path is told apart by its content, whatever its name. Jobs scan their input several times, so CSV is
+        parsed once and stored.
         """
         if isinstance(source, DataFrame):
             return self.conform(source)
-        if ".csv" in Files(spark, source).first_data_file(source).lower():
-            return store(self.read_csv(spark, source))
-        return self.conform(spark.read.parquet(source))
+        if isinstance(source, str):
+            start = Files(spark, source).first_bytes(source, len(_PARQUET_MAGIC))
+            source = Input(source, PARQUET if start == _PARQUET_MAGIC else CSV)
+        if source.format == PARQUET:
+            return self.conform(spark.read.parquet(source.path))
+        return store(self.read_csv(spark, source.path))
 
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
         """Read CSV files with a header under the declared types."""
@@ -95,17 +116,19 @@ class Layout:
         return typed.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
     def check(self, table: DataFrame) -> int:
-        """Fail if a required value is missing or a value is out of range. Returns the row count of the same pass."""
+        """Fail if a value is missing, out of range or repeated where it must not be. Returns the row count."""
         faults = {}
         for field in self.fields:
             value = F.col(field.name)
             if field.required:
-                faults[f"{field.name} is missing"] = value.isNull()
+                faults[f"{field.name} is missing"] = F.count_if(value.isNull())
             if field.levels:
-                faults[f"{field.name} is not one of {field.levels}"] = ~value.isin(*field.levels)
+                faults[f"{field.name} is not one of {field.levels}"] = F.count_if(~value.isin(*field.levels))
             if field.minimum is not None:
-                faults[f"{field.name} is below {field.minimum}"] = value < field.minimum
-        row_count, *counts = table.agg(F.count("*"), *map(F.count_if, faults.values())).first()
+                faults[f"{field.name} is below {field.minimum}"] = F.count_if(value < field.minimum)
+            if field.unique:
+                faults[f"{field.name} is repeated"] = F.count(value) - F.count_distinct(value)
+        row_count, *counts = table.agg(F.count("*"), *faults.values()).first()
         if any(counts):
             raise LayoutError("; ".join(f"{fault} in {count} rows" for fault, count in zip(faults, counts) if count))
         return row_count

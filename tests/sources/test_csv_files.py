@@ -26,24 +26,59 @@ def test_types_are_inferred_unless_declared(spark, tmp_path):
     assert rows_of(declared) == [(1, 'Vale, Mr. Jo "Red"', 22, 7.25), (2, None, None, 8)]
 
 
+def test_one_value_anywhere_widens_a_column(spark, tmp_path):
+    (tmp_path / "first").write_text("a.b,c d,e,f,g\n" + "007,1,1,1,\n" * 50)
+    (tmp_path / "second.txt").write_text('a.b,c d,e,f,g\n-1,3000000000,1e3,1d,""')
+    assert [found for _, found in read_csv(spark, str(tmp_path)).dtypes] == ["int", "bigint", "double", *["string"] * 2]
+
+
+@pytest.mark.parametrize("header_end", [b"\n", b"\r\n"])
+def test_mixed_line_ends_and_blank_lines_give_the_same_rows_at_any_size(spark, tmp_path, header_end):
+    (tmp_path / "list").write_bytes(b"a,b" + header_end + b'1,x\r\n  \n2,"y"\r\n\r\n3,z\n\n \r\n4,\r\n' * 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        table = read_csv(spark, str(tmp_path))
+        assert table.count() == 2000
+        assert rows_of(table.distinct()) == [(1, "x"), (2, "y"), (3, "z"), (4, None)]
+
+
+def test_quoted_line_breaks_and_blank_fields_are_kept(spark, tmp_path):
+    (tmp_path / "list").write_bytes(b'a,b\r\n"x\n\n \ny",1\n" ",\r\n')
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(" ", None), ("x\n\n \ny", 1)]
+
+
+def test_a_record_with_too_few_fields_fails_even_a_count(spark, tmp_path):
+    (tmp_path / "list").write_text("a,b\n1,2\n3\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).count()
+
+
+def test_files_must_agree_on_their_header_and_may_repeat_it_as_a_record(spark, tmp_path):
+    (tmp_path / "first").write_bytes(b"\xef\xbb\xbfa,b\na,b\n")
+    (tmp_path / "second").write_text('"a",b')
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("a", "b")]
+    (tmp_path / "third").write_text("b,a\n")
+    with pytest.raises(ValueError, match="same header"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
     (tmp_path / "list.csv").write_text("Age\nold\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path), {"Age": "double"}).collect()
 
 
-@pytest.mark.parametrize("obstacles", ["\r\n", "\ufeff", ""], ids=["line breaks", "byte order marks", "splittable"])
-def test_every_short_text_survives_writing_and_reading(spark, tmp_path, monkeypatch, obstacles):
-    monkeypatch.setattr("tabflow.sources.csv_files.LARGE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("obstacles", ["\r\n", "\ufeff", ""], ids=["line breaks", "byte order marks", "plain"])
+def test_every_short_text_survives_writing_and_reading(spark, tmp_path, obstacles):
     characters = TRICKY_CHARACTERS + obstacles
     texts = ["".join(letters) for length in range(5) for letters in product(characters, repeat=length)]
     table = local_table(spark, zip(texts, range(len(texts)), texts), "first string, place int, last string")
     write_csv(table.coalesce(1), str(tmp_path / "texts"))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        back = read_csv(spark, str(tmp_path / "texts"), dict(table.dtypes)).select("place", "first", "last")
-        assert rows_of(back) == [(place, text or None, text or None) for place, text in enumerate(texts)]
-        assert (back.rdd.getNumPartitions() == 1) == bool(obstacles)
+        back = read_csv(spark, str(tmp_path / "texts"), dict(table.dtypes))
+        expected = [(place, text or None, text or None) for place, text in enumerate(texts)]
+        assert rows_of(back.select("place", "first", "last")) == expected
+        assert back.rdd.getNumPartitions() > 1
     for part in tmp_path.glob("texts/*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             assert all(record["last"] == texts[int(record["place"])] for record in csv.DictReader(lines))

@@ -2,13 +2,13 @@ import math
 
 import pytest
 
-from tabflow.sources.layout import Field, Layout, LayoutError
+from tabflow.sources.layout import Field, Input, Layout, LayoutError
 from tabflow.workspace import local_table
 from tests.support import rows_of
 
 LAYOUT = Layout(
     (
-        Field("row_id", "bigint", "RowId"),
+        Field("row_id", "bigint", "RowId", unique=True),
         Field("grade", "string", "Grade", levels=("1", "2")),
         Field("age", "double", "Age", required=False, minimum=0),
     )
@@ -19,8 +19,9 @@ def test_csv_parquet_and_dataframes_load_alike(spark, tmp_path):
     rows = [(30.0, "x", "1", 7), (math.nan, "y", "2", 8)]
     table = local_table(spark, rows, "age float, z string, grade string, RowId int")
     table.write.parquet(str(tmp_path / "stored"))
-    (tmp_path / "LIST.CSV").write_text("Age,Z,Grade,RowId\n30,x,1,7\n,y,2,8\n")
-    for source in (table, str(tmp_path / "stored"), str(tmp_path / "LIST.CSV")):
+    (tmp_path / "list").write_text("Age,Z,Grade,RowId\n30,x,1,7\n,y,2,8\n")
+    stored, listed = str(tmp_path / "stored"), str(tmp_path / "list")
+    for source in (table, stored, listed, Input(stored, "parquet"), Input(listed, "csv")):
         loaded = LAYOUT.load(spark, source)
         assert loaded.dtypes == [("row_id", "bigint"), ("grade", "string"), ("age", "double")]
         assert rows_of(loaded) == [(7, "1", 30), (8, "2", None)]
@@ -32,6 +33,11 @@ def test_absent_and_mistyped_columns_are_named(spark):
         LAYOUT.conform(local_table(spark, [], "row_id double, grade string"))
 
 
+def test_a_repeated_id_is_refused(spark):
+    with pytest.raises(LayoutError, match="row_id is repeated in 2 rows"):
+        LAYOUT.check(local_table(spark, [(1, "1", 5.0)] * 3 + [(2, "1", 5.0)], LAYOUT.ddl))
+
+
 def test_every_kind_of_bad_value_is_counted(spark):
     table = local_table(spark, [(None, "3", -1.0), (None, "1", None)], LAYOUT.ddl)
     message = "row_id is missing in 2 rows; grade is not one of .* in 1 rows; age is below 0"
