@@ -18,6 +18,8 @@ RECORD_COLUMNS = [*LINE_KEY, "kind", *LABELLED.names]
 QUARANTINE_SCHEMA = f"{SCHEMAS['manifest_lines']}, reason string"
 QUARANTINE_COLUMNS = [*LINE_KEY, "line_text", "reason"]
 
+_FILE_STATE_SCHEMA = "file_id bigint, lines bigint, checksum bigint, announced boolean"
+
 
 def is_header() -> Column:
     return F.col("line_no") == 1
@@ -65,27 +67,37 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 class ManifestStore:
-    """A folder with the latest version of every delivered passenger, the rejected lines, and the files loaded."""
+    """A folder with the latest version of every delivered passenger, the rejected lines, and the files loaded.
+
+    A file counts as loaded in one state: with a certain set of lines, and announced or not. When further lines
+    arrive or it is announced, it is pending again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         stored_record = f"{RECORD_SCHEMA}, received_at timestamp_ntz"
         self.passengers = KeyedTable(spark, f"{folder}/passengers", stored_record, ["kind", ID], latest_versions)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, LINE_KEY, _one_reason_per_line)
-        self.loaded_files = AppendedTable(spark, f"{folder}/loaded_files", "file_id bigint")
+        self.loaded_files = AppendedTable(spark, f"{folder}/loaded_files", _FILE_STATE_SCHEMA)
+        self._verdicts = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, LINE_KEY, _one_verdict_per_line)
+
+    def quarantine(self) -> DataFrame:
+        """The lines that are still rejected, with their reasons."""
+        return self._verdicts.read().where(F.col("reason").isNotNull())
 
     def load(self, lines: DataFrame, files: DataFrame) -> None:
-        """Load one batch of whole files. Order does not matter, and loading a file again changes nothing."""
+        """Load one batch of lines. Order does not matter, and loading a line again changes nothing."""
         accepted, rejected = read_manifests(lines, files)
         self.passengers.upsert(accepted)
-        self.quarantine.upsert(rejected)
-        # Written last, so a stop leaves the batch pending. An unlisted file stays pending until it is announced.
-        settled = accepted.select("file_id").union(rejected.where(F.col("reason") != "unlisted_file").select("file_id"))
-        self.loaded_files.append(settled.distinct())
+        released = self._verdicts.read_keys(accepted).withColumn("reason", F.lit(None))
+        self._verdicts.upsert(rejected.unionByName(released))
+        # Written last, so a stop leaves the batch pending.
+        self.loaded_files.append(_file_states(lines, files))
 
     def load_pending(self, lines: DataFrame, files: DataFrame, batches: int) -> None:
-        """Load the files that have not been loaded yet, in that many ranges of file ids."""
-        pending = materialize(lines.select("file_id").distinct().join(self.loaded_files.read(), "file_id", "left_anti"))
-        ranges = with_folds(pending, "file_id", batches).groupBy(FOLD).agg(F.min("file_id"), F.max("file_id"))
+        """Load the files that are new or have changed, in that many ranges of file ids."""
+        loaded = self.loaded_files.read()
+        pending = materialize(_file_states(lines, files).join(loaded, loaded.columns, "left_anti").select("file_id"))
+        numbered = pending.withColumn(FOLD, F.lit(0)) if batches == 1 else with_folds(pending, "file_id", batches)
+        ranges = numbered.groupBy(FOLD).agg(F.min("file_id"), F.max("file_id"))
         marks, marks_bytes = pending.withColumn("is_pending", F.lit(True)), table_bytes(pending)
         for _, first, last in sorted(ranges.take(batches)):
             in_range = F.col("file_id").between(first, last)
@@ -94,6 +106,15 @@ class ManifestStore:
         self.passengers.compact()
 
 
-def _one_reason_per_line(rejected: DataFrame) -> DataFrame:
-    """A line read again after its file was announced keeps the reason found then, which sorts first."""
-    return rejected.groupBy(*LINE_KEY, "line_text").agg(F.min("reason").alias("reason"))
+def _file_states(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each delivered file with the count and a checksum of its distinct line numbers, and whether it is announced."""
+    by_file = lines.select(*LINE_KEY).distinct().groupBy("file_id")
+    delivered = by_file.agg(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no")).alias("checksum"))
+    announced = files.select("file_id", F.lit(True).alias("announced"))
+    return delivered.join(announced, "file_id", "left").fillna({"announced": False})
+
+
+def _one_verdict_per_line(verdicts: DataFrame) -> DataFrame:
+    """What is found once a file is announced sorts before ``unlisted_file``. A null reason stands for acceptance."""
+    reason = F.when(F.every(F.col("reason").isNotNull()), F.min("reason"))
+    return verdicts.groupBy(*LINE_KEY, "line_text").agg(reason.alias("reason"))

@@ -1,7 +1,8 @@
 """Run the streaming jobs over a folder in which Parquet files arrive.
 
 Each keeps its tables and its checkpoint in ``store``. It stops once it has caught up, or keeps running when ``every``
-gives an interval, and a later run on the same store continues where it left off.
+gives an interval, and a later run on the same store continues where it left off. The first run fixes the number of
+``partitions`` of its state, so choose that for the size which the stream will reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,11 @@ def run_feed_stream(
     store: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Keep current passengers, survival rates, ticket groups or the daily profile up to date from the feed."""
     feed = read_arrivals(spark, arrivals, SCHEMAS["passenger_feed"], files_per_batch)
-    return FEED_VIEWS[view](spark, store).run(feed, every)
+    return FEED_VIEWS[view](spark, store).run(feed, every, partitions)
 
 
 def run_manifest_stream(
@@ -38,10 +40,12 @@ def run_manifest_stream(
     store: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Validate arriving manifest lines into a typed table and a quarantine."""
     lines = read_arrivals(spark, arrivals, SCHEMAS["manifest_lines"], files_per_batch)
-    return ManifestIngest(spark, store, spark.read.schema(SCHEMAS["manifest_files"]).parquet(files)).run(lines, every)
+    announced = spark.read.schema(SCHEMAS["manifest_files"]).parquet(files)
+    return ManifestIngest(spark, store, announced).run(lines, every, partitions)
 
 
 def run_scoring_stream(
@@ -51,7 +55,9 @@ def run_scoring_stream(
     store: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Score arriving records without an outcome, with a model that the first run fits and saves."""
     feed = read_arrivals(spark, arrivals, SCHEMAS["passenger_feed"], files_per_batch)
-    return RecordScoring(spark, store, lambda: fit_basic_model(LABELLED.load(spark, train))).run(feed, every)
+    job = RecordScoring(spark, store, lambda: fit_basic_model(LABELLED.load(spark, train)))
+    return job.run(feed, every, partitions)

@@ -4,12 +4,14 @@ Nothing is changed in place or removed, so a reader always finds a complete vers
 halfway is simply never seen. One writer at a time is assumed.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabflow.sources.files import Files
@@ -17,6 +19,10 @@ from tabflow.workspace import local_table
 
 MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
+# Followed by a version number: the merged changes of all versions from that one on.
+CHANGES_SINCE = "since-"
+# Up to this many wanted keys are handed to the scan, which then skips the files and pages that cannot hold them.
+PUSHED_KEYS = 1000
 
 _VERSION_NAME = re.compile(r"v(\d{8})-(.+)")
 
@@ -43,10 +49,10 @@ class VersionedFolder:
         yield folder
         self.files.write_text(f"{folder}/{MARKER}", "")
 
-    def versions(self, label: str | None = None) -> Iterator[Version]:
-        """The complete versions, newest first; optionally only those with one label."""
-        wanted = (version for version in reversed(self._attempts()) if label in (None, version.label))
-        return (version for version in wanted if self.files.exists(f"{version.path}/{MARKER}"))
+    def versions(self, wanted: Callable[[Version], bool] | None = None) -> Iterator[Version]:
+        """The complete versions, newest first. Only the markers of those that are ``wanted`` are looked for."""
+        candidates = filter(wanted, reversed(self._attempts()))
+        return (version for version in candidates if self.files.exists(f"{version.path}/{MARKER}"))
 
     def latest(self) -> str:
         """The path of the newest complete version."""
@@ -70,7 +76,7 @@ class AppendedTable:
         """Add the rows, unless this ``batch_id`` was added before: replaying a batch then doubles nothing."""
         if batch_id is None:
             self._write(rows, "changes")
-        elif not any(self.folder.versions(f"batch-{batch_id}")):
+        elif not any(self.folder.versions(lambda version: version.label == f"batch-{batch_id}")):
             self._write(rows, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
@@ -89,8 +95,9 @@ class KeyedTable(AppendedTable):
     """A Parquet table with one row per key, kept as a snapshot plus the batches of changes since.
 
     ``merge`` reduces rows to one per key, for instance to the latest or to their sum, and must give the same result
-    however the rows are grouped into steps. An upsert therefore writes only its own batch. Every ``compact_every``
-    batches, the changes are folded into a new snapshot.
+    however the rows are grouped into steps. An upsert therefore writes only its own batch. Once there are
+    ``compact_every`` batches, the newest are merged with those before them that are not much larger, so a row is
+    rewritten a logarithmic number of times. Files are sorted by key, which lets a lookup skip most of them.
     """
 
     def __init__(
@@ -117,13 +124,14 @@ class KeyedTable(AppendedTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table; ``batch_id`` is as in ``append``."""
         self.append(self.merge(rows.select(*self.schema.names)), batch_id)
-        if len(self._current_paths()[1]) >= self.compact_every:
-            self.compact()
+        current = self._current()
+        if sum(version.label != SNAPSHOT for version in current) >= self.compact_every:
+            self._merge_newest(current)
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, after which reading is a plain scan."""
         if self._current_paths()[1]:
-            self.replace(self.read())
+            self.replace(self.read().repartitionByRange(*self.keys))
 
     def read(self) -> DataFrame:
         """The current rows. Only snapshot rows whose key has changes go through the merge."""
@@ -137,15 +145,37 @@ class KeyedTable(AppendedTable):
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        snapshot_paths, change_paths = self._current_paths()
-        stored, keys = self._scan(snapshot_paths + change_paths), wanted.select(*self.keys).distinct()
+        stored, keys = self._scan([version.path for version in self._current()]), wanted.select(*self.keys).distinct()
+        few = keys.limit(PUSHED_KEYS + 1).toArrow()
+        for name in self.keys if few.num_rows <= PUSHED_KEYS else ():
+            stored = stored.where(F.col(name).isin(few[name].unique().to_pylist()))
         return self.merge(stored.join(keys, self.keys, "left_semi")).select(*self.schema.names)
 
-    def _current_paths(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if there is one, and the changes written after it."""
-        changes = []
-        for version in self.folder.versions():
+    def _write(self, rows: DataFrame, label: str) -> None:
+        super()._write(rows.sortWithinPartitions(*self.keys), label)
+
+    def _merge_newest(self, current: list[Version]) -> None:
+        sizes = [self.folder.files.size(version.path) for version in current]
+        taken = next((count for count in range(2, len(sizes)) if sizes[count] > 2 * sum(sizes[:count])), len(sizes))
+        if taken == len(current):
+            self.compact()
+        else:
+            merged = self.merge(self._scan([version.path for version in current[:taken]]))
+            self._write(merged, f"{CHANGES_SINCE}{current[taken].number + 1}")
+
+    def _current(self) -> list[Version]:
+        """The versions that make up the table, newest first."""
+        current, merged_from = [], math.inf
+        for version in self.folder.versions(lambda version: version.number < merged_from):
+            current.append(version)
             if version.label == SNAPSHOT:
-                return [version.path], changes
-            changes.append(version.path)
-        return [], changes
+                break
+            if version.label.startswith(CHANGES_SINCE):
+                merged_from = int(version.label.removeprefix(CHANGES_SINCE))
+        return current
+
+    def _current_paths(self) -> tuple[list[str], list[str]]:
+        """The snapshot, if there is one, and the changes to it."""
+        current = self._current()
+        changes = [version.path for version in current if version.label != SNAPSHOT]
+        return [version.path for version in current[len(changes) :]], changes

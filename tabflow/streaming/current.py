@@ -1,7 +1,7 @@
 """Follow each passenger's current record through the feed, and keep totals over the current records.
 
 A correction has to take back what the passenger's earlier record contributed. Each batch therefore looks up the
-earlier records of its own passengers, in one scan of the stored table, and writes only the difference.
+earlier records of its own passengers in the stored table, which is sorted by id, and writes only the difference.
 """
 
 from abc import abstractmethod

@@ -50,19 +50,19 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process new input at an interval such as '1 minute', or, without one, what is there now and then stop.
 
-        Every batch commits state and writes a file in each of ``partitions``, by default one per core. Spark keeps
-        the number of the first start for as long as the checkpoint exists.
+        Every batch commits state and writes a file in each of ``partitions``, by default the session's number of
+        shuffle partitions. Spark keeps the number of the first start for as long as the checkpoint exists.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._take)
-        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        partitions = partitions or stream.sparkSession.conf.get("spark.sql.shuffle.partitions")
         with session_settings(stream.sparkSession, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+    def run(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> DataFrame:
         """``start``, wait for the stream to stop, and return the result."""
-        self.start(stream, every).awaitTermination()
+        self.start(stream, every, partitions).awaitTermination()
         return self.read()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:

@@ -38,8 +38,24 @@ def test_a_stopped_manifest_load_continues_with_the_pending_files(spark, awkward
     merged = ingestion.manifest_merge(spark, awkward_dir, str(tmp_path), batches=2)
     assert_matches_sql(merged, ingestion_sql.MANIFEST_MERGE_SQL, awkward_dir)
     store = ManifestStore(spark, str(tmp_path))
-    assert_matches_sql(store.quarantine.read(), ingestion_sql.MANIFEST_QUARANTINE_SQL, awkward_dir)
-    assert sorted(row.file_id for row in store.loaded_files.read().collect()) == [1, 2, 3, 4]
+    assert_matches_sql(store.quarantine(), ingestion_sql.MANIFEST_QUARANTINE_SQL, awkward_dir)
+    lines, _ = read_deliveries(spark, awkward_dir)
+    assert_same_rows(store.loaded_files.read().select("file_id"), lines.select("file_id").distinct())
+
+
+@pytest.mark.parametrize(
+    ("early_lines", "early_files"), [("line_no <= 5", "true"), ("true", "false")], ids=["late lines", "late notice"]
+)
+def test_what_arrives_late_is_loaded_and_leaves_the_quarantine(spark, small_dir, tmp_path, early_lines, early_files):
+    lines, files = read_deliveries(spark, small_dir)
+    store = ManifestStore(spark, str(tmp_path))
+    store.load_pending(lines.where(early_lines), files.where(early_files), batches=1)
+    merged = ingestion.manifest_merge(spark, small_dir, str(tmp_path), batches=1)
+    assert_matches_sql(merged, ingestion_sql.MANIFEST_MERGE_SQL, small_dir)
+    assert_matches_sql(store.quarantine(), ingestion_sql.MANIFEST_QUARANTINE_SQL, small_dir)
+
+    with stopping_at_write(1):
+        store.load_pending(lines, files, batches=1)
 
 
 def test_manifests_may_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_path):

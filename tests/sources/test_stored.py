@@ -57,3 +57,15 @@ def test_a_compacted_table_is_read_by_a_plain_scan(spark, tmp_path, batch):
     table.upsert(batch(("a", 1)))
     table.compact()
     assert "Exchange" not in physical_plan(table.read())
+
+
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, batch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, compact_every=3)
+    table.replace(spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("amount")))
+    for batch_id in (0, 1, 2, 2, 3, 4, 5):
+        table.upsert(batch(("a", 1)), batch_id)
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1 and len(list(tmp_path.glob("*-since-*"))) == 2
+    assert table.read().agg(F.count("*"), F.sum("amount")).first() == (50_001, 6)
+
+    found = table.read_keys(batch(("a", 0)))
+    assert rows_of(found) == [("a", 6)] and "EqualTo(key,a)" in physical_plan(found)

@@ -1,6 +1,7 @@
 """Every stream ends with the result of its batch counterpart, however input is cut and wherever the stream stops."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +80,12 @@ def test_a_very_late_record_counts_toward_its_own_day(spark, folders):
     assert [row[:2] for row in rows_of(days)] == [(date(2024, 3, 1), 2), (date(2024, 3, 30), 1)]
 
 
+def test_the_caller_sets_the_number_of_state_partitions(spark, folders):
+    write_rows(f"{folders['arrivals']}/first.parquet", "passenger_feed", [record(1, 0, 1)])
+    run_feed_stream(spark, "days", **folders, partitions=3)
+    assert len(list(Path(folders["store"]).glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
 def test_manifest_ingest_resumes_between_its_two_tables(spark, awkward_dir, folders):
     deliver(awkward_dir, "manifest_lines", folders["arrivals"], files=4)
     files = table_path(awkward_dir, "manifest_files")
