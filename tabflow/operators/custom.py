@@ -5,12 +5,12 @@ one exists: these operators are the slow path.
 """
 
 import pickle
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
-from operator import iadd, itemgetter
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -21,9 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructType
 
 from tabflow.operators.lookup import lookup_join
+from tabflow.segments import bounds_of
 
 STATES_PER_TASK = 100_000
 BATCH_ROWS = 10_000
+MAX_DISTINCT_VALUES = 1_000_000
 
 
 def apply_to_values(column: Column | str, rule: Callable[[Any], Any], result_type: DataType | str) -> Column:
@@ -51,12 +53,23 @@ class Reduction:
     finish: Callable[[Any], Any]
 
     @classmethod
-    def of_counts(cls, rule: Callable[[Counter], Any]) -> "Reduction":
+    def of_counts(cls, rule: Callable[[Counter], Any], max_distinct: int = MAX_DISTINCT_VALUES) -> "Reduction":
         """A reduction that needs all values at once, such as a median. ``rule`` gets how often each one occurs.
 
-        The state grows with a group's distinct values, not with its rows.
+        The state grows with a group's distinct values, not with its rows. A group with more than ``max_distinct``
+        fails the job with a clear message, before it can exhaust a task's memory.
         """
-        return cls(Counter, iadd, rule)
+
+        def checked(counts: Counter) -> Counter:
+            if len(counts) > max_distinct:
+                raise ValueError(f"A group has over {max_distinct} distinct values; reduce it with a smaller state")
+            return counts
+
+        def merge(first: Counter, second: Counter) -> Counter:
+            first.update(second)
+            return checked(first)
+
+        return cls(lambda values: checked(Counter(values)), merge, rule)
 
 
 def reduce_groups(
@@ -103,18 +116,20 @@ def _map_batches(rule: Callable[[Any], Any], result_type: DataType | str) -> Cal
 
 
 def _partial_states(batches: Iterable[pa.RecordBatch], reduction: Reduction) -> Iterator[tuple[Any, Any]]:
-    """The states of one task's groups, handed on whenever too many have piled up."""
-    states = {}
+    """The states of one task's groups, handed on whenever they are many or stand for many values."""
+    states, absorbed = {}, 0
     for batch in batches:
-        values = defaultdict(list)
-        for group, value in _pairs(batch):
-            values[group].append(value)
-        for group, part in values.items():
-            state = reduction.summarize(part)
+        keys = batch[0].dictionary_encode()
+        codes = keys.indices.to_numpy()
+        values = _python_values(batch[1].take(np.argsort(codes, kind="stable")))
+        extents = pairwise(bounds_of(np.bincount(codes)).tolist())
+        for group, (start, end) in zip(_python_values(keys.dictionary), extents):
+            state = reduction.summarize(values[start:end])
             states[group] = reduction.merge(states[group], state) if group in states else state
-        if len(states) >= STATES_PER_TASK:
+        absorbed += len(values)
+        if len(states) >= STATES_PER_TASK or absorbed >= MAX_DISTINCT_VALUES:
             yield from states.items()
-            states = {}
+            states, absorbed = {}, 0
     yield from states.items()
 
 

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tabflow.functions.categories import flag
 from tabflow.operators.lookup import lookup_join, row_bytes
@@ -15,22 +16,28 @@ from tabflow.stages import Stage
 from tabflow.workspace import collect_at_most
 
 NO_CODE = -1
+SHORT_LIST = 32
 
 
 @dataclass(eq=False)
 class CodeEncoderModel(Stage, Model):
     """Adds the code of each value; a null or unseen value gets -1.
 
-    The vocabulary stays a table, because columns such as ticket numbers have about as many values as rows.
+    The vocabulary stays a table, because columns such as ticket numbers have about as many values as rows. Texts
+    and integers with only a few values are also kept in ``short_lists``, in the order of their codes, and need no join.
     """
 
     columns: dict[str, str]
     vocabulary: DataFrame
     vocabulary_bytes: dict[str, int]
+    short_lists: dict[str, list[str | int]]
 
     def _transform(self, table: DataFrame) -> DataFrame:
         coded = table
         for source, output in self.columns.items():
+            if source in self.short_lists:
+                coded = coded.withColumn(output, F.array_position(F.lit(self.short_lists[source]), F.col(source)) - 1)
+                continue
             entries = self.vocabulary.where(F.col("column_name") == source)
             codes = entries.select(source, F.col("_code").alias(output))
             coded = lookup_join(coded, codes, source, self.vocabulary_bytes.get(source, 0), keys_from=table)
@@ -53,8 +60,15 @@ class CodeEncoder(Stage, Estimator):
         first_seen = F.min(self.first_seen_by or F.lit(0)).alias("_first_seen")
         levels = level_table(table, sources, first_seen)
         vocabulary = number_rows(levels, ["_first_seen", *sources], "_code", within=["column_name"]).drop("_first_seen")
-        sizes = vocabulary.groupBy("column_name").agg(F.sum(row_bytes(vocabulary.drop("column_name"))))
-        return CodeEncoderModel(self.columns, vocabulary, dict(sizes.take(len(sources))))
+        sizes = vocabulary.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(vocabulary.drop("column_name"))))
+        sizes = sizes.take(len(sources))
+
+        plain = [name for name in sources if isinstance(table.schema[name].dataType, (StringType, IntegralType))]
+        short = [name for name, values, _ in sizes if name in plain and values <= SHORT_LIST]
+        listed = vocabulary.where(F.col("column_name").isin(short))
+        listed = collect_at_most(listed, SHORT_LIST * len(short), "short list entries").sort_by("_code")
+        short_lists = {name: listed[name].drop_null().to_pylist() for name in short}
+        return CodeEncoderModel(self.columns, vocabulary, {name: size for name, _, size in sizes}, short_lists)
 
 
 @dataclass(eq=False)

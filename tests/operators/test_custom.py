@@ -1,5 +1,7 @@
 import statistics
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tabflow.operators import custom
@@ -41,3 +43,10 @@ def test_a_reduction_that_needs_all_values_works_from_counts(spark, monkeypatch)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         reduced = rows_of(custom.reduce_groups(table, "key", "x", median, "double", "median"))
     assert reduced == rows_of(table.dropna().groupBy("key").agg(F.median("x")))
+
+
+def test_a_group_with_too_many_distinct_values_fails_clearly(spark):
+    table = spark.range(400, numPartitions=8).withColumn("key", F.lit("hot"))
+    assert rows_of(custom.reduce_groups(table, "key", "id", Reduction.of_counts(len, 400), "int", "n")) == [("hot", 400)]
+    with pytest.raises(PythonException, match="over 399 distinct values"):
+        custom.reduce_groups(table, "key", "id", Reduction.of_counts(len, 399), "int", "n").collect()
