@@ -5,12 +5,14 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tabflow.passengers.learners import FULL, QUICK
-from tabflow.plans import ages, basic_jobs, group_jobs, ingestion, joint_jobs, profiling, streams
+from tabflow.passengers.learners import PRESET, ModelSizes
+from tabflow.plans import ages, basic_jobs, group_jobs, ingestion, joint_jobs, profiling, streams, tuning
 from tabflow.session import build_session
+from tabflow.sources.layout import FORMATS, Input
 
 DEFAULT_COMMAND = "overview"
 # A command's options are the parameters of its function, after the session.
@@ -21,6 +23,8 @@ COMMANDS: dict[str, Callable] = {
     "joint-scoring": joint_jobs.run_joint_scoring,
     "feature-selection": joint_jobs.run_feature_selection,
     "age-validation": ages.run_age_validation,
+    "vote-validation": tuning.run_vote_validation,
+    "round-tuning": tuning.run_round_tuning,
     "basic-scoring": basic_jobs.run_basic_scoring,
     "error-analysis": basic_jobs.run_error_analysis,
     "group-forest": group_jobs.run_group_forest,
@@ -52,6 +56,9 @@ OPTIONS = {
     "files": {"help": "Parquet table of the announced manifest files"},
     "files_per_batch": {"type": int, "help": "most arriving files to take in one batch"},
     "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping once caught up"},
+    "partitions": {"type": int, "help": "partitions of the stream's state, fixed by the first run"},
+    "age_rates": {"type": float, "nargs": "+", "help": "learning rates to try for the age model"},
+    "survival_rates": {"type": float, "nargs": "+", "help": "learning rates to try for the survival model"},
 }
 
 
@@ -59,6 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result."""
     options = vars(_parser().parse_args(_with_command(sys.argv[1:] if arguments is None else arguments)))
     command = options.pop("command")
+    if "sizes" in options:
+        options["sizes"] = ModelSizes(**dict(options["sizes"]))
+    if input_format := options.pop("format", None):
+        options |= {name: Input(options[name], input_format) for name in ("train", "test") if name in options}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabflow").setLevel(logging.INFO)
     result = COMMANDS[command](build_session(f"tabflow {command}"), **options)
@@ -73,16 +84,28 @@ def _with_command(arguments: Sequence[str]) -> list[str]:
     return [DEFAULT_COMMAND, *arguments] if names_none else list(arguments)
 
 
+def _model_size(text: str) -> tuple[str, int | float | None]:
+    name, _, value = text.partition("=")
+    presets = asdict(PRESET)
+    if name not in presets:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(presets)}")
+    return name, None if value == "all" and name.endswith("_rows") else type(presets[name])(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabflow", description=f"Without a command, {DEFAULT_COMMAND} runs.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        parameters = inspect.signature(function).parameters
+        if "train" in parameters:
+            command.add_argument("--format", choices=FORMATS, help="of the inputs, if not to be told by their content")
+        for parameter in list(parameters.values())[1:]:
             if parameter.name == "sizes":
-                quick = {"action": "store_const", "const": QUICK, "default": FULL}
-                command.add_argument("--quick", dest="sizes", help="train with few trees, for a trial", **quick)
+                presets = ", ".join(f"{name}={value}" for name, value in asdict(PRESET).items())
+                changes = {"type": _model_size, "nargs": "+", "default": [], "metavar": "NAME=VALUE"}
+                command.add_argument("--sizes", help=f"change any of {presets}; rows may be 'all'", **changes)
             else:
                 required = parameter.default is parameter.empty
                 flag = "--" + parameter.name.replace("_", "-")

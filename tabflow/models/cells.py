@@ -4,27 +4,34 @@ Boosting passes over its data thousands of times, but only ever tells rows apart
 is limited by the bins and not by the rows, so on a large table all passes but the first become small.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tabflow.models.passes import known_number
 from tabflow.operators.quantiles import column_order_statistics
 
 
-def quantile_cuts(table: DataFrame, features: Sequence[str], count: int) -> list[list[float]]:
-    """For each feature, up to ``count`` of its values, ascending, that cut the rows into equal parts."""
+def quantile_cuts(table: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
+    """For each feature, fewer than ``bins`` of its values, ascending, that cut the rows into equal parts."""
+    if bins < 2:
+        raise ValueError(f"A feature needs at least two bins, not {bins}")
+    count = bins - 1
     found = column_order_statistics(table, features, lambda rows: [rows * part // count for part in range(count)])
     if not all(found[name].count for name in features):
         raise ValueError("There are no rows to learn from, or a feature has no values")
     return [sorted(set(found[name].values.values())) for name in features]
 
 
-def bucketizer(features: Sequence[str], cuts: list[list[float]]) -> Bucketizer:
-    """A stage that adds, for each feature, how many of its cuts lie below the row's value."""
-    return Bucketizer(
-        inputCols=list(features),
-        outputCols=[f"_bin_{place}" for place in range(len(features))],
-        splitsArray=[[-math.inf, *(math.nextafter(cut, math.inf) for cut in own), math.inf] for own in cuts],
-    )
+def bin_numbers(features: Sequence[str], cuts: list[list[float]]) -> Column:
+    """An array that has, for each feature, how many of its cuts lie below the row's value."""
+
+    def bisect(value: str, own: list[float], below: int) -> str:
+        if not own:
+            return str(below)
+        middle = len(own) // 2
+        lower, upper = bisect(value, own[:middle], below), bisect(value, own[middle + 1 :], below + middle + 1)
+        return f"if({value} <= double('{own[middle]!r}'), {lower}, {upper})"
+
+    return F.expr(f"array({', '.join(bisect(known_number(name), own, 0) for name, own in zip(features, cuts))})")

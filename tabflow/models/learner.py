@@ -1,5 +1,6 @@
 """What all learners have in common."""
 
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
@@ -9,12 +10,14 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.splitting import FOLD
+from tabflow.operators.splitting import FOLD, bounded_sample
 from tabflow.stages import Stage
 from tabflow.workspace import concurrently
 
 # No row is in this fold, so a model that leaves it out learns from every row.
 NO_FOLD = -1
+# Cells times features that one task takes by default; working on them needs a few hundred megabytes.
+TASK_VALUES = 4_000_000
 
 
 @dataclass(eq=False, kw_only=True)
@@ -54,6 +57,29 @@ class Learner(Stage, Estimator):
         return self.fit_folds(table.withColumn(FOLD, F.lit(0)), [NO_FOLD])[0]
 
 
+@dataclass(eq=False, kw_only=True)
+class TreeLearner(Learner):
+    """A learner that first merges the rows that it cannot tell apart into cells.
+
+    No task holds more than ``task_rows`` cells, by default as many as have ``TASK_VALUES`` feature values. That only
+    divides the work and changes no model. ``max_rows``, if set, does: a larger table is then reduced to a random
+    sample of so many rows.
+    """
+
+    max_rows: int | None = None
+    task_rows: int | None = None
+
+    def _sample(self, table: DataFrame) -> DataFrame:
+        return table if self.max_rows is None else bounded_sample(table, self.row_id, self.max_rows)
+
+    def _task_cells(self) -> int:
+        return self.task_rows or TASK_VALUES // len(self.features)
+
+    def _feature_count(self, wanted: str | int) -> int:
+        """How many features "all", "sqrt" or a number stands for."""
+        return {"all": len(self.features), "sqrt": math.isqrt(len(self.features))}.get(wanted) or int(wanted)
+
+
 @runtime_checkable
 class HasImportances(Protocol):
     """A model that can tell how much it relies on each feature."""

@@ -1,4 +1,4 @@
-"""Use any MLlib regressor or binary classifier as a learner. Boosted trees and shallow forests come from here."""
+"""Use any MLlib regressor or binary classifier as a learner."""
 
 import math
 from collections.abc import Sequence
@@ -7,12 +7,10 @@ from typing import Any, Self
 
 from pyspark.ml import Model, PredictionModel, Predictor
 from pyspark.ml.classification import Classifier, ProbabilisticClassificationModel
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.models.cells import bucketizer, quantile_cuts
 from tabflow.models.learner import Learner, shares
 from tabflow.models.passes import known_numbers
 from tabflow.operators.splitting import FOLD
@@ -29,25 +27,18 @@ _VECTOR = "_vector"
 
 @dataclass(eq=False)
 class MLlibModel(Stage, Model):
-    """Adds a classifier's probability of label 1, or any other model's prediction.
-
-    If the model was trained on binned features, ``bins`` makes them.
-    """
+    """Adds a classifier's probability of label 1, or any other model's prediction."""
 
     features: list[str]
     model: PredictionModel
     output: str
-    bins: Bucketizer | None = None
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's decrease in impurity."""
         return shares(self.features, self.model.featureImportances.toArray())
 
     def _transform(self, table: DataFrame) -> DataFrame:
-        if self.bins is None:
-            scored = self.model.transform(_with_vector(table, self.features))
-        else:
-            scored = self.model.transform(_with_vector(self.bins.transform(table), self.bins.getOutputCols()))
+        scored = self.model.transform(_with_vector(table, self.features))
         if isinstance(self.model, ProbabilisticClassificationModel):
             estimate = vector_to_array(F.col(self.model.getProbabilityCol()))[1]
         else:
@@ -91,26 +82,5 @@ class MLlibLearner(Learner):
         return concurrently(table.sparkSession, fit_without, folds)
 
 
-@dataclass(eq=False, kw_only=True)
-class BoostedTrees(MLlibLearner):
-    """Trains a ``GBTRegressor`` or ``GBTClassifier`` on the table's cells, each weighted by its rows.
-
-    A cell's mean label stands for its rows under squared loss; a classifier gets one cell per label.
-    """
-
-    def fit_folds(self, table: DataFrame, folds: Sequence[int]) -> list[MLlibModel]:
-        return self.fit_grid(table, folds, [{}])[0]
-
-    def fit_grid(self, table: DataFrame, folds: Sequence[int], grid: Sequence[dict]) -> list[list[MLlibModel]]:
-        bins = bucketizer(self.features, quantile_cuts(table, self.features, self.estimator.getMaxBins() - 1))
-        key = [FOLD, *bins.getOutputCols(), *([self.label] if isinstance(self.estimator, Classifier) else [])]
-        cells = bins.transform(table).groupBy(*key).agg(F.avg(self.label).alias("_label"), F.count("*").alias("_rows"))
-        on_cells = MLlibLearner(
-            features=bins.getOutputCols(), label="_label", row_id="_cell", output=self.output, estimator=self.estimator
-        ).with_settings(weightCol="_rows")
-        fitted = on_cells.fit_grid(materialize(cells.withColumn("_cell", F.xxhash64(*key))), folds, grid)
-        return [[replace(model, features=self.features, bins=bins) for model in models] for models in fitted]
-
-
 def _with_vector(table: DataFrame, features: list[str]) -> DataFrame:
     return table.withColumn(_VECTOR, array_to_vector(known_numbers(features)))

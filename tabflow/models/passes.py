@@ -1,24 +1,29 @@
-"""One pass of an iterative fit: every task sums statistics of its own rows, and the sums are added up."""
+"""How fits reach their rows: in passes whose sums are added up over all tasks, or in numbered, bounded groups."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.numeric import quoted
 
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 64
+GROUPS_PER_TASK = 8
 
 
-def known_numbers(names: Iterable[str], element_type: str = "double") -> Column:
-    """The named columns as one array. A null or NaN fails the job, where it would silently spoil a fit."""
+def known_number(name: str) -> str:
+    """SQL for a column as a double. A null or NaN fails the job, where it would silently spoil a fit."""
     failure = "raise_error('A model input is null or NaN; fill it first')"
-    entries = (f"coalesce(nanvl(CAST({quoted(name)} AS double), NULL), {failure})" for name in names)
-    return F.expr("array(" + ", ".join(f"CAST({entry} AS {element_type})" for entry in entries) + ")")
+    return f"coalesce(nanvl(CAST({quoted(name)} AS double), NULL), {failure})"
+
+
+def known_numbers(names: Iterable[str]) -> Column:
+    """The ``known_number`` of each named column, as one array."""
+    return F.expr(f"array({', '.join(map(known_number, names))})")
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -27,6 +32,28 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def as_arrays(rows: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
+    """The columns of some rows by name, with list columns as matrices."""
+    columns = zip(rows.column_names, rows.columns)
+    return {name: as_matrix(own) if pa.types.is_list(own.type) else own.to_numpy() for name, own in columns}
+
+
+def tasks_for(spark: SparkSession, groups: int) -> int:
+    """Groups differ in cost, so each is a task of its own until every core has several."""
+    return max(1, min(groups, 4 * spark.sparkContext.defaultParallelism), groups // GROUPS_PER_TASK)
+
+
+def by_number(table: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column of consecutive integers, which are dealt out in turn: hashing would leave tasks idle."""
+    return table.repartitionById(tasks_for(table.sparkSession, groups), number).groupBy(number)
+
+
+def copies_by_number(table: DataFrame, copies: int) -> GroupedData:
+    """So many groups that each hold all of a table, which the caller has measured as small."""
+    numbered = table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return by_number(numbered, "copy", copies)
+
+
 def sum_over_batches(table: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The flattened sum of ``statistics``, an array of fixed size, over all batches of the table."""
     partitions = table.rdd.getNumPartitions()

@@ -27,6 +27,13 @@ def with_holdout(table: DataFrame, row_id: str, share: float = 0.3, seed: int =
     return table.withColumn(HELD_OUT, lot <= max(found.values.values(), default=0))
 
 
+def bounded_sample(table: DataFrame, row_id: str, rows: int, seed: int = 0) -> DataFrame:
+    """At most so many rows, chosen by the seed and their ids alone, and independently of a holdout."""
+    lot = shuffle_key(seed, F.lit("sample"), row_id)
+    found = order_statistics(table, lot, lambda count: [rows] if count > rows else [])[0]
+    return table.where(lot < found.values[rows]) if found.values else table
+
+
 def with_folds(table: DataFrame, order_by: str, folds: int, stratify_by: str | None = None) -> DataFrame:
     """Add ``fold``, from 0: contiguous blocks by the unique number ``order_by``, the first ones one row longer.
 

@@ -2,52 +2,53 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabflow.models.adaboost import AdaBoost
+from tabflow.models.boosting import LOGISTIC, GradientBoosting
 from tabflow.models.forest import Forest
 from tabflow.models.imputation import ModelImputer
 from tabflow.models.learner import Learner
 from tabflow.models.logistic import BaggedLogistic, SparseLogistic
 from tabflow.models.metrics import majority
-from tabflow.models.mllib import BoostedTrees, MLlibLearner
 from tabflow.passengers.group_features import GROUP_FEATURES
 from tabflow.passengers.tables import ID, LABEL
 
 
 @dataclass(frozen=True)
 class ModelSizes:
-    """How many trees each ensemble gets. The defaults are the production sizes."""
+    """The trees, depths, learning rates and bins of all ensembles. The defaults are the production settings.
+
+    Ensembles that classify survival learn from a random sample of at most ``classifier_rows`` passengers. The
+    costly ones take at most ``costly_classifier_rows``: the weighted forest, the deep boosted trees, and the five
+    models that feature selection tunes. None lifts a bound. Age models always learn from every known age.
+    """
 
     forest_trees: int = 500
+    tree_depth: int = 20
     adaboost_stumps: int = 500
+    adaboost_rate: float = 0.1
+    adaboost_bins: int = 128
     boosted_trees: int = 500
     boosted_depth: int = 20
+    boosted_rate: float = 0.1
+    boosted_bins: int = 32
     weighted_forest_trees: int = 3000
+    classifier_rows: int | None = 100_000
+    costly_classifier_rows: int | None = 12_000
     age_forest_trees: int = 2000
     age_extra_trees: int = 200
     age_boosted_trees: int = 2000
+    age_boosted_depth: int = 4
+    age_boosted_rate: float = 0.01
+    age_boosted_bins: int = 32
     age_shallow_trees: int = 200
+    age_shallow_depth: int = 5
+
 
+PRESET = ModelSizes()
 
-FULL = ModelSizes()
-# For interactive use: the same models on all the same rows, with fewer trees.
-QUICK = ModelSizes(
-    forest_trees=16,
-    adaboost_stumps=24,
-    boosted_trees=8,
-    boosted_depth=4,
-    weighted_forest_trees=24,
-    age_forest_trees=16,
-    age_extra_trees=16,
-    age_boosted_trees=8,
-    age_shallow_trees=16,
-)
-
-TREE_DEPTH = 20
 # The weights of outcomes 0 and 1 in the group forest.
 CLASS_WEIGHTS = [0.745, 0.255]
 # What each age model learns from.
@@ -80,56 +81,83 @@ def bagged_logistic(features: list[str]) -> BaggedLogistic:
     return BaggedLogistic(features=features, c=1.0, members=20, fraction=0.8, label=LABEL, row_id=ID, output=VOTE_SHARE)
 
 
-def random_forest(features: list[str], sizes: ModelSizes = FULL) -> Forest:
-    return Forest(features=features, trees=sizes.forest_trees, max_depth=TREE_DEPTH, **_SURVIVAL)
+def random_forest(features: list[str], sizes: ModelSizes = PRESET) -> Forest:
+    limits = {"trees": sizes.forest_trees, "max_depth": sizes.tree_depth, "max_rows": sizes.classifier_rows}
+    return Forest(features=features, **limits, **_SURVIVAL)
 
 
-def extra_trees(features: list[str], sizes: ModelSizes = FULL) -> Forest:
+def extra_trees(features: list[str], sizes: ModelSizes = PRESET) -> Forest:
     return random_forest(features, sizes).with_settings(bootstrap=False, random_thresholds=True, min_split=3)
 
 
-def decision_tree(features: list[str]) -> Forest:
-    return Forest(features=features, trees=1, max_depth=TREE_DEPTH, split_features="all", bootstrap=False, **_SURVIVAL)
+def decision_tree(features: list[str], sizes: ModelSizes = PRESET) -> Forest:
+    """One tree is cheap enough to learn from all rows."""
+    return random_forest(features, sizes).with_settings(trees=1, split_features="all", bootstrap=False, max_rows=None)
 
 
-def adaboost(features: list[str], sizes: ModelSizes = FULL) -> AdaBoost:
-    return AdaBoost(features=features, iterations=sizes.adaboost_stumps, learning_rate=0.1, **_SURVIVAL)
+def adaboost(features: list[str], sizes: ModelSizes = PRESET) -> AdaBoost:
+    return AdaBoost(
+        features=features,
+        iterations=sizes.adaboost_stumps,
+        learning_rate=sizes.adaboost_rate,
+        bins=sizes.adaboost_bins,
+        max_rows=sizes.classifier_rows,
+        **_SURVIVAL,
+    )
 
 
-def boosted_trees(features: list[str], sizes: ModelSizes = FULL) -> BoostedTrees:
-    estimator = GBTClassifier(maxIter=sizes.boosted_trees, maxDepth=sizes.boosted_depth, stepSize=0.1, seed=0)
-    return BoostedTrees(features=features, estimator=estimator, **_SURVIVAL)
+def boosted_trees(features: list[str], sizes: ModelSizes = PRESET) -> GradientBoosting:
+    return GradientBoosting(
+        features=features,
+        loss=LOGISTIC,
+        rounds=sizes.boosted_trees,
+        learning_rate=sizes.boosted_rate,
+        max_depth=sizes.boosted_depth,
+        bins=sizes.boosted_bins,
+        max_rows=sizes.costly_classifier_rows,
+        **_SURVIVAL,
+    )
 
 
-def weighted_forest(sizes: ModelSizes = FULL) -> Forest:
-    trees = sizes.weighted_forest_trees
-    return Forest(features=GROUP_FEATURES, trees=trees, min_split=4, class_weights=CLASS_WEIGHTS, **_SURVIVAL)
+def weighted_forest(sizes: ModelSizes = PRESET) -> Forest:
+    limits = {"trees": sizes.weighted_forest_trees, "min_split": 4, "max_rows": sizes.costly_classifier_rows}
+    return Forest(features=GROUP_FEATURES, class_weights=CLASS_WEIGHTS, **limits, **_SURVIVAL)
 
 
-def age_forest(sizes: ModelSizes = FULL) -> Forest:
+def age_forest(sizes: ModelSizes = PRESET) -> Forest:
     """Fully grown trees over raw columns, which need their fares filled."""
     trees = sizes.age_forest_trees
     return Forest(features=AGE_FOREST_INPUTS, trees=trees, split_features="all", output="age_estimate", **_AGE)
 
 
-def age_extra_trees(sizes: ModelSizes = FULL) -> Forest:
+def age_extra_trees(sizes: ModelSizes = PRESET) -> Forest:
     """Fully grown, extremely randomised trees over the group features."""
     return age_forest(sizes).with_settings(
         features=AGE_EXTRA_TREES_INPUTS, trees=sizes.age_extra_trees, bootstrap=False, random_thresholds=True
     )
 
 
-def age_blend(sizes: ModelSizes = FULL) -> dict[str, MLlibLearner]:
+def age_booster(sizes: ModelSizes = PRESET) -> GradientBoosting:
+    """Boosted trees over the joint features."""
+    return GradientBoosting(
+        features=AGE_BLEND_INPUTS,
+        rounds=sizes.age_boosted_trees,
+        learning_rate=sizes.age_boosted_rate,
+        max_depth=sizes.age_boosted_depth,
+        split_features=3,
+        bins=sizes.age_boosted_bins,
+        seed=42,
+        output="age_boosted",
+        **_AGE,
+    )
+
+
+def age_blend(sizes: ModelSizes = PRESET) -> dict[str, Learner]:
     """The boosted and the shallow forest regressor over the joint features, by name."""
-    # MLlib fits each tree to twice the residual, so half the step gives a learning rate of 0.01.
-    boosted = GBTRegressor(
-        maxIter=sizes.age_boosted_trees, maxDepth=4, stepSize=0.005, featureSubsetStrategy="3", seed=42
+    forest = age_forest(sizes).with_settings(
+        features=AGE_BLEND_INPUTS, trees=sizes.age_shallow_trees, max_depth=sizes.age_shallow_depth, output="age_forest"
     )
-    forest = RandomForestRegressor(numTrees=sizes.age_shallow_trees, maxDepth=5, featureSubsetStrategy="all", seed=0)
-    return {
-        "boosted": BoostedTrees(features=AGE_BLEND_INPUTS, estimator=boosted, output="age_boosted", **_AGE),
-        "forest": MLlibLearner(features=AGE_BLEND_INPUTS, estimator=forest, output="age_forest", **_AGE),
-    }
+    return {"boosted": age_booster(sizes), "forest": forest}
 
 
 def age_imputer(*learners: Learner, blend: str = "row", with_estimates: bool = False) -> ModelImputer:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.models.correlation import correlations
+from tabflow.operators.encoding import OneHotEncoder
 from tabflow.operators.relational import assemble_features, choose_columns
 from tabflow.passengers.basic_features import BASIC_FEATURES, basic_preparation
 from tabflow.passengers.group_features import GROUP_FEATURES, group_features
-from tabflow.passengers.joint_features import PLAIN_INPUTS, joint_features
-from tabflow.passengers.learners import QUICK, ModelSizes
+from tabflow.passengers.joint_features import ONE_HOT, PLAIN_INPUTS, joint_features
+from tabflow.passengers.learners import PRESET, ModelSizes
 from tabflow.passengers.tables import LABEL, ROW_KEY, read_combined, training_rows
 from tabflow.plans.ages import blended_model_inputs
 from tabflow.plans.output import job_output
+from tabflow.workspace import materialize
 
 # Matches the names of the basic features, and neither the key nor the label.
 BASIC_FEATURE_PATTERN = "age_|sibsp|parch|fare_|cabin_|embarked_|sex_|pclass_"
+CORRELATED = [LABEL, "age", "fare_share", "name_length", "has_cabin", "class_code", "family_size", "sibsp", "parch"]
 
 
 def basic_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def joint_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joint_model_inputs(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = QUICK
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: ModelSizes = PRESET
 ) -> DataFrame:
     """The complete numeric inputs made from the joint features, with the indicators that are 1 named in ``active``.
 
@@ -57,6 +61,16 @@ def joint_model_inputs(
     return inputs.table.select(*ROW_KEY, LABEL, *PLAIN_INPUTS, active.alias("active"), input_count)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the label, the main job's inputs and the two family counts behind them correlate among labelled passengers.
+
+    It shows which inputs say the same and could be dropped. Ages are left unfilled.
+    """
+    features = materialize(joint_features(read_combined(spark, data_dir), keep=("sibsp", "parch")))
+    encoder = OneHotEncoder(ONE_HOT).fit(features)
+    return correlations(encoder.transform(training_rows(features)), [*CORRELATED, *encoder.outputs])
+
+
 def group_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 row and group features of the weighted forest, before ages are filled."""
     return group_features(read_combined(spark, data_dir)).select(*ROW_KEY, LABEL, *GROUP_FEATURES)

@@ -43,6 +43,19 @@ def adaboost(x: np.ndarray, y: np.ndarray, iterations: int, rate: float) -> np.n
     return 1 / (1 + np.exp(-2 * half_log_odds))
 
 
+def boosting(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth: int, logistic: bool) -> list[np.ndarray]:
+    """Gradient boosting's estimates for its own training rows, before the first round and after each one."""
+    margin = np.full(len(y), np.log(y.mean() / (1 - y.mean())) if logistic else y.mean())
+    history = [np.full(len(y), y.mean())]
+    for _ in range(rounds):
+        step = tree(x, y - history[-1], np.ones(len(y)), depth)
+        if logistic:
+            step /= pd.Series(history[-1] * (1 - history[-1])).groupby(step).transform("mean").to_numpy()
+        margin = margin + rate * step
+        history.append(1 / (1 + np.exp(-margin)) if logistic else margin)
+    return history
+
+
 def sparse_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray | float = 1.0) -> np.ndarray:
     """The intercept and coefficients under an L1 penalty of 1, by accelerated proximal gradient descent."""
     design = np.column_stack([np.ones(len(y)), x])

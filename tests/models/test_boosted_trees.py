@@ -1,18 +1,51 @@
+import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import functions as F
 
-from tabflow.models.mllib import BoostedTrees, MLlibLearner
+from tabflow.models.boosting import GradientBoosting
+from tests.models import brute_force
 from tests.models.brute_force import estimates
 
+LABELS = {"squared": "amount", "logistic": "label"}
 
-@pytest.mark.parametrize(("booster", "label"), [(GBTRegressor, "amount"), (GBTClassifier, "label")])
-def test_boosting_on_cells_equals_boosting_on_rows_when_bins_lose_nothing(table, sample, booster, label):
-    coarse = table.withColumn("strong", F.floor("strong"))
-    arguments = {"features": ["strong", "weak", "flag"], "label": label, "row_id": "id"}
-    on_cells, on_rows = (
-        estimates(learner(estimator=booster(maxIter=4, maxDepth=2), **arguments).fit(coarse), coarse, sample)
-        for learner in (BoostedTrees, MLlibLearner)
-    )
-    assert on_cells == pytest.approx(on_rows)
+
+@pytest.fixture(params=LABELS)
+def booster(request, task):
+    """With so many bins that they lose nothing."""
+    learner = GradientBoosting(loss=request.param, rounds=8, learning_rate=0.3, max_depth=2, bins=400, **task)
+    return learner.with_settings(label=LABELS[request.param])
+
+
+def test_every_round_and_its_loss_equal_those_of_a_plain_booster(booster, table, sample):
+    model, y, logistic = booster.fit(table), sample[booster.label].to_numpy(), booster.loss == "logistic"
+    history = brute_force.boosting(sample[booster.features].to_numpy(), y, 8, 0.3, 2, logistic)
+    assert (model.ensemble.trees, model.ensemble.depth) == (8, 2)
+    assert estimates(model, table, sample) == pytest.approx(history[8])
+    assert estimates(model.after(3), table, sample) == pytest.approx(history[3])
+    losses = [-np.log(np.where(y, own, 1 - own)) if logistic else (y - own) ** 2 for own in history]
+    assert model.losses(table, booster.label) == pytest.approx(np.mean(losses, axis=1))
+
+
+def test_a_rate_near_zero_predicts_the_mean(booster, table, sample):
+    model = booster.with_settings(learning_rate=1e-9).fit(table)
+    assert estimates(model, table, sample) == pytest.approx(sample[booster.label].mean(), abs=1e-6)
+
+
+def test_rounds_across_the_cluster_give_the_same_model_as_rounds_in_a_task(booster, table, sample, request):
+    learner = booster.with_settings(rounds=2, split_features=3, bins=32)
+    (in_task,) = learner.fit_folds(table, [1])
+    expected, losses = estimates(in_task, table, sample), in_task.losses(table, booster.label)
+    request.getfixturevalue("as_if_large")
+    (in_jobs,) = learner.with_settings(task_rows=300).fit_folds(table, [1])
+    assert np.array_equal(estimates(in_jobs, table, sample), expected)
+    assert in_jobs.losses(table, booster.label) == pytest.approx(losses)
+
+
+def test_a_grid_over_rates_gives_the_models_of_separate_fits(booster, table, sample):
+    shared = booster.fit_grid(table, [0, 1, 2], [{"learning_rate": 0.1}, {"learning_rate": 0.9}])[1][2]
+    (separate,) = booster.with_settings(learning_rate=0.9).fit_folds(table, [2])
+    assert np.array_equal(estimates(shared, table, sample), estimates(separate, table, sample))
+
+
+def test_bins_limit_what_can_be_told_apart(booster, table, sample):
+    model = booster.with_settings(features=["strong"], bins=4).fit(table)
+    assert 2 < len(set(estimates(model, table, sample))) <= 4

@@ -2,13 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.models.forest import Forest, model
-from tabflow.models.forest.nodes import SplitRules
-from tabflow.models.forest.trunk import grow_trunk
+from tabflow.models.forest import Forest
+from tabflow.models.trees import ensemble, growth, trunk
+from tabflow.models.trees.rules import NODE_BYTES
 from tabflow.operators.lookup import BROADCAST_SETTING
+from tabflow.passengers.tables import read_labelled
 from tabflow.session import session_settings
 from tests.models import brute_force
 from tests.models.brute_force import estimates
+from tests.support import by_id
 
 
 @pytest.fixture
@@ -22,7 +24,33 @@ def test_a_tree_equals_the_greedy_tree_wherever_its_nodes_are_split(one_tree, ta
     x, y = sample[one_tree.features].to_numpy(), sample.amount.to_numpy()
     slow = brute_force.tree(x, y, np.ones(len(y)), depth=5, min_split=60)
     assert estimates(fitted, table, sample) == pytest.approx(slow)
-    assert fitted.node_count == 2 * len(set(slow)) - 1
+    assert fitted.ensemble.node_count == 2 * len(set(slow)) - 1
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"label": "survived", "class_weights": [0.745, 0.255]},
+        {"label": "age", "split_features": "all"},
+        {"label": "survived", "random_thresholds": True, "bootstrap": False},
+    ],
+    ids=["weighted", "regression", "random thresholds"],
+)
+def test_where_the_trunk_ends_changes_no_estimate_on_long_tailed_fares(spark, small_dir, monkeypatch, settings):
+    monkeypatch.setattr(trunk, "MAX_PARTS", 64)
+    rows = read_labelled(spark, small_dir).dropna(subset=["age", "fare"])
+    rows = rows.withColumn("fare", F.when(F.col("passenger_id") % 97 == 0, 1e12).otherwise(F.col("fare")))
+    forest = Forest(features=["fare", "pclass", "sibsp", "parch"], row_id="passenger_id", trees=3, max_depth=6, **settings)
+    fitted = (forest.with_settings(task_rows=task_rows).fit(rows) for task_rows in (1, 500, None))
+    first, *others = (by_id(model.transform(rows)).estimate for model in fitted)
+    assert all(map(first.equals, others)) and first.nunique() > 20
+
+
+@pytest.mark.parametrize("task_rows", [20, None])
+def test_codes_beyond_single_precision_stay_apart(spark, one_tree, task_rows):
+    codes = spark.range(10**9, 10**9 + 64).withColumn("amount", F.col("id") - 10**9)
+    scored = one_tree.with_settings(features=["id"], task_rows=task_rows).fit(codes).transform(codes)
+    assert scored.where("estimate != amount").isEmpty()
 
 
 def test_trunk_and_branches_agree_on_importances(one_tree, table):
@@ -41,11 +69,13 @@ def test_class_weights_enter_splits_and_leaves(one_tree, table, sample):
 @pytest.mark.parametrize(("min_split", "leaves"), [(2, 4), (3, 3), (4, 2), (5, 1)])
 def test_min_split_limits_the_parent_and_not_its_children(spark, one_tree, min_split, leaves):
     steep = spark.range(4).select("id", F.pow(10, "id").alias("amount"))
-    assert one_tree.with_settings(features=["id"], min_split=min_split).fit(steep).node_count == 2 * leaves - 1
+    fitted = one_tree.with_settings(features=["id"], min_split=min_split).fit(steep)
+    assert fitted.ensemble.node_count == 2 * leaves - 1
 
 
-def test_a_grid_over_min_split_gives_the_trees_of_separate_fits(one_tree, table, sample):
-    learner = one_tree.with_settings(features=["strong", "weak"], task_rows=250)
+@pytest.mark.parametrize("task_rows", [250, 450, None])
+def test_a_grid_over_min_split_gives_the_trees_of_separate_fits(one_tree, table, sample, task_rows):
+    learner = one_tree.with_settings(features=["strong", "weak"], task_rows=task_rows)
     grid = [{"min_split": 400}, {"min_split": 20}]
     for settings, (shared,) in zip(grid, learner.fit_grid(table, [0], grid)):
         (separate,) = learner.with_settings(**settings).fit_folds(table, [0])
@@ -68,42 +98,50 @@ def test_random_thresholds_are_uniform_so_many_trees_interpolate(spark, one_tree
     assert scored.agg(F.max(F.abs(F.col("estimate") - F.col("amount")))).first()[0] < 8
 
 
-def test_each_bootstrap_sample_misses_about_a_third_of_the_rows(one_tree, table):
-    fitted = one_tree.with_settings(trees=30, bootstrap=True, max_depth=1).fit(table)
-    sizes = [root.left_rows + root.right_rows for root in fitted.trunk.collect()]
-    assert np.mean(sizes) == pytest.approx(900 * (1 - np.exp(-1)), abs=12)
-    assert len(set(sizes)) > 10
+def test_each_bootstrap_sample_misses_about_a_third_of_the_rows(spark, one_tree):
+    spikes = spark.range(900).withColumn("amount", (F.col("id") % 30 == 15).cast("double"))
+    scored = one_tree.with_settings(features=["id"], trees=200, bootstrap=True).fit(spikes).transform(spikes)
+    remembered = scored.where("amount = 1").agg(F.avg("estimate"), F.count_distinct("estimate")).first()
+    assert remembered[0] == pytest.approx(1 - np.exp(-1), abs=0.02) and remembered[1] > 10
+
+
+@pytest.mark.parametrize("copies", [20, 2000])
+def test_equal_rows_are_drawn_as_if_one_by_one(spark, one_tree, copies):
+    coin = spark.range(2 * copies).select("id", F.lit(0).alias("same"), (F.col("id") % 2).alias("amount"))
+    fitted = one_tree.with_settings(features=["same"], trees=400, bootstrap=True).fit(coin)
+    means = np.ravel(list(ensemble.tree_values(fitted.ensemble.broadcast(), np.zeros((1, 1)))))
+    assert means.std() == pytest.approx(0.5 / np.sqrt(2 * copies), rel=0.15)
 
 
 def test_growing_trees_in_batches_changes_nothing(task, table, sample, monkeypatch):
     forest = Forest(trees=10, min_split=30, **task)
     at_once = estimates(forest.fit(table), table, sample)
-    monkeypatch.setattr("tabflow.models.forest.learner.PLACED_ROWS_PER_CORE", 1)
-    assert estimates(forest.fit(table), table, sample) == pytest.approx(at_once)
+    monkeypatch.setattr(growth, "PLACED_CELLS_PER_CORE", 1)
+    assert np.array_equal(estimates(forest.with_settings(task_rows=500).fit(table), table, sample), at_once)
 
 
-def test_no_task_gets_a_large_node_even_when_a_third_of_the_rows_are_equal(spark):
-    x = F.array(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("float"))
-    placed = spark.range(3000).select(F.lit("0/0/").alias("node"), x.alias("x"), F.sqrt("id").alias("y"), F.lit(1.0))
-    rules = SplitRules(max_depth=np.inf, min_split=2, candidates=1, random_thresholds=False, seed=0)
-    trunk = grow_trunk(placed.toDF("node", "x", "y", "w"), 1, 1, rules, task_rows=600)
-    assert trunk.below.groupBy("node").count().agg(F.max("count") <= 600, F.sum("count")).first() == (True, 2000)
-    assert trunk.below.select("node").distinct().count() == trunk.nodes_below
-    assert trunk.nodes.where("feature IS NULL").count() == 1
+def test_no_task_gets_a_large_node_even_when_a_third_of_the_rows_are_equal(spark, one_tree, monkeypatch):
+    sent, deal_out = [], type(spark.range(0)).repartitionById
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", lambda *args: sent.append(args[0]) or deal_out(*args))
+    value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(3000).select("id", value.alias("value"), F.sqrt("id").alias("amount"))
+    one_tree.with_settings(features=["value"], task_rows=600).fit(rows)
+    assert sent[0].groupBy("bundle").count().agg(F.max("count") <= 600, F.sum("count")).first() == (True, 2000)
 
 
-def test_a_forest_too_large_to_broadcast_gives_the_same_estimates(task, table, sample, monkeypatch, request):
-    learner = Forest(trees=4, task_rows=250, **task)
+@pytest.mark.parametrize("task_rows", [250, None])
+def test_a_forest_too_large_to_broadcast_gives_the_same_estimates(task, table, sample, monkeypatch, request, task_rows):
+    learner = Forest(trees=4, task_rows=task_rows, **task)
     in_place = estimates(learner.fit(table), table, sample)
     request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(model, "ROWS_PER_SLICE", 40)
+    monkeypatch.setattr(ensemble, "ROWS_PER_SLICE", 40)
     assert estimates(learner.fit(table), table, sample) == pytest.approx(in_place)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["1000000", "500"])
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "150"])
 def test_trees_with_an_empty_sample_do_not_count(spark, one_tree, broadcast_bytes):
     lone_row = spark.range(1).withColumn("amount", F.lit(7.0))
     fitted = one_tree.with_settings(features=["id"], trees=40, bootstrap=True).fit(lone_row)
-    assert 500 < fitted.node_count * model.NODE_BYTES and fitted.node_count < 40
+    assert 150 < fitted.ensemble.node_count * NODE_BYTES and fitted.ensemble.trees < 40
     with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         assert fitted.transform(lone_row).first().estimate == 7

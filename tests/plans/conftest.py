@@ -43,7 +43,7 @@ def few_trees() -> ModelSizes:
     return ModelSizes(
         forest_trees=4,
         adaboost_stumps=3,
-        boosted_trees=2,
+        boosted_trees=20,
         boosted_depth=3,
         weighted_forest_trees=8,
         age_forest_trees=4,

@@ -1,3 +1,6 @@
+import json
+from pathlib import Path
+
 import pytest
 
 from tabflow import cli
@@ -17,6 +20,18 @@ def test_the_overview_is_the_default(spark, small_dir, capsys):
     assert "Pclass3_Low" in capsys.readouterr().out
 
 
+def test_model_sizes_and_the_input_format_can_be_set(spark, small_dir, tmp_path):
+    train, test = passenger_paths(small_dir)
+    command = ["age-validation", "--train", train, "--test", test, "--output", str(tmp_path)]
+    sizes = ["age_boosted_trees=3", "age_boosted_rate=0.5", "age_boosted_depth=2", "age_boosted_bins=8"]
+    cli.main([*command, "--format", "parquet", "--sizes", "age_shallow_trees=2", "classifier_rows=all", *sizes])
+    report = json.loads(Path(current_output(spark, str(tmp_path)), "age_models.json").read_text())
+    expected = {"rounds": 3, "learning_rate": 0.5, "max_depth": 2, "bins": 8}
+    assert expected.items() <= report["boosted"]["parameters"].items()
+    with pytest.raises(SystemExit, match="2"):
+        cli.main([*command, "--sizes", "trees=3"])
+
+
 def test_train_score_and_export(spark, small_dir, tmp_path, capsys):
     train, test = passenger_paths(small_dir)
     cli.main(["train", "--train", train, "--output", f"{tmp_path}/trained"])
