@@ -55,7 +55,7 @@ class NearDuplicates:
         Every row is returned, with its other columns; those with the names above are replaced. A text without words,
         or a null one, has no shingles and no links. One with fewer words than a shingle has them as its only shingle,
         and one of any length is compared in full. A row without an id has no links and no component, and is kept.
-        Repeated rows get the same result. Different texts with the same id each bring their links to that id. An
+        Repeated rows get the same result. Different texts with the same id are each compared on their own. An
         empty table gives an empty result.
         """
 

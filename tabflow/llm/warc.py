@@ -4,6 +4,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ _HEAD_TYPE = "warc map<string, string>, status int, http map<string, string>, st
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One binary ``record`` per row, from plain or gzipped files. A task holds one file and unpacks it bit by bit.
 
-    A record that is cut short ends its file, and is returned as far as it goes.
+    A file that is cut short still gives all its whole records.
     """
 
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +88,8 @@ def canonical_url(url: Column) -> Column:
 
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     """Follow the declared lengths, since a payload may itself look like a record."""
-    for version in stream:
-        if version.startswith(b"WARC/"):
+    with suppress(EOFError):
+        for version in (line for line in stream if line.startswith(b"WARC/")):
             lines = [version]
             while lines[-1].strip():
                 lines.append(stream.readline())

@@ -96,7 +96,8 @@ def test_no_records_give_no_rows(spark):
 def test_files_give_back_their_records(spark, tmp_path):
     records = [response(f"r{n}", "http://example.com", n, payload=b"\r\n" + revisit("inner", "x", 0)) for n in range(6)]
     (tmp_path / "plain.warc").write_bytes(b"\r\n\r\n".join(records[:3]))
-    (tmp_path / "packed.warc.gz").write_bytes(b"".join(gzip.compress(own + b"\r\n\r\n") for own in records[3:]))
+    members = [gzip.compress(own + b"\r\n\r\n") for own in records[3:]]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members) + members[0][:40])
     assert sorted(bytes(row.record) for row in read_warc(spark, str(tmp_path)).collect()) == records
 
 
