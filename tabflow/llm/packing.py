@@ -15,7 +15,7 @@ from tabflow.workspace import collect_at_most, local_table
 
 SEQUENCE_TOKENS = 4096
 LARGE_SHARE = 1 / 3
-GROUPS = 128
+GROUPS = 256
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
