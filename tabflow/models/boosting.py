@@ -131,11 +131,12 @@ class GradientBoosting(TreeLearner):
             _Run(variant, fold, bases[fold], objective, replace(rules, rate=rate), self.seed, self.rounds)
             for (variant, rate), fold in product(enumerate(rates), folds)
         ]
-        if by_fold.cells.sum() <= self._task_cells():
+        task_cells = self._task_cells()
+        if by_fold.cells.sum() <= task_cells:
             groups = copies_by_number(cells, len(runs))
             parts = materialize(groups.applyInArrow(lambda key, own: runs[key[0].as_py()].in_task(own), PART_SCHEMA))
         else:
-            parts = union_all(concurrently(table.sparkSession, lambda run: run.in_jobs(cells, self._task_cells()), runs))
+            parts = union_all(concurrently(table.sparkSession, lambda run: run.in_jobs(cells, task_cells), runs))
         grown = Ensemble.by_model(parts)
 
         def model(variant: int, fold: int) -> BoostingModel:

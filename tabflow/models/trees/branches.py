@@ -82,7 +82,9 @@ class Branch(NamedTuple):
         return np.bincount(self.feature[splits], self.gain[splits], features).astype(float)
 
 
-def grow_branches(vectors: Vectors, roots: Sequence[Root], samples: Sequence[Points], rules: SplitRules) -> list[Branch]:
+def grow_branches(
+    vectors: Vectors, roots: Sequence[Root], samples: Sequence[Points], rules: SplitRules
+) -> list[Branch]:
     """One branch for each root, from its points, of which it has some. All roots have the same depth."""
     points = Points(*(np.concatenate(parts, axis=-1) for parts in zip(*samples)))
     sizes, owner = np.array([len(sample.vector) for sample in samples]), np.arange(len(roots))
@@ -164,7 +166,8 @@ class _Members:
     def random_cuts(self, lots: np.ndarray) -> _Cuts:
         starts = segments.bounds_of(self._sizes)[:-1]
         values = self._values.take(self._codes + np.repeat(self._first_value, self._sizes))
-        cut = splitting.random_thresholds(lots, np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts))
+        lowest, highest = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        cut = splitting.random_thresholds(lots, lowest, highest)
         is_left = values <= np.repeat(cut, self._sizes)
         left = (np.add.reduceat(amount.take(self._points) * is_left, starts) for amount in self._amounts)
         return _Cuts(np.arange(len(starts)), cut, *left)

@@ -111,7 +111,8 @@ class Ensemble(Stage):
         copies = copies.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
 
         # Few bytes stand for much work here, so the number of tasks is set by the groups and not left to their size.
-        tasks, key = tasks_for(loads.sparkSession, 2 * (loads.agg(F.sum("slices")).first()[0] or 0)), ["bundle", "slice"]
+        key, groups = ["bundle", "slice"], loads.agg(F.sum("slices")).first()[0] or 0
+        tasks = tasks_for(loads.sparkSession, 2 * groups)
         visits, copies = (side.repartition(tasks, *key).groupBy(*key) for side in (visits, copies))
         values = visits.cogroup(copies).applyInArrow(score_slice, "vector long, value double")
         return numbered.join(values.groupBy("vector").sum("value"), "vector").drop("vector")

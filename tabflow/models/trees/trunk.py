@@ -7,7 +7,6 @@ of its slices can gain, and the next pass looks only inside the slices that coul
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd

@@ -40,7 +40,8 @@ def test_where_the_trunk_ends_changes_no_estimate_on_long_tailed_fares(spark, sm
     monkeypatch.setattr(trunk, "MAX_PARTS", 64)
     rows = read_labelled(spark, small_dir).dropna(subset=["age", "fare"])
     rows = rows.withColumn("fare", F.when(F.col("passenger_id") % 97 == 0, 1e12).otherwise(F.col("fare")))
-    forest = Forest(features=["fare", "pclass", "sibsp", "parch"], row_id="passenger_id", trees=3, max_depth=6, **settings)
+    features = ["fare", "pclass", "sibsp", "parch"]
+    forest = Forest(features=features, row_id="passenger_id", trees=3, max_depth=6, **settings)
     fitted = (forest.with_settings(task_rows=task_rows).fit(rows) for task_rows in (1, 500, None))
     first, *others = (by_id(model.transform(rows)).estimate for model in fitted)
     assert all(map(first.equals, others)) and first.nunique() > 20

@@ -47,6 +47,6 @@ def test_a_reduction_that_needs_all_values_works_from_counts(spark, monkeypatch)
 
 def test_a_group_with_too_many_distinct_values_fails_clearly(spark):
     table = spark.range(400, numPartitions=8).withColumn("key", F.lit("hot"))
-    assert rows_of(custom.reduce_groups(table, "key", "id", Reduction.of_counts(len, 400), "int", "n")) == [("hot", 400)]
+    assert custom.reduce_groups(table, "key", "id", Reduction.of_counts(len, 400), "int", "n").first() == ("hot", 400)
     with pytest.raises(PythonException, match="over 399 distinct values"):
         custom.reduce_groups(table, "key", "id", Reduction.of_counts(len, 399), "int", "n").collect()
