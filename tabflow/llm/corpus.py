@@ -26,6 +26,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _STEP_SETTINGS = {
     # Nothing reads the shuffle files of a step again once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins of rows with per-key figures count on these to spread a dominant key over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }

@@ -21,7 +21,7 @@ _PADDING = 0
 
 
 def letter_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and bounds of the texts in lower case, with one space for each end and each run of ASCII non-letters."""
+    """The bytes and bounds of the lower-cased texts, with one space for each end and each run of ASCII non-letters."""
     data, bounds = arrays.flat_bytes(pc.utf8_lower(texts))
     data = np.insert(data, np.repeat(bounds, 2)[1:-1], _SPACE)
     bounds = bounds + 2 * np.arange(len(bounds))

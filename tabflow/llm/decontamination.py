@@ -4,7 +4,7 @@ An n-gram is rare if its words, at their frequencies in the whole corpus, would
 would mislead, since an item that has leaked into many documents has only frequent n-grams.
 
 The benchmark is taken in blocks of a bounded size. Each block's seeds are sent to every task and joined there with
-the n-grams of all documents, so the corpus is never shuffled and a much-copied item loads no task more than another.
+the n-grams of all documents, so no n-gram is shuffled and a much-copied item loads no task more than another.
 """
 
 import math
@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.alignment import MATCH, align
-from tabflow.llm.corpus import text_function
+from tabflow.llm.corpus import DOCUMENT_KEY, keyed_texts, staged, text_function, unused_name, with_findings
+from tabflow.operators.relational import union_all
 
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _LEAKS_TYPE = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
@@ -55,23 +56,32 @@ class Decontaminator:
         is returned with its other columns; those with the names above are replaced. A null or empty text is clean. An
         empty corpus gives an empty result, and an empty benchmark a clean one.
         """
-        with_leaks = docs.withColumn("leaks", self._leaks(docs, benchmark))
-        return with_leaks.withColumn("contaminated", F.size("leaks") > 0)
+        return self._with_leaks(docs, benchmark, "leaks").withColumn("contaminated", F.size("leaks") > 0)
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that ``label`` does not call contaminated, with their columns unchanged."""
-        return docs.where(F.size(self._leaks(docs, benchmark)) == 0)
+        leaks = unused_name()
+        return self._with_leaks(docs, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)
 
-    def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> Column:
+    def _with_leaks(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+        """Executors hold one block at a time: the findings of each but the last are stored before the next is sent."""
         text = F.make_valid_utf8("text").alias("text")
         items = benchmark.select(F.col("item_id").cast("long"), text).where("text IS NOT NULL").distinct()
         blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / self.block_bytes)
-        found = [F.array().cast(_LEAKS_TYPE)]
+        leaks = none = F.array().cast(_LEAKS_TYPE)
+        stored = []
         for number in range(blocks):
             block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
             index = docs.sparkSession.sparkContext.broadcast(self._index(block, docs.select(text)))
-            found.append(text_function(partial(self._search, index), _LEAKS_TYPE)(text))
-        return F.sort_array(F.concat(*found))
+            leaks = text_function(partial(self._search, index), _LEAKS_TYPE)(text)
+            if number < blocks - 1:
+                stored.append(staged(keyed_texts(docs).select(*DOCUMENT_KEY, F.explode(leaks).alias("leak"))))
+                index.destroy()
+        if not stored:
+            return docs.withColumn(name, F.sort_array(leaks))
+        earlier = union_all(stored).groupBy(*DOCUMENT_KEY).agg(F.collect_set("leak").alias("leaks"))
+        joined = with_findings(docs, earlier, lambda found: {name: F.coalesce(found.leaks, none)})
+        return joined.withColumn(name, F.sort_array(F.concat(name, leaks)))
 
     def _index(self, items: pa.Table, texts: DataFrame) -> dict:
         """The items as word codes, and their seeds sorted by hash."""

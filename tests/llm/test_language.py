@@ -30,7 +30,8 @@ def test_the_automaton_parses_like_a_substring_search(sample, texts):
 
 def test_letter_streams():
     data, bounds = letter_stream(pa.array(["Él, 12\x00GO!", None, "", "a"]))
-    assert [data[start:end].tobytes().decode() for start, end in zip(bounds, bounds[1:])] == [" él go ", " ", " ", " a "]
+    streams = [data[start:end].tobytes().decode() for start, end in zip(bounds, bounds[1:])]
+    assert streams == [" él go ", " ", " ", " a "]
 
 
 def test_unseen_texts_get_their_language_however_uneven_the_samples_are(spark):

@@ -21,9 +21,10 @@ def decontaminate(docs):
     return Decontaminator().label(docs, local_table(docs.sparkSession, [(1, SHARED_TEXT)], "item_id long, text string"))
 
 
-# Each operator, a condition on its result, and the rows of the odd corpus that meet it.
 LATER_COPIES = {"copy", "copy again"}
 ALL_COPIES = {"first", "first again", "no id", *LATER_COPIES}
+WORDLESS = {"null", "empty", "blank", "nothing"}
+# Each operator, a condition on its result, and the rows of the odd corpus that meet it.
 OPERATORS = {
     "bytes": (remove_repeated_bytes, "size(removed_spans) > 0", LATER_COPIES),
     "passages": (remove_repeated_passages, "n_removed > 0", LATER_COPIES),
@@ -31,8 +32,8 @@ OPERATORS = {
     "lines": (dedup_lines, "n_dropped > 0", LATER_COPIES),
     "leaks": (decontaminate, "contaminated", ALL_COPIES),
     "secrets": (find_secrets, "size(secret_spans) = 1", ALL_COPIES),
-    "quality": (QualityRules().clean, "NOT kept", {"null", "empty", "blank", "nothing"}),
-    "language": (lambda docs: LanguageIdentifier.fit(docs).label(docs), "score = 0", {"null", "empty", "blank", "nothing"}),
+    "quality": (QualityRules().clean, "NOT kept", WORDLESS),
+    "language": (lambda docs: LanguageIdentifier.fit(docs).label(docs), "score = 0", WORDLESS),
 }
 
 

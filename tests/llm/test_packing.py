@@ -28,7 +28,7 @@ def count_sequences(lengths: list[int], capacity: int, large_share: float, group
             number, turn = divmod(place, slot.per_sequence)
             sequences[slot.first_sequence + number].append((slot.offset + turn * slot.length, slot.length))
             pieces.append((slot.length, slot.first_rank + place))
-    assert sorted(pieces) == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+    assert sorted(pieces) == sorted((length, rank) for length, n in Counter(lengths).items() for rank in range(n))
     assert sorted(sequences) == list(range(len(sequences)))
     for held in sequences.values():
         offsets, sizes = zip(*sorted(held))

@@ -11,7 +11,7 @@ from tests.llm.corpora import by_doc, corpus
 
 ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
 RANDOM_TOKEN = "Made/Up0" * 5
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABCDEFG", "0123abcd", "x.y"]
+FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ": ", *'" \n😀', "AKIA", "ABCDEFG", "0123abcd", "x.y"]
 
 
 def scan(spark, texts, **options):
