@@ -36,23 +36,23 @@ def pack_pieces(
     Pieces of more than ``large_share`` of the capacity are rounded up in so many ``groups`` and packed optimally; see
     ``packing_plan``. Pieces of equal length are placed in the order of ``doc_id`` and ``piece``.
     """
-    spark, rank, slot = pieces.sparkSession, unused_name(), unused_name()
-    pieces = staged(pieces)
+    number = unused_name()
+    pieces = staged(pieces.drop("sequence_id", "offset").withColumn(number, F.monotonically_increasing_id()))
     counts = collect_at_most(pieces.groupBy("length").count(), capacity, "distinct piece lengths")
     slots = plan_packing(dict(zip(*counts.to_pydict().values())), capacity, large_share, groups)
-    slot_table = local_table(spark, slots, ", ".join(f"{name} long" for name in Slot._fields))
-
-    ranked = number_rows(pieces, ["doc_id", "piece"], rank, within=["length"])
-    own, length = F.col(slot), F.col("length")
-    place = F.col(rank) - own.first_rank
-    fits = (length == own["length"]) & (place >= 0) & (place < own.per_sequence * own.sequences)
     # The capacity bounds the number of slots, however many pieces there are.
-    placed = ranked.join(F.broadcast(slot_table.select(F.struct("*").alias(slot))), fits)
-    position = {
-        "sequence_id": own.first_sequence + F.call_function("div", place, own.per_sequence),
-        "offset": own.offset + place % own.per_sequence * length,
-    }
-    return placed.withColumns(position).drop(rank, slot)
+    slots = F.broadcast(local_table(pieces.sparkSession, slots, ", ".join(f"{name} long" for name in Slot._fields)))
+
+    # Only these few columns are sorted. The token ids join their positions afterwards.
+    order = ["doc_id", "piece", number]
+    ranked = number_rows(pieces.select("length", *order), order, "rank", within=["length"])
+    placed = ranked.join(slots, "length").withColumn("place", F.col("rank") - F.col("first_rank"))
+    positions = placed.where("place >= 0 AND place < per_sequence * sequences").selectExpr(
+        number,
+        "first_sequence + place DIV per_sequence AS sequence_id",
+        "offset + place % per_sequence * length AS offset",
+    )
+    return pieces.join(positions, number).drop(number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
