@@ -15,7 +15,8 @@ from tabflow.llm.decontamination import Decontaminator
 from tabflow.llm.language import LanguageIdentifier
 from tabflow.llm.line_dedup import dedup_lines
 from tabflow.llm.near_dedup import NearDuplicates
-from tabflow.llm.queries import packing_layout
+from tabflow.llm.packing import pack_documents
+from tabflow.llm.queries import ENCODER
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each remaining row its place in a sequence of 4,096 tokens."""
-    return packing_layout(docs)
+    """Return the token ids of every remaining row in pieces, each with its place in a sequence of 4,096 tokens."""
+    return pack_documents(docs, ENCODER)
 
 
 STAGES = [
