@@ -1,10 +1,5 @@
 """Each operator applied to the tables of a data folder. Texts and token ids are reported as digests."""
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +14,6 @@ from tabflow.llm.secret_scan import DETECTORS, find_secrets
 from tabflow.llm.substring_dedup import remove_repeated_passages
 from tabflow.llm.suffix_dedup import remove_repeated_bytes
 from tabflow.llm.tokens import Encoder
-from tabflow.segments import bounds_of
 
 ENCODER = Encoder("word_bpe_49k.json", end_id=1, by_word=True)
 
@@ -63,14 +57,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(_texts(spark, data_dir))
-
-
-def packing_layout(docs: DataFrame, encoder: Encoder = ENCODER, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each piece goes, with ``ids_crc32``, the checksum of its ids as little-endian words, in their place."""
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return pack_pieces(encoder.pieces(docs, capacity).mapInArrow(_with_checksums, schema), capacity)
+    """Where each piece of each document goes in sequences of 4,096 tokens, with a checksum of its ids."""
+    return pack_pieces(ENCODER.pieces(_texts(spark, data_dir), SEQUENCE_TOKENS, checksums=True))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +95,3 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["ids"].flatten().to_numpy().astype("<i4", copy=False)
-        checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(batch["length"]).tolist())]
-        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

@@ -1,9 +1,11 @@
 """Turns documents into pieces of token ids that each fit one training sequence."""
 
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 from tabflow import segments
 from tabflow.llm import arrays
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
 
 
@@ -26,8 +28,8 @@ class Encoder:
     """A ``tokenizers`` file in ``folder``, by default ``$TOKENIZER_DIR``, and the id that ends each document.
 
     The file is read where the job is submitted and sent along with it. Set ``by_word`` for a tokenizer that drops
-    white space and never merges across it. Each distinct word is then encoded once per task, which gives the same ids
-    several times faster.
+    white space, never merges across it, and hands a word of the letters a-z to its model unchanged. Words are then
+    encoded one by one and remembered, which gives the same ids about three times as fast.
     """
 
     file: str
@@ -35,25 +37,33 @@ class Encoder:
     by_word: bool = False
     folder: str | None = None
 
-    def pieces(self, docs: DataFrame, max_tokens: int) -> DataFrame:
+    def pieces(self, docs: DataFrame, max_tokens: int, checksums: bool = False) -> DataFrame:
         """One row per piece: ``doc_id``, ``piece`` from 0, the ``start`` in its document, ``length`` and ``ids``.
 
-        Only a document of more than ``max_tokens`` is cut. A null or empty text gives just the end id.
+        Only a document of more than ``max_tokens`` is cut. A null or empty text gives just the end id. With
+        ``checksums``, ``ids_crc32`` takes the place of the ids: their CRC-32 as little-endian 32-bit words.
         """
         definition = Path(self.folder or os.environ["TOKENIZER_DIR"], self.file).read_text(encoding="utf-8")
-        encode = partial(self._encode, docs.sparkSession.sparkContext.broadcast(definition), max_tokens)
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
-        return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids array<int>")
-
-    def _encode(
-        self, definition: Broadcast, max_tokens: int, batches: Iterator[pa.RecordBatch]
+        ids = "ids_crc32 long" if checksums else "ids array<int>"
+        schema = f"doc_id long, piece int, start long, length long, {ids}"
+        return texts.mapInArrow(partial(self._cut, shared, max_tokens, checksums), schema)
+
+    def _encoding(self, shared: Broadcast) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A worker keeps a broadcast between tasks, so the tokenizer and the words it has seen are kept beside it."""
+        if "encode" not in shared.value:
+            tokenizer = Tokenizer.from_str(shared.value["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            shared.value["encode"] = _WordCache(tokenizer).encode if self.by_word else partial(_encode_whole, tokenizer)
+        return shared.value["encode"]
+
+    def _cut(
+        self, shared: Broadcast, max_tokens: int, checksums: bool, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = _WordCache(tokenizer).encode if self.by_word else partial(_encode_whole, tokenizer)
         for chunk in arrays.chunks(batches):
-            ids, bounds = encode(chunk["text"])
+            ids, bounds = self._encoding(shared)(chunk["text"])
             ids, lengths = np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
             counts = -(-lengths // max_tokens)
             rows, piece = np.repeat(np.arange(len(counts)), counts), segments.ranges(0, counts)
@@ -63,8 +73,13 @@ class Encoder:
                 "piece": piece.astype(np.int32),
                 "start": piece * max_tokens,
                 "length": length,
-                "ids": pa.ListArray.from_arrays(segments.bounds_of(length).astype(np.int32), ids),
             }
+            bounds = segments.bounds_of(length)
+            if checksums:
+                words = ids.astype("<i4", copy=False)
+                columns["ids_crc32"] = [zlib.crc32(words[start:end]) for start, end in pairwise(bounds.tolist())]
+            else:
+                columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
             yield pa.record_batch(columns)
 
 
@@ -90,17 +105,24 @@ class _WordCache:
         code = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
         entry = np.full(len(words.vocabulary), -1)
         entry[code[code >= 0]] = np.flatnonzero(code >= 0)
-        new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new))
+        unknown = np.flatnonzero(entry < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.vocabulary.take(unknown), "^[a-z]+$"))
+        for new, encode in ((unknown[is_plain], self._by_model), (unknown[~is_plain], self._by_pipeline)):
+            entry[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.vocabulary.take(new), encode)
 
         ids = self._ids.take(entry[words.codes])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            learned.append(arrays.list_array(pa.array(encoding.ids, pa.int32()), encoding.word_ids, len(some)))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+    def _learn(self, words: pa.Array, encode: Callable[[Sequence[str]], pa.ListArray]) -> None:
+        learned = map(encode, batched(np.asarray(words.cast(pa.string())), _WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, *learned])
+
+    def _by_model(self, words: Sequence[str]) -> pa.ListArray:
+        tokens = list(map(self._tokenizer.model.tokenize, words))
+        ids = pa.array([token.id for own in tokens for token in own], pa.int32())
+        return pa.ListArray.from_arrays(segments.bounds_of(list(map(len, tokens))).astype(np.int32), ids)
+
+    def _by_pipeline(self, words: Sequence[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return arrays.list_array(pa.array(encoding.ids, pa.int32()), encoding.word_ids, len(words))
