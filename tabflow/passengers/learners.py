@@ -20,9 +20,9 @@ from tabflow.passengers.tables import ID, LABEL
 class ModelSizes:
     """The trees, depths, learning rates and bins of all ensembles. The defaults are the production settings.
 
-    Ensembles that classify survival learn from a random sample of at most ``classifier_rows`` passengers. The
-    costly ones take at most ``costly_classifier_rows``: the weighted forest, the deep boosted trees, and the five
-    models that feature selection tunes. None lifts a bound. Age models always learn from every known age.
+    Ensembles that classify survival learn from a random sample of at most ``classifier_rows`` passengers. The weighted
+    forest and the deep boosted trees take at most ``costly_classifier_rows``, and the 110 fits of feature selection
+    at most ``tuning_rows``. None lifts a bound. Every row is scored, and age models learn from every known age.
     """
 
     forest_trees: int = 500
@@ -37,6 +37,7 @@ class ModelSizes:
     weighted_forest_trees: int = 3000
     classifier_rows: int | None = 100_000
     costly_classifier_rows: int | None = 12_000
+    tuning_rows: int | None = 6_000
     age_forest_trees: int = 2000
     age_extra_trees: int = 200
     age_boosted_trees: int = 2000

@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether a query still works on a very large table."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tabflow.operators.relational import feature_names
@@ -45,7 +47,11 @@ def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, small_dir, qu
     ],
 )
 def test_no_table_or_group_is_sent_to_a_single_task(spark, small_dir, as_if_large, query):
-    plan = physical_plan(query(spark, small_dir))
+    """The steps before each checkpoint count too."""
+    frame = type(spark.range(0))
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
+        steps = [query(spark, small_dir), *(call.args[0] for call in checkpoint.call_args_list)]
+    plan = "".join(map(physical_plan, steps))
     assert not [word for word in ("SinglePartition", "Window", "Cartesian", "NestedLoop") if word in plan]
 
 
