@@ -18,7 +18,7 @@ _GOLDEN = 0x9E3779B97F4A7C15
 
 
 def merge_spans(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unite the spans of each group that overlap or touch. Returns groups, starts and ends, in that order of sorting."""
+    """Unite the spans of each group that overlap or touch. Returns their groups, starts and ends, sorted."""
     # Shifting each group past the end of the one before lets one running maximum serve them all.
     shift = groups.astype(np.int64) * (int(ends.max(initial=0)) + 1)
     order = np.argsort(starts + shift)
@@ -88,7 +88,7 @@ class Bytes:
     def __init__(self, texts: pa.Array):
         self.data, self.byte_bounds = flat_bytes(texts)
         self.bounds = self.byte_bounds
-        self.hashes = self.data
+        self.codes = self.hashes = self.data
 
     def byte_spans(self, first: np.ndarray, count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Where ``count`` tokens from ``first`` on start and end in ``data``."""

@@ -30,10 +30,11 @@ from tabflow.llm.corpus import DOCUMENT_KEY, comparable_texts, staged, staged_br
 CROWD = 4096
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
-_SPAN_COLUMNS = [*DOCUMENT_KEY, "start", "end"]
 _SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
-# ``lead`` counts the tokens before the anchor. A row without a passage is a span that is already known to repeat.
-_PASSAGE_SCHEMA = f"{_SPAN_SCHEMA}, key long, lead long, passage binary"
+# ``lead`` counts the tokens before the anchor. ``echoes`` are further spans of the document that repeat if the whole
+# passage does, or in any case if the row has no passage.
+_PASSAGE_SCHEMA = f"doc_id long, text_hash long, key long, start long, lead long, passage binary, echoes {SPANS_TYPE}"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 Tokens = Bytes | Words
 
@@ -147,25 +148,45 @@ class _Excerpts:
         earliest = np.repeat(np.minimum.reduceat(rank, firsts), np.diff(firsts, append=len(rank)))
         return groups.start[rank > earliest]
 
-    def spans(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        """The span columns for the bytes that the windows cover."""
+    def spans(self, windows: np.ndarray, lists: np.ndarray, count: int) -> pa.ListArray:
+        """``count`` lists of spans, with the bytes of each window, as offsets in its document, in the list named."""
+        runs = np.flatnonzero(segments.run_starts(lists, windows - np.arange(len(windows))))
+        first, tokens = windows[runs], np.diff(runs, append=len(windows)) + self.matcher.window - 1
+        shift = self._to_document[segments.owners(self.tokens.bounds, first)]
+        starts, ends = self.tokens.byte_spans(first, tokens)
+        lists, starts, ends = arrays.merge_spans(lists[runs], starts + shift, ends + shift)
+        return arrays.list_array(arrays.struct_array(start=starts, end=ends), lists, count)
+
+    def spans_by_text(self, windows: np.ndarray) -> pa.ListArray:
         windows = np.sort(windows)
-        rows = segments.owners(self.tokens.bounds, windows)
-        return self._located(*arrays.merge_spans(rows, *self.tokens.byte_spans(windows, self.matcher.window)))
+        return self.spans(windows, segments.owners(self.tokens.bounds, windows), len(self._doc_id))
+
+    def settled(self, windows: np.ndarray) -> pa.RecordBatch:
+        """Rows without a passage, for windows that are known to repeat."""
+        spans = self.spans_by_text(windows)
+        rows = np.flatnonzero(spans.value_lengths())
+        unused = dict.fromkeys(["start", "lead"], np.zeros_like(rows)) | {"passage": pa.nulls(len(rows), pa.binary())}
+        return self._rows(rows, key=self._doc_id[rows], **unused, echoes=spans.take(rows))
 
-    def passages(self, sites: Sites) -> Iterator[pa.RecordBatch]:
+    def passages(self, sites: Sites, echoes: pa.ListArray | None = None) -> Iterator[pa.RecordBatch]:
         """One row per site, with the text of all its windows."""
-        all_starts, all_ends = self.tokens.byte_spans(sites.first, sites.count + self.matcher.window - 1)
-        for part in segments.portions(all_ends - all_starts, arrays.CHUNK_BYTES):
-            some, starts, ends = sites.select(part), all_starts[part], all_ends[part]
-            data = self.tokens.data[segments.ranges(starts, ends - starts)]
-            passage = arrays.binary_array(data, segments.bounds_of(ends - starts))
-            located = self._located(segments.owners(self.tokens.bounds, some.anchor), starts, ends)
-            yield pa.record_batch({**located, "key": some.key, "lead": some.anchor - some.first, "passage": passage})
+        echoes = pa.nulls(len(sites.key), _SPANS) if echoes is None else echoes
+        starts, ends = self.tokens.byte_spans(sites.first, sites.count + self.matcher.window - 1)
+        for part in segments.portions(ends - starts, arrays.CHUNK_BYTES):
+            some, sizes = sites.select(part), (ends - starts)[part]
+            rows = segments.owners(self.tokens.bounds, some.anchor)
+            data = self.tokens.data[segments.ranges(starts[part], sizes)]
+            yield self._rows(
+                rows,
+                key=some.key,
+                start=starts[part] + self._to_document[rows],
+                lead=some.anchor - some.first,
+                passage=arrays.binary_array(data, segments.bounds_of(sizes)),
+                echoes=echoes[part],
+            )
 
-    def _located(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-        shift = self._to_document[rows]
-        return dict(zip(_SPAN_COLUMNS, [self._doc_id[rows], self._text_hash[rows], starts + shift, ends + shift]))
+    def _rows(self, texts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": self._doc_id[texts], "text_hash": self._text_hash[texts], **columns})
 
 
 def _cut_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,21 +201,28 @@ def _cut_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _thin_out(texts: _Excerpts, sites: Sites) -> Iterator[pa.RecordBatch]:
-    """Settle the windows of crowded anchors that repeat right here, and send each other one on by itself."""
+    """Settle the windows of crowded anchors that repeat right here, and send each other one on by itself.
+
+    Where repeats within a document do not count, it may still have many equal windows. One is sent for them all.
+    """
+    tokens, window = texts.tokens, texts.matcher.window
     repeats = texts.repeats(sites)
-    settled = texts.spans(repeats)
-    count = len(settled["start"])
-    nothing = {"lead": pa.nulls(count, pa.int64()), "passage": pa.nulls(count, pa.binary())}
-    yield pa.record_batch({**settled, "key": settled["doc_id"], **nothing})
+    yield texts.settled(repeats)
 
     low, high = sites.first.min(), (sites.first + sites.count).max()
     unsettled = np.zeros(high - low, bool)
     unsettled[segments.ranges(sites.first - low, sites.count)] = True
     unsettled[repeats - low] = False
-    window = texts.matcher.window
-    keys = arrays.window_hashes(texts.tokens.hashes[low : high + window - 1], window)[unsettled].view(np.int64)
-    starts = low + np.flatnonzero(unsettled)
-    yield from texts.passages(Sites(keys, starts, starts, np.ones_like(starts)))
+    keys = arrays.window_hashes(tokens.hashes[low : high + window - 1], window)[unsettled].view(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys, starts = keys[order], low + np.flatnonzero(unsettled)[order]
+
+    sent = segments.run_starts(keys, segments.owners(tokens.bounds, starts))
+    alike = np.flatnonzero(~sent)
+    for offset in range(window):
+        sent[alike] |= tokens.codes[starts[alike] + offset] != tokens.codes[starts[alike - 1] + offset]
+    echoes = texts.spans(starts[~sent], np.cumsum(sent)[~sent] - 1, sent.sum())
+    yield from texts.passages(Sites(keys, starts, starts, np.ones_like(starts)).select(sent), echoes)
 
 
 def _compare_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,17 +233,24 @@ def _compare_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch])
     """
     waiting = []
     for chunk in arrays.chunks(batches, "passage"):
-        yield chunk.filter(chunk["passage"].is_null()).select(_SPAN_COLUMNS)
-        rows = pa.concat_batches([*waiting, chunk.drop_null()])
+        settled = chunk.filter(chunk["passage"].is_null())
+        yield _span_rows(settled, settled["echoes"])
+        rows = pa.concat_batches([*waiting, chunk.filter(chunk["passage"].is_valid())])
         if not rows.num_rows:
             continue
         passages = _Excerpts(matcher, rows, rows["passage"], rows["start"].to_numpy())
         first, count = passages.tokens.bounds[:-1], np.diff(passages.tokens.bounds) - matcher.window + 1
         sites = Sites(rows["key"].to_numpy(), first + rows["lead"].to_numpy(), first, count)
-        repeats = passages.repeats(sites)
-        yield pa.record_batch(passages.spans(repeats))
+        repeats = np.sort(passages.repeats(sites))
+        yield _span_rows(rows, passages.spans_by_text(repeats))
+
+        in_full = np.diff(np.searchsorted(repeats, passages.tokens.bounds)) == count
+        repeated = rows.filter(in_full)
+        yield _span_rows(repeated, repeated["echoes"])
+        waiting = [rows.filter((sites.key == sites.key[-1]) & ~in_full)]
+
 
-        last_key = sites.key == sites.key[-1]
-        repeats = repeats[repeats >= first[last_key][0]]
-        repeated = np.bincount(segments.owners(passages.tokens.bounds, repeats), minlength=rows.num_rows)
-        waiting = [rows.filter(last_key & (repeated < count))]
+def _span_rows(rows: pa.RecordBatch, spans: pa.ListArray) -> pa.RecordBatch:
+    starts, ends = spans.flatten().flatten()
+    documents = rows.select(DOCUMENT_KEY).take(spans.value_parent_indices())
+    return documents.append_column("start", starts).append_column("end", ends)

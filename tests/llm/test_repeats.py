@@ -64,6 +64,13 @@ def test_a_single_window_is_found_at_every_pair_of_shifts(spark):
     assert [found[doc_id][2] for doc_id, _ in rows] == [0, 50] * 31**2
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_phrase_that_fills_several_texts_stays_only_in_the_first(spark, partitions):
+    rows = [(number, f"{'to be ' * 300}end{number} {'to be ' * 30}") for number in range(4)]
+    found = by_doc(remove_repeated_passages(corpus(spark, rows, partitions), crowd=10), "n_removed")
+    assert found == {0: (0,), 1: (660,), 2: (660,), 3: (660,)}
+
+
 def test_texts_larger_than_a_chunk_are_searched_to_their_end(spark):
     draws = random.Random(2)
     passage = prose(draws, 80)
