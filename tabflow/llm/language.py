@@ -38,7 +38,7 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_rows: int = 256, sample_bytes: int = 2**16, max_languages: int = 64
+        cls, labelled: DataFrame, sample_rows: int = 256, sample_bytes: int = 2**15, max_languages: int = 64
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``. Rows without a label or a letter are skipped, and copies count once.
 
@@ -75,7 +75,7 @@ class LanguageIdentifier:
         return docs.withColumns(self._prediction(docs))
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows with a letter and at least ``min_score``, unchanged. With no language learned, a letter is enough."""
+        """The rows with a letter and at least ``min_score``, unchanged. Without any language, a letter is enough."""
         confident = self._prediction(docs)["score"] >= min_score if self.samples else F.lit(True)
         return docs.where(F.col("text").rlike(_LETTER) & confident)
 
