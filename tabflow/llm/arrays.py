@@ -30,8 +30,12 @@ def merge_spans(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``CHUNK_BYTES`` each. A text is never cut."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    """Slices of about ``CHUNK_BYTES`` each. A text is never cut.
+
+    After the last one, Arrow returns its spare memory, which a worker would otherwise hold while it waits for work.
+    """
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
