@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line to its first document, recount ``n_chars``, and drop documents with no word left."""
     row = unused_name()
-    deduplicated = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias(row)))
+    # The other columns travel in a struct, where the operator's own columns cannot replace them.
+    deduplicated = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(row)))
     text = F.col("kept_text")
     updated = F.col(row).withField("text", text)
     if "n_chars" in docs.columns:
