@@ -8,8 +8,9 @@ same offset. The job then takes four steps:
 3. Let the matcher sort their windows into groups of equal ones, by the tokens themselves. Hashes only route text.
 4. Return the windows that are not the first of their group to their documents, as spans of bytes.
 
-An anchor with more than ``crowd`` occurrences would overload its task. Its windows are compared where they are read,
-and only the first of each is sent on, alone and under a hash of the whole window, which spreads them over all tasks.
+An anchor with more than ``crowd`` occurrences would overload its task, so its windows are thinned out three times.
+They are compared where they are read, which settles the most common text. The rest travel in runs, under a hash of
+the whole run, which settles copies. Only what is left then is sent window by window, under a hash of each.
 """
 
 from abc import ABC, abstractmethod
@@ -21,20 +22,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow import segments
 from tabflow.llm import arrays
 from tabflow.llm.arrays import Bytes, Words
 from tabflow.llm.corpus import DOCUMENT_KEY, comparable_texts, staged, staged_briefly
+from tabflow.operators.relational import split_by_null
 
 CROWD = 4096
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
-_SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long"
-# ``lead`` counts the tokens before the anchor. ``echoes`` are further spans of the document that repeat if the whole
-# passage does, or in any case if the row has no passage.
-_PASSAGE_SCHEMA = f"doc_id long, text_hash long, key long, start long, lead long, passage binary, echoes {SPANS_TYPE}"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+# ``lead`` counts the tokens before the anchor, and a ``final`` passage meets all that could equal one of its windows.
+# ``echoes`` are further spans of the document that repeat if the whole passage does, or anyway if there is no passage.
+_PASSAGES = pa.schema(
+    dict.fromkeys([*DOCUMENT_KEY, "key", "start", "lead"], pa.int64())
+    | {"final": pa.bool_(), "passage": pa.binary(), "echoes": _SPANS}
+)
 
 Tokens = Bytes | Words
 
@@ -60,9 +65,10 @@ class WindowGroups(NamedTuple):
 
 
 class WindowMatcher(ABC):
-    """A way to find equal windows of ``window`` tokens."""
+    """A way to find equal windows of ``window`` tokens, of which a site stands for at most ``site_windows``."""
 
     window: int
+    site_windows: int
     tokens: type[Tokens]
     repeats_within_document: bool
 
@@ -83,10 +89,20 @@ def repeated_spans(docs: DataFrame, matcher: WindowMatcher, crowd: int = CROWD)
     """For each ``DOCUMENT_KEY`` with repeats, the byte ``spans`` that they cover. The spans may overlap."""
     texts = comparable_texts(docs)
     marked = texts.join(_shared_anchors(texts, matcher, crowd), "doc_id")
-    passages = marked.mapInArrow(partial(_cut_passages, matcher), _PASSAGE_SCHEMA)
-    by_anchor = passages.repartition("key").sortWithinPartitions("key")
-    spans = by_anchor.mapInArrow(partial(_compare_passages, matcher), _SPAN_SCHEMA)
-    return staged(spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+    def compared(passages: DataFrame) -> DataFrame:
+        by_key = passages.repartition("key").sortWithinPartitions("key")
+        return by_key.mapInArrow(partial(_compare_passages, matcher), from_arrow_schema(_PASSAGES))
+
+    first = staged(compared(marked.mapInArrow(partial(_cut_passages, matcher), from_arrow_schema(_PASSAGES))))
+    unsettled, settled = split_by_null(first, "passage")
+    spans = settled.unionByName(compared(unsettled)).select(*DOCUMENT_KEY, F.explode("echoes").alias("span"))
+    return staged(spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("spans")))
+
+
+def spans_of(found: Column) -> Column:
+    """A document's ``repeated_spans``, which are none if nothing was found for it."""
+    return F.coalesce(found.spans, F.array().cast(SPANS_TYPE))
 
 
 def remove_spans(texts: pa.Array, spans: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
@@ -137,7 +153,7 @@ class _Excerpts:
         self._to_document = origins - self.tokens.byte_bounds[:-1]
 
     def repeats(self, sites: Sites) -> np.ndarray:
-        """The starts of those windows of the sites that equal an earlier one of them."""
+        """The starts, ascending, of those windows of the sites that equal an earlier one of them."""
         rows = segments.owners(self.tokens.bounds, sites.anchor)
         order = [self._doc_id[rows]]
         if self.matcher.repeats_within_document:
@@ -146,7 +162,7 @@ class _Excerpts:
         rank = segments.dense_rank(*order)[groups.site]
         firsts = np.flatnonzero(groups.opens)
         earliest = np.repeat(np.minimum.reduceat(rank, firsts), np.diff(firsts, append=len(rank)))
-        return groups.start[rank > earliest]
+        return np.sort(groups.start[rank > earliest])
 
     def spans(self, windows: np.ndarray, lists: np.ndarray, count: int) -> pa.ListArray:
         """``count`` lists of spans, with the bytes of each window, as offsets in its document, in the list named."""
@@ -157,23 +173,29 @@ class _Excerpts:
         lists, starts, ends = arrays.merge_spans(lists[runs], starts + shift, ends + shift)
         return arrays.list_array(arrays.struct_array(start=starts, end=ends), lists, count)
 
-    def spans_by_text(self, windows: np.ndarray) -> pa.ListArray:
-        windows = np.sort(windows)
-        return self.spans(windows, segments.owners(self.tokens.bounds, windows), len(self._doc_id))
-
     def settled(self, windows: np.ndarray) -> pa.RecordBatch:
-        """Rows without a passage, for windows that are known to repeat."""
-        spans = self.spans_by_text(windows)
+        """Rows without a passage, for windows, in ascending order, that are known to repeat."""
+        spans = self.spans(windows, segments.owners(self.tokens.bounds, windows), len(self._doc_id))
         rows = np.flatnonzero(spans.value_lengths())
-        unused = dict.fromkeys(["start", "lead"], np.zeros_like(rows)) | {"passage": pa.nulls(len(rows), pa.binary())}
+        zeros, nulls = np.zeros_like(rows), pa.nulls(len(rows), pa.binary())
+        unused = {"start": zeros, "lead": zeros, "final": zeros == 0, "passage": nulls}
         return self._rows(rows, key=self._doc_id[rows], **unused, echoes=spans.take(rows))
 
-    def passages(self, sites: Sites, echoes: pa.ListArray | None = None) -> Iterator[pa.RecordBatch]:
+    def unsettled(self, sites: Sites, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts, ascending, and the hashes of the sites' windows that are not among ``repeats``."""
+        is_open = np.zeros(self.tokens.bounds[-1] - self.matcher.window + 1, bool)
+        is_open[segments.ranges(sites.first, sites.count)] = True
+        is_open[repeats] = False
+        starts = np.flatnonzero(is_open)
+        return starts, arrays.hashes_at(self.tokens.hashes, starts, self.matcher.window).view(np.int64)
+
+    def passages(self, sites: Sites, final: bool, echoes: pa.ListArray | None = None) -> Iterator[pa.RecordBatch]:
         """One row per site, with the text of all its windows."""
-        echoes = pa.nulls(len(sites.key), _SPANS) if echoes is None else echoes
+        # Empty lists and not nulls: Spark takes quadratic time to turn a run of null lists into Arrow.
+        echoes = pa.repeat(pa.scalar([], _SPANS), len(sites.key)) if echoes is None else echoes
         starts, ends = self.tokens.byte_spans(sites.first, sites.count + self.matcher.window - 1)
         for part in segments.portions(ends - starts, arrays.CHUNK_BYTES):
-            some, sizes = sites.select(part), (ends - starts)[part]
+            some, sizes = sites.select(part), ends[part] - starts[part]
             rows = segments.owners(self.tokens.bounds, some.anchor)
             data = self.tokens.data[segments.ranges(starts[part], sizes)]
             yield self._rows(
@@ -181,10 +203,34 @@ class _Excerpts:
                 key=some.key,
                 start=starts[part] + self._to_document[rows],
                 lead=some.anchor - some.first,
+                final=np.full(len(rows), final),
                 passage=arrays.binary_array(data, segments.bounds_of(sizes)),
                 echoes=echoes[part],
             )
 
+    def in_runs(self, starts: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Windows as passages that are cut where their hashes say, so that copies of a text are cut alike."""
+        longest = self.matcher.site_windows
+        cuts = np.flatnonzero(segments.run_starts(starts - np.arange(len(starts))) | (hashes % (2 * longest) == 0))
+        cuts = np.flatnonzero(segments.ranges(0, np.diff(cuts, append=len(starts))) % longest == 0)
+        keys, count = np.add.reduceat(hashes, cuts), np.diff(cuts, append=len(starts))
+        # Equal runs that are left here are of one document. They have nothing to learn from each other, so they part.
+        keys[np.argsort(keys, kind="stable")] += segments.ranges(0, np.unique_counts(keys).counts)
+        return self.passages(Sites(keys, starts[cuts] + count - 1, starts[cuts], count), final=False)
+
+    def one_by_one(self, starts: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Windows as passages of their own. Equal windows of one document go as one, with the others as its echoes."""
+        rows = segments.owners(self.tokens.bounds, starts)
+        kind = segments.dense_rank(hashes, self._doc_id[rows], self._text_hash[rows])
+        order = np.argsort(kind, kind="stable")
+        starts, sent = starts[order], segments.run_starts(kind[order])
+        alike, codes = np.flatnonzero(~sent), self.tokens.codes
+        for offset in range(self.matcher.window):
+            sent[alike] |= codes[starts[alike] + offset] != codes[starts[alike - 1] + offset]
+        echoes = self.spans(starts[~sent], np.cumsum(sent)[~sent] - 1, sent.sum())
+        sites = Sites(hashes[order], starts, starts, np.ones_like(starts))
+        return self.passages(sites.select(sent), final=True, echoes=echoes)
+
     def _rows(self, texts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": self._doc_id[texts], "text_hash": self._text_hash[texts], **columns})
 
@@ -194,63 +240,35 @@ def _cut_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) ->
         texts = _Excerpts(matcher, chunk, chunk["text"])
         sites = matcher.sites(texts.tokens)
         ordinary, crowded = (np.isin(sites.key, chunk[kind].flatten().to_numpy()) for kind in ("ordinary", "crowded"))
-        yield from texts.passages(sites.select(ordinary))
+        yield from texts.passages(sites.select(ordinary), final=True)
         crowded_sites = sites.select(crowded)
-        for part in segments.portions(crowded_sites.count, arrays.CHUNK_BYTES):
-            yield from _thin_out(texts, crowded_sites.select(part))
-
-
-def _thin_out(texts: _Excerpts, sites: Sites) -> Iterator[pa.RecordBatch]:
-    """Settle the windows of crowded anchors that repeat right here, and send each other one on by itself.
-
-    Where repeats within a document do not count, it may still have many equal windows. One is sent for them all.
-    """
-    tokens, window = texts.tokens, texts.matcher.window
-    repeats = texts.repeats(sites)
-    yield texts.settled(repeats)
-
-    low, high = sites.first.min(), (sites.first + sites.count).max()
-    unsettled = np.zeros(high - low, bool)
-    unsettled[segments.ranges(sites.first - low, sites.count)] = True
-    unsettled[repeats - low] = False
-    keys = arrays.window_hashes(tokens.hashes[low : high + window - 1], window)[unsettled].view(np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, starts = keys[order], low + np.flatnonzero(unsettled)[order]
-
-    sent = segments.run_starts(keys, segments.owners(tokens.bounds, starts))
-    alike = np.flatnonzero(~sent)
-    for offset in range(window):
-        sent[alike] |= tokens.codes[starts[alike] + offset] != tokens.codes[starts[alike - 1] + offset]
-    echoes = texts.spans(starts[~sent], np.cumsum(sent)[~sent] - 1, sent.sum())
-    yield from texts.passages(Sites(keys, starts, starts, np.ones_like(starts)).select(sent), echoes)
+        for some in map(crowded_sites.select, segments.portions(crowded_sites.count, arrays.CHUNK_BYTES)):
+            repeats = texts.repeats(some)
+            yield texts.settled(repeats)
+            yield from texts.in_runs(*texts.unsettled(some, repeats))
 
 
 def _compare_passages(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn passages, sorted by key, into the spans that repeat.
+    """Turn passages, sorted by key, into the spans that repeat and the windows that need one more comparison.
 
     The last key of a chunk may go on in the next. Its passages wait for that one, unless they repeat in full: those
     have nothing left to learn, and whatever equals them also equals an earlier passage.
     """
     waiting = []
-    for chunk in arrays.chunks(batches, "passage"):
-        settled = chunk.filter(chunk["passage"].is_null())
-        yield _span_rows(settled, settled["echoes"])
+    for chunk in arrays.chunks((batch.cast(_PASSAGES) for batch in batches), "passage"):
+        yield chunk.filter(chunk["passage"].is_null())
         rows = pa.concat_batches([*waiting, chunk.filter(chunk["passage"].is_valid())])
         if not rows.num_rows:
             continue
         passages = _Excerpts(matcher, rows, rows["passage"], rows["start"].to_numpy())
         first, count = passages.tokens.bounds[:-1], np.diff(passages.tokens.bounds) - matcher.window + 1
         sites = Sites(rows["key"].to_numpy(), first + rows["lead"].to_numpy(), first, count)
-        repeats = np.sort(passages.repeats(sites))
-        yield _span_rows(rows, passages.spans_by_text(repeats))
+        repeats = passages.repeats(sites)
+        yield passages.settled(repeats)
 
         in_full = np.diff(np.searchsorted(repeats, passages.tokens.bounds)) == count
-        repeated = rows.filter(in_full)
-        yield _span_rows(repeated, repeated["echoes"])
+        echoed = rows.filter(in_full & (np.asarray(rows["echoes"].value_lengths()) > 0))
+        yield echoed.set_column(rows.column_names.index("passage"), "passage", pa.nulls(len(echoed), pa.binary()))
+        if (undecided := ~in_full & ~np.asarray(rows["final"])).any():
+            yield from passages.one_by_one(*passages.unsettled(sites.select(undecided), repeats))
         waiting = [rows.filter((sites.key == sites.key[-1]) & ~in_full)]
-
-
-def _span_rows(rows: pa.RecordBatch, spans: pa.ListArray) -> pa.RecordBatch:
-    starts, ends = spans.flatten().flatten()
-    documents = rows.select(DOCUMENT_KEY).take(spans.value_parent_indices())
-    return documents.append_column("start", starts).append_column("end", ends)

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow import segments
-from tabflow.llm import arrays
+from tabflow.llm import arrays, repeats
 from tabflow.llm.arrays import Words
 from tabflow.llm.corpus import text_function, with_findings
-from tabflow.llm.repeats import CROWD, SPANS_TYPE, Sites, WindowGroups, WindowMatcher, remove_spans, repeated_spans
+from tabflow.llm.repeats import CROWD, SPANS_TYPE, Sites, WindowGroups, WindowMatcher
 
 WINDOW_WORDS = 50
 # The periods q * q + q + 1 up to 31. Their smallest covers give each difference just once, so no anchor is wasted.
@@ -43,10 +43,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, crowd:
     cut = text_function(_cut, f"kept_text string, removed_spans {SPANS_TYPE}, n_words long, n_removed long")
 
     def columns(found: Column) -> dict[str, Column]:
-        result = cut("text", found.spans)
+        result = cut("text", repeats.spans_of(found))
         return {name: result[name] for name in ("kept_text", "removed_spans", "n_words", "n_removed")}
 
-    return with_findings(docs, repeated_spans(docs, AnchorExtender(window), crowd), columns)
+    return with_findings(docs, repeats.repeated_spans(docs, AnchorExtender(window), crowd), columns)
 
 
 def difference_cover(period: int) -> list[int]:
@@ -68,7 +68,7 @@ class AnchorExtender(WindowMatcher):
             raise ValueError("A window has at least two words")
         self.window = window
         # An anchor keeps at least a third of a window, so that few are shared by chance.
-        self.period = max(period for period in PERIODS if 3 * period <= 2 * window)
+        self.period = self.site_windows = max(period for period in PERIODS if 3 * period <= 2 * window)
         self.anchor_words = window - self.period + 1
         self.cover = difference_cover(self.period)
 
@@ -126,7 +126,7 @@ def _extend(tokens: Words, origins: np.ndarray, steps: np.ndarray) -> _Extension
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    kept, removed = remove_spans(texts, spans)
+    kept, removed = repeats.remove_spans(texts, spans)
     before, after = (np.diff(Words(version).bounds) for version in (texts, kept))
     kept_text = kept.view(pa.string())
     return arrays.struct_array(kept_text=kept_text, removed_spans=removed, n_words=before, n_removed=before - after)

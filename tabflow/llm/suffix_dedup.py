@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow import segments
-from tabflow.llm import arrays
+from tabflow.llm import arrays, repeats
 from tabflow.llm.arrays import Bytes
 from tabflow.llm.corpus import text_function, with_findings
-from tabflow.llm.repeats import CROWD, SPANS_TYPE, Sites, WindowGroups, WindowMatcher, remove_spans, repeated_spans
+from tabflow.llm.repeats import CROWD, SPANS_TYPE, Sites, WindowGroups, WindowMatcher
 
 WINDOW_BYTES = 100
 DIGIT_BYTES = 8
@@ -41,10 +41,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, crowd: in
     cut = text_function(_cut, f"kept_bytes binary, removed_spans {SPANS_TYPE}")
 
     def columns(found: Column) -> dict[str, Column]:
-        result = cut("text", found.spans)
+        result = cut("text", repeats.spans_of(found))
         return {name: result[name] for name in ("kept_bytes", "removed_spans")}
 
-    return with_findings(docs, repeated_spans(docs, SuffixSorter(window), crowd), columns)
+    return with_findings(docs, repeats.repeated_spans(docs, SuffixSorter(window), crowd), columns)
 
 
 class SuffixSorter(WindowMatcher):
@@ -59,6 +59,7 @@ class SuffixSorter(WindowMatcher):
         self.window = window
         # A longer minimizer is shared by chance less often; a shorter one keeps more neighbours together.
         self.minimizer_bytes = window // 3
+        self.site_windows = window - self.minimizer_bytes + 1
 
     def may_repeat(self) -> Column:
         return F.count("*") > 1
@@ -91,9 +92,9 @@ class SuffixSorter(WindowMatcher):
         hashes = arrays.window_hashes(data[offset : offset + _BLOCK + self.window - 1], self.minimizer_bytes)
         # With the position in the low half, a minimum also tells where it is, and the leftmost wins a tie.
         least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        covered, choices = 1, self.window - self.minimizer_bytes + 1
-        while covered < choices:
-            step = min(covered, choices - covered)
+        covered = 1
+        while covered < self.site_windows:
+            step = min(covered, self.site_windows - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
         first = np.flatnonzero(segments.run_starts(least))
@@ -119,5 +120,5 @@ def _split_groups(groups: WindowGroups, digits: np.ndarray) -> None:
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    kept, removed = remove_spans(texts, spans)
+    kept, removed = repeats.remove_spans(texts, spans)
     return arrays.struct_array(kept_bytes=kept, removed_spans=removed)
