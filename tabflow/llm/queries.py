@@ -14,6 +14,7 @@ from tabflow.llm.secret_scan import DETECTORS, find_secrets
 from tabflow.llm.substring_dedup import remove_repeated_passages
 from tabflow.llm.suffix_dedup import remove_repeated_bytes
 from tabflow.llm.tokens import Encoder
+from tabflow.workspace import spread
 
 ENCODER = Encoder("word_bpe_49k.json", end_id=1, by_word=True)
 
@@ -94,4 +95,4 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

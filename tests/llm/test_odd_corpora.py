@@ -15,6 +15,7 @@ from tabflow.llm.substring_dedup import remove_repeated_passages
 from tabflow.llm.suffix_dedup import remove_repeated_bytes
 from tabflow.workspace import local_table
 from tests.llm.corpora import CLASHING_NAMES, SHARED_TEXT, odd_corpus
+from tests.test_retries import unreliable
 
 
 def decontaminate(docs):
@@ -53,6 +54,12 @@ def test_an_empty_table_stays_empty(spark, name):
     assert OPERATORS[name][0](odd_corpus(spark).where("source = 'absent'")).collect() == []
 
 
+@pytest.mark.parametrize("name", ["bytes", "near copies", "lines"])
+def test_tasks_that_die_and_run_again_change_nothing(spark, name):
+    operator, condition, expected = OPERATORS[name]
+    assert {row.source for row in operator(unreliable(odd_corpus(spark))).where(condition).collect()} == expected
+
+
 def test_every_row_is_packed(spark):
     docs = odd_corpus(spark)
     packed = pack_documents(docs, ENCODER)
