@@ -12,6 +12,8 @@ from tabflow.workspace import materialize
 
 BROADCAST_SETTING = "spark.tabflow.broadcastBytes"
 BROADCAST_BYTES = 128 * 2**20
+# A broadcast is copied a few times on its way, and several may be on their way at once.
+HEAP_PER_BROADCAST_BYTE = 64
 HOT_KEYS = 1000
 # Salts land on tasks at random, so they are made small enough for this many to fill an average task.
 SALTS_PER_TASK = 8
@@ -41,8 +43,9 @@ def table_bytes(table: DataFrame) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the library sends to every executor for one table or model."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    """The most bytes that the library sends to every executor for one table or model. A small heap lowers it."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST_BYTE))))
 
 
 def lookup_join(
