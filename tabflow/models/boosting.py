@@ -136,7 +136,7 @@ class GradientBoosting(TreeLearner):
             groups = copies_by_number(cells, len(runs))
             parts = materialize(groups.applyInArrow(lambda key, own: runs[key[0].as_py()].in_task(own), PART_SCHEMA))
         else:
-            parts = union_all(concurrently(table.sparkSession, lambda run: run.in_jobs(cells, task_cells), runs))
+            parts = union_all(concurrently(table.sparkSession, lambda run: _in_jobs(run, cells, task_cells), runs))
         grown = Ensemble.by_model(parts)
 
         def model(variant: int, fold: int) -> BoostingModel:
@@ -197,15 +197,17 @@ class _Run:
             parts.append(Part.of_branch(self.variant, root, 0, branch, self.rules.features))
         return part_table(parts)
 
-    def in_jobs(self, cells: DataFrame, task_rows: int) -> DataFrame:
-        merged = cells.where(F.col(FOLD) != self.fold).groupBy("x").agg(*_sums())
-        cells = materialize(merged.withColumn("margin", F.lit(self.base)))
-        grower, numbers, parts = TreeGrower(self.objective.amounts, self.rules, task_rows), count(), []
-        for root in Root.of_trees(self.seed, self.fold, self.rounds):
-            if parts:
-                cells = _advanced(cells, *Ensemble.by_model(parts[-1]).values())
-            parts.append(grower.grow_divided(cells, [root], numbers))
-        return materialize(union_all(parts).withColumn("variant", F.lit(self.variant)))
+
+def _in_jobs(run: _Run, cells: DataFrame, task_rows: int) -> DataFrame:
+    """The same trees as ``_Run.in_task`` gives, from any number of cells."""
+    merged = cells.where(F.col(FOLD) != run.fold).groupBy("x").agg(*_sums())
+    cells = materialize(merged.withColumn("margin", F.lit(run.base)))
+    grower, numbers, parts = TreeGrower(run.objective.amounts, run.rules, task_rows), count(), []
+    for root in Root.of_trees(run.seed, run.fold, run.rounds):
+        if parts:
+            cells = _advanced(cells, *Ensemble.by_model(parts[-1]).values())
+        parts.append(grower.grow_divided(cells, [root], numbers))
+    return materialize(union_all(parts).withColumn("variant", F.lit(run.variant)))
 
 
 def _sums() -> list[Column]:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.numeric import quoted
 from tabflow.models.passes import known_number
 from tabflow.operators.quantiles import column_order_statistics
 
@@ -27,11 +28,13 @@ def quantile_cuts(table: DataFrame, features: Sequence[str], bins: int) -> list[
 def bin_numbers(features: Sequence[str], cuts: list[list[float]]) -> Column:
     """An array that has, for each feature, how many of its cuts lie below the row's value."""
 
-    def bisect(value: str, own: list[float], below: int) -> str:
+    def bisect(name: str, own: list[float], below: int = 0, checked: bool = False) -> str:
         if not own:
             return str(below)
         middle = len(own) // 2
-        lower, upper = bisect(value, own[:middle], below), bisect(value, own[middle + 1 :], below + middle + 1)
+        value = f"double({quoted(name)})" if checked else known_number(name)
+        lower = bisect(name, own[:middle], below, checked=True)
+        upper = bisect(name, own[middle + 1 :], below + middle + 1, checked=True)
         return f"if({value} <= double('{own[middle]!r}'), {lower}, {upper})"
 
-    return F.expr(f"array({', '.join(bisect(known_number(name), own, 0) for name, own in zip(features, cuts))})")
+    return F.expr(f"array({', '.join(map(bisect, features, cuts))})")

@@ -82,7 +82,8 @@ class Forest(TreeLearner):
             if not cell_count:
                 raise ValueError("There are no rows to learn from")
             rules = self._rules(min(min_splits), power_of_two_above(max(map(abs, label_range))))
-            grower = TreeGrower(_Sampler(self, rows, rules.label_scale), rules, self._task_cells(), min_splits)
+            sampler = _Sampler(rows, rules.label_scale, self.class_weights or [1.0], self.bootstrap, self.seed)
+            grower = TreeGrower(sampler, rules, self._task_cells(), min_splits)
             grown = Ensemble.by_model(grower.grow(cells, cell_count, roots))
         if len(grown) < len(folds) * len(min_splits):
             raise ValueError("There are no rows to learn from")
@@ -100,12 +101,11 @@ class Forest(TreeLearner):
 class _Sampler:
     """The amounts of cells in each tree. A cell of n equal rows is drawn a Poisson number of times, with mean n."""
 
-    def __init__(self, forest: Forest, rows: int, label_scale: float):
-        class_weights = np.array(forest.class_weights or [1.0])
+    def __init__(self, rows: int, label_scale: float, class_weights: list[float], bootstrap: bool, seed: int):
         # A sample with replacement may come out somewhat larger than the table.
-        self._weights = np.rint(class_weights / class_weights.max() * weight_unit(2 * rows + 64))
-        self._quantiles = _poisson_quantiles() if forest.bootstrap else None
-        self._label_scale, self._seed = label_scale, forest.seed
+        self._weights = np.rint(np.array(class_weights) / max(class_weights) * weight_unit(2 * rows + 64))
+        self._quantiles = _poisson_quantiles() if bootstrap else None
+        self._label_scale, self._seed = label_scale, seed
 
     def __call__(self, cells: Mapping[str, np.ndarray], root: Root) -> np.ndarray:
         draws = rows = np.where(cells[FOLD] == root.fold, 0, cells["rows"])

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from threading import Semaphore
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ MAX_TRUNK_BYTES = 2**30
 
 _VECTOR = "_vector"
 _IS_TRUNK = "bundle IS NULL"
+# A grid search scores with dozens of models at once. Each fits the heap on its way to a broadcast, but not all do.
+_IN_TRANSIT = Semaphore(2)
 
 
 @dataclass(eq=False)
@@ -80,8 +83,10 @@ class Ensemble(Stage):
         spark = self.parts.sparkSession
         if self.node_count * NODE_BYTES > broadcast_limit(spark):
             return None
+        with _IN_TRANSIT:
+            parts = self.parts.select("tree", "bundle", "nodes").toArrow()
         by_bundle = defaultdict(list)
-        for part in self.parts.select("tree", "bundle", "nodes").toArrow().sort_by("tree").to_pylist():
+        for part in parts.sort_by("tree").to_pylist():
             by_bundle[part["bundle"]].append(part["nodes"])
         return spark.sparkContext.broadcast(by_bundle)
 
