@@ -191,8 +191,9 @@ class _Excerpts:
 
     def passages(self, sites: Sites, final: bool, echoes: pa.ListArray | None = None) -> Iterator[pa.RecordBatch]:
         """One row per site, with the text of all its windows."""
-        # Empty lists and not nulls: Spark takes quadratic time to turn a run of null lists into Arrow.
-        echoes = pa.repeat(pa.scalar([], _SPANS), len(sites.key)) if echoes is None else echoes
+        if echoes is None:
+            # Empty lists and not nulls: Spark takes quadratic time to turn a run of null lists into Arrow.
+            echoes = pa.array([[]], _SPANS).take(np.zeros_like(sites.first))
         starts, ends = self.tokens.byte_spans(sites.first, sites.count + self.matcher.window - 1)
         for part in segments.portions(ends - starts, arrays.CHUNK_BYTES):
             some, sizes = sites.select(part), ends[part] - starts[part]
