@@ -61,6 +61,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
     return joined.withColumns(columns(F.col(found))).drop(text_hash, found)
 
 
+def where_findings(docs: DataFrame, findings: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose findings meet the ``condition``. See ``with_findings``."""
+    meets = unused_name()
+    return with_findings(docs, findings, lambda found: {meets: condition(found)}).where(F.col(meets)).drop(meets)
+
+
 def one_row_per(table: DataFrame, *key: Column | str) -> DataFrame:
     """Keep one of the rows that agree in ``key``. Each task drops its own repeats before the shuffle."""
     number = unused_name()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import arrays
 from tabflow.llm.components import connected_components, with_root
-from tabflow.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_per, staged, unused_name, with_findings
+from tabflow.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_per, staged, where_findings, with_findings
 from tabflow.llm.shingles import ShingleSets, band_keys, bands_needed
 
 # Comparing outsiders copies each text to many tiles, and to fewer if the tiles are this many times as large.
@@ -61,18 +61,25 @@ class NearDuplicates:
 
         def columns(found: Column) -> dict[str, Column]:
             component = F.coalesce(found.component_id, F.col("doc_id"))
-            return {"n_shingles": found.n_shingles, "component_id": component, "kept": _is_kept(found)}
+            return {"n_shingles": found.n_shingles, "component_id": component, "kept": _is_kept(found.component_id)}
 
         return with_findings(docs, self._findings(docs), columns)
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``label`` keeps, with their columns unchanged. Rows of equal id and text stay once."""
-        kept = unused_name()
-        distinct = one_row_per(docs, "doc_id", F.xxhash64("text"))
-        judged = with_findings(distinct, self._findings(docs), lambda found: {kept: _is_kept(found)})
-        return judged.where(F.col(kept)).drop(kept)
+        """The rows that ``label`` keeps, with their columns unchanged. Rows of equal id and text stay once.
+
+        Only the keys of rows that go or repeat are joined back, and only repeated rows are grouped. The other texts
+        are shuffled for the joins at most, and not at all if Spark finds those keys few enough to broadcast.
+        """
+        findings = self._findings(docs)
+        kept, repeated = _is_kept(F.col("component_id")), F.col("n_rows") > 1
+        exceptions = staged(findings.where(~kept | repeated).select(DOCUMENT_KEY))
+        kept_repeats = staged(findings.where(kept & repeated).select(DOCUMENT_KEY))
+        singles = where_findings(docs, exceptions, F.isnull)
+        return singles.union(one_row_per(where_findings(docs, kept_repeats, F.isnotnull), "doc_id", F.xxhash64("text")))
 
     def _findings(self, docs: DataFrame) -> DataFrame:
+        """For each ``DOCUMENT_KEY``, its ``n_shingles``, its ``component_id`` and the ``n_rows`` that have it."""
         schema = "doc_id long, text_hash long, n_shingles long, set_digest binary, bands array<long>"
         sketches = staged(keyed_texts(docs).mapInArrow(self._sketch, schema))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -83,7 +90,7 @@ class NearDuplicates:
         classes = with_root(sets.select("set_digest", F.col("doc_id").alias("component_id")), "component_id", roots)
         component = F.when(linkable, F.col("component_id")).alias("component_id")
         labelled = sketches.join(classes, "set_digest", "left").select(*DOCUMENT_KEY, "n_shingles", component)
-        return staged(labelled.distinct())
+        return staged(labelled.groupBy(labelled.columns).agg(F.count("*").alias("n_rows")))
 
     def _components(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         members = self._neighbourhoods(sets)
@@ -136,8 +143,8 @@ class NearDuplicates:
         return pa.table({"node": ids, "other": ids[root]}).filter(ids != ids[root])
 
 
-def _is_kept(found: Column) -> Column:
-    return F.coalesce(found.component_id == F.col("doc_id"), F.lit(True))
+def _is_kept(component_id: Column) -> Column:
+    return F.coalesce(component_id == F.col("doc_id"), F.lit(True))
 
 
 def _own_or_all(blocks: str, in_all: Column) -> Column:

@@ -1,6 +1,7 @@
 """Min-max signatures, tiles and components."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,17 @@ def test_the_threshold_itself_is_a_link(spark):
     assert by_doc(labelled, "component_id") == {1: (1,), 2: (1,), 3: (3,), 4: (4,)}
 
 
+@pytest.mark.parametrize("size", ["spark", "as_if_large"])
+def test_one_row_of_each_group_stays_however_often_rows_repeat(spark, request, size):
+    request.getfixturevalue(size)
+    draws = random.Random(3)
+    text, other, third = (prose(draws, 200) for _ in range(3))
+    repeated, single = [(1, text), (None, text), (5, None)], [(4, other), (4, third), (6, "")]
+    going = [(2, text), (2, text), (3, edited(draws, text, 1)), (7, other)]
+    kept = NearDuplicates().keep_one(corpus(spark, repeated * 3 + single + going))
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(repeated + single)
+
+
 def test_both_extremes_estimate_similarity_without_bias_and_with_less_variance():
     sets = ShingleSets(pa.array(["a b c", "b c d"]), 1)
     first, second = sets.min_max_signatures(20_000, seed=0)
