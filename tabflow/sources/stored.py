@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ SNAPSHOT = "snapshot"
 CHANGES_SINCE = "since-"
 # Up to this many wanted keys are handed to the scan, which then skips the files and pages that cannot hold them.
 PUSHED_KEYS = 1000
+# Appended rows are not rewritten once their version has this size, at which it is already read efficiently.
+SETTLED_BYTES = 2**27
 
 _VERSION_NAME = re.compile(r"v(\d{8})-(.+)")
 
@@ -32,6 +35,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def since(self) -> int:
+        """The number of the oldest version whose changes this one holds."""
+        return int(self.label.removeprefix(CHANGES_SINCE)) if self.label.startswith(CHANGES_SINCE) else self.number
+
 
 class VersionedFolder:
     """A folder of versions named like ``v00000007-label``."""
@@ -66,11 +74,16 @@ class VersionedFolder:
 
 
 class AppendedTable:
-    """A Parquet table that grows batch by batch."""
+    """A Parquet table that grows batch by batch.
+
+    Once there are ``compact_every`` small versions in a row, the newest are merged with those before them that are
+    not much larger. The files that a reader opens then grow with the table's size and not with its number of batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int = 16):
         self.folder = VersionedFolder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self.compact_every = compact_every
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add the rows, unless this ``batch_id`` was added before: replaying a batch then doubles nothing."""
@@ -78,9 +91,29 @@ class AppendedTable:
             self._write(rows, "changes")
         elif not any(self.folder.versions(lambda version: version.label == f"batch-{batch_id}")):
             self._write(rows, f"batch-{batch_id}")
+        self._merge_newest()
 
     def read(self) -> DataFrame:
-        return self._scan([version.path for version in self.folder.versions()])
+        return self._scan([version.path for version in self._current()])
+
+    def _merge_newest(self) -> None:
+        newest = list(islice(self._current(), self.compact_every))
+        if len(newest) < max(self.compact_every, 2):
+            return
+        sizes = [self.folder.files.size(version.path) for version in newest]
+        if max(sizes) < SETTLED_BYTES:
+            tier = newest[: _tier_length(sizes)]
+            rows = self._scan([version.path for version in tier])
+            self._write(rows.hint("rebalance"), f"{CHANGES_SINCE}{tier[-1].since}")
+
+    def _current(self) -> Iterator[Version]:
+        """The versions that make up the table, newest first."""
+        merged_from = math.inf
+        for version in self.folder.versions(lambda version: version.number < merged_from):
+            yield version
+            if version.label == SNAPSHOT:
+                return
+            merged_from = version.since
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.folder.writing(label) as path:
@@ -109,10 +142,9 @@ class KeyedTable(AppendedTable):
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every)
         self.keys = list(keys)
         self.merge = merge
-        self.compact_every = compact_every
 
     def exists(self) -> bool:
         return any(self.folder.versions())
@@ -124,9 +156,6 @@ class KeyedTable(AppendedTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table; ``batch_id`` is as in ``append``."""
         self.append(self.merge(rows.select(*self.schema.names)), batch_id)
-        current = self._current()
-        if sum(version.label != SNAPSHOT for version in current) >= self.compact_every:
-            self._merge_newest(current)
 
     def compact(self) -> None:
         """Fold pending changes into a new snapshot, after which reading is a plain scan."""
@@ -154,28 +183,24 @@ class KeyedTable(AppendedTable):
     def _write(self, rows: DataFrame, label: str) -> None:
         super()._write(rows.sortWithinPartitions(*self.keys), label)
 
-    def _merge_newest(self, current: list[Version]) -> None:
-        sizes = [self.folder.files.size(version.path) for version in current]
-        taken = next((count for count in range(2, len(sizes)) if sizes[count] > 2 * sum(sizes[:count])), len(sizes))
-        if taken == len(current):
+    def _merge_newest(self) -> None:
+        current = list(self._current())
+        if sum(version.label != SNAPSHOT for version in current) < self.compact_every:
+            return
+        tier = current[: _tier_length([self.folder.files.size(version.path) for version in current])]
+        if tier == current:
             self.compact()
         else:
-            merged = self.merge(self._scan([version.path for version in current[:taken]]))
-            self._write(merged, f"{CHANGES_SINCE}{current[taken].number + 1}")
-
-    def _current(self) -> list[Version]:
-        """The versions that make up the table, newest first."""
-        current, merged_from = [], math.inf
-        for version in self.folder.versions(lambda version: version.number < merged_from):
-            current.append(version)
-            if version.label == SNAPSHOT:
-                break
-            if version.label.startswith(CHANGES_SINCE):
-                merged_from = int(version.label.removeprefix(CHANGES_SINCE))
-        return current
+            merged = self.merge(self._scan([version.path for version in tier]))
+            self._write(merged, f"{CHANGES_SINCE}{tier[-1].since}")
 
     def _current_paths(self) -> tuple[list[str], list[str]]:
         """The snapshot, if there is one, and the changes to it."""
-        current = self._current()
+        current = list(self._current())
         changes = [version.path for version in current if version.label != SNAPSHOT]
         return [version.path for version in current[len(changes) :]], changes
+
+
+def _tier_length(sizes: Sequence[int]) -> int:
+    """How many versions to merge, given their sizes from the newest on: all up to one that dwarfs those before it."""
+    return next((count for count in range(2, len(sizes)) if sizes[count] > 2 * sum(sizes[:count])), len(sizes))

@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.sources import stored
 from tabflow.sources.stored import AppendedTable, KeyedTable, VersionedFolder
 from tabflow.workspace import local_table
 from tests.support import physical_plan, rows_of
@@ -42,6 +43,32 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path, batch):
     assert rows_of(table.read()) == [("a", 1), ("a", 10)]
 
 
+def test_small_appended_batches_are_merged_and_still_recognised_when_replayed(spark, tmp_path, batch):
+    for batch_id in (*range(8), 0, 7):
+        table = AppendedTable(spark, str(tmp_path), SCHEMA, compact_every=3)
+        table.append(batch(("a", batch_id), ("a", batch_id)), batch_id)
+    assert rows_of(table.read()) == sorted([("a", batch_id) for batch_id in range(8)] * 2)
+    assert len(table.read().inputFiles()) < 3
+
+
+def test_an_unfinished_merge_hides_and_doubles_nothing(spark, tmp_path, batch):
+    table = AppendedTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    table.append(batch(("a", 0)), 0)
+    with pytest.raises(InterruptedError), table.folder.writing(f"{stored.CHANGES_SINCE}1") as stopped:
+        table.read().write.parquet(stopped)
+        raise InterruptedError
+    table.append(batch(("a", 1)), 1)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+
+
+def test_large_appended_batches_are_never_rewritten(spark, tmp_path, batch, monkeypatch):
+    monkeypatch.setattr(stored, "SETTLED_BYTES", 100)
+    table = AppendedTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for batch_id in range(3):
+        table.append(batch(("a", batch_id)), batch_id)
+    assert len(list(tmp_path.iterdir())) == len(table.read().inputFiles()) == 3
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 100])
 def test_compaction_changes_no_result(spark, tmp_path, batch, compact_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, compact_every)
