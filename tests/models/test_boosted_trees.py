@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from tabflow.models.boosting import GradientBoosting
+from tabflow.operators.lookup import BROADCAST_SETTING
+from tabflow.session import session_settings
 from tests.models import brute_force
 from tests.models.brute_force import estimates
 
@@ -49,3 +51,12 @@ def test_a_grid_over_rates_gives_the_models_of_separate_fits(booster, table, sam
 def test_bins_limit_what_can_be_told_apart(booster, table, sample):
     model = booster.with_settings(features=["strong"], bins=4).fit(table)
     assert 2 < len(set(estimates(model, table, sample))) <= 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["170", "-1"], ids=["two trees fit", "no tree fits"])
+def test_losses_of_a_model_too_large_to_broadcast(spark, booster, table, broadcast_bytes):
+    model = booster.with_settings(rounds=3).fit(table)
+    expected = model.losses(table, booster.label)
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert model.ensemble.broadcast() is None
+        assert model.losses(table, booster.label) == pytest.approx(expected, rel=1e-12)
