@@ -2,12 +2,14 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabflow.models.forest import Forest
-from tabflow.models.trees import blocks, trunk
+from tabflow.models.trees import blocks, growth, trunk
 from tabflow.models.trees.ranked import Ranked
+from tests.models.brute_force import estimates
 
 
 def test_the_best_cut_of_a_long_tailed_feature_takes_two_passes(spark, monkeypatch):
@@ -26,3 +28,15 @@ def test_blocks_stay_small_when_half_the_cells_share_a_value(spark, monkeypatch)
     stored = blocks.Blocks(spark.range(6000).select("id", F.array(value).alias("x")), 1, 16).all()
     sizes = [len(Ranked.from_bytes(block.vectors)) for block in stored.collect()]
     assert sum(sizes) == 6000 and max(sizes) <= 600
+
+
+def test_a_shallow_forest_sends_no_cells_to_its_trees(task, table, sample, monkeypatch):
+    forest = Forest(trees=8, max_depth=3, split_features="all", **task).with_settings(label="amount")
+    in_tasks = forest.fit_folds(table, [0, -1])
+    monkeypatch.setattr(trunk, "MAX_PARTS", 16)
+    monkeypatch.setattr(trunk, "ENTRIES_PER_PASS", 1500)
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 250)
+    monkeypatch.setattr(growth, "by_number", lambda *_: pytest.fail("Cells were shuffled for each tree"))
+    for expected, model in zip(in_tasks, forest.with_settings(task_rows=500).fit_folds(table, [0, -1])):
+        assert np.array_equal(estimates(model, table, sample), estimates(expected, table, sample))
+        assert model.importances() == pytest.approx(expected.importances())
