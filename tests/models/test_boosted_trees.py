@@ -60,3 +60,11 @@ def test_losses_of_a_model_too_large_to_broadcast(spark, booster, table, broadca
     with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         assert model.ensemble.broadcast() is None
         assert model.losses(table, booster.label) == pytest.approx(expected, rel=1e-12)
+
+
+def test_folds_do_not_multiply_the_cells_that_must_fit_a_task(booster, table, sample, monkeypatch):
+    learner = booster.with_settings(features=["weak", "flag"])
+    expected = learner.fit_folds(table, [0, -1])
+    monkeypatch.setattr("tabflow.models.boosting._in_jobs", lambda *_: pytest.fail("Every round took its own jobs"))
+    for model, same in zip(learner.with_settings(task_rows=10).fit_folds(table, [0, -1]), expected):
+        assert np.array_equal(estimates(model, table, sample), estimates(same, table, sample))
