@@ -2,10 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tabflow.models.trees import ranked
+from tabflow.models.forest import Forest
+from tabflow.models.trees import ensemble, ranked
 from tabflow.models.trees.ranked import Ranked
 from tabflow.models.trees.rules import LEAF, Tree
+from tests.models.brute_force import estimates
+from tests.support import physical_plan
+
+
+@pytest.fixture(scope="module", params=[400, None], ids=["with trunks", "without"])
+def forest(request, task, table):
+    return Forest(trees=4, task_rows=request.param, **task).fit(table)
 
 
 def random_tree(chance: np.random.Generator, depth: int) -> Tree:
@@ -25,3 +34,22 @@ def test_ranked_vectors_reach_the_same_leaves_as_plain_ones(monkeypatch, depth):
     x, tree = np.tile(chance.integers(-4, 5, (2000, 12)) * 1.0, (2, 1)), random_tree(chance, depth)
     vectors, places = Ranked.from_bytes(Ranked.of(x).to_bytes()).distinct()
     assert len(vectors) == 2000 and np.array_equal(vectors.through(tree)[places], tree.values(x))
+
+
+def test_a_stored_forest_scores_rows_without_joining_them(forest, table, request, monkeypatch):
+    extras = {"note": F.when(F.col("flag") == 1, "x"), "list": F.array("weak"), "at": F.timestamp_seconds("weak")}
+    rows = table.union(table).withColumns(extras)
+    expected = sorted(forest.transform(rows).collect())
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(ensemble, "BYTES_PER_PACK", 2000)
+    scored = forest.transform(rows)
+    assert "Join" not in physical_plan(scored) and sorted(scored.collect()) == expected
+    assert forest.transform(rows.where("id < 0")).collect() == []
+
+
+def test_trees_too_large_for_a_task_give_the_same_estimates(forest, table, sample, request, monkeypatch):
+    expected = estimates(forest, table, sample)
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(ensemble, "TREE_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(ensemble, "ROWS_PER_SLICE", 40)
+    assert np.array_equal(estimates(forest, table, sample), expected)
