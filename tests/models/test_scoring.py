@@ -53,3 +53,10 @@ def test_trees_too_large_for_a_task_give_the_same_estimates(forest, table, sampl
     monkeypatch.setattr(ensemble, "TREE_BYTES_PER_TASK", 1)
     monkeypatch.setattr(ensemble, "ROWS_PER_SLICE", 40)
     assert np.array_equal(estimates(forest, table, sample), expected)
+
+
+def test_a_forest_of_several_packs_stays_out_of_the_application(forest, table, sample, monkeypatch):
+    expected = estimates(forest, table, sample)
+    monkeypatch.setattr(ensemble, "BYTES_PER_PACK", 2000)
+    monkeypatch.setattr(ensemble.Ensemble, "broadcast", lambda _: pytest.fail("The trees were collected"))
+    assert np.array_equal(estimates(forest, table, sample), expected)
