@@ -125,3 +125,13 @@ def test_lines_keep_their_numbers_when_the_file_is_split(spark, tmp_path):
     (tmp_path / "text").write_text("\n".join(lines) + "\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         assert rows_of(read_numbered_lines(spark, str(tmp_path / "text"))) == list(enumerate(lines, start=1))
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(5 * cores):
+        (tmp_path / f"{number}.csv").write_text(f'id,note\n{number},"two\nlines"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        table = read_csv(spark, str(tmp_path))
+    assert 0 < len(table.inputFiles()) <= cores
+    assert sorted(table.collect()) == [(number, "two\nlines") for number in range(5 * cores)]
