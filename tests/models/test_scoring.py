@@ -60,3 +60,14 @@ def test_a_forest_of_several_packs_stays_out_of_the_application(forest, table, s
     monkeypatch.setattr(ensemble, "BYTES_PER_PACK", 2000)
     monkeypatch.setattr(ensemble.Ensemble, "broadcast", lambda _: pytest.fail("The trees were collected"))
     assert np.array_equal(estimates(forest, table, sample), expected)
+
+
+def test_large_trees_meet_distinct_vectors_and_not_every_slice_of_rows(forest, table, request, monkeypatch):
+    rows = table.union(table).union(table.withColumn("strong", -F.col("strong") / 3))
+    expected = sorted(forest.transform(rows).collect())
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(ensemble, "SMALL_TREE_NODES", 10)
+    monkeypatch.setattr(ensemble, "VECTORS_PER_TASK", 700)
+    monkeypatch.setattr(ensemble.Ensemble, "_with_sum_by_slices", lambda *_: pytest.fail("Trees were read per slice"))
+    assert sorted(forest.transform(rows).collect()) == expected
+    assert forest.transform(rows.where("id < 0")).collect() == []
