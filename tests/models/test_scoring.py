@@ -1,6 +1,7 @@
 """How rows meet the trees of an ensemble."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tabflow.models.forest import Forest
 from tabflow.models.trees import ensemble, ranked
 from tabflow.models.trees.ranked import Ranked
 from tabflow.models.trees.rules import LEAF, Tree
+from tabflow.session import session_settings
 from tests.models.brute_force import estimates
 from tests.support import physical_plan
 
@@ -71,3 +73,15 @@ def test_large_trees_meet_distinct_vectors_and_not_every_slice_of_rows(forest, t
     monkeypatch.setattr(ensemble.Ensemble, "_with_sum_by_slices", lambda *_: pytest.fail("Trees were read per slice"))
     assert sorted(forest.transform(rows).collect()) == expected
     assert forest.transform(rows.where("id < 0")).collect() == []
+
+
+def test_saving_large_trees_does_not_buffer_them_all(spark, tmp_path):
+    # Made-up bytes stand in for the nodes of trees.
+    nodes = F.repeat(F.sha2(F.col("id").cast("string"), 256), 2**14).cast("binary").alias("nodes")
+    trees = ensemble.Ensemble(spark.range(0, 24, 1, 1).select(nodes), 24, 1, 1, 1)
+    small_groups = {"parquet.block.size": str(2**22), "spark.sql.parquet.compression.codec": "none"}
+    with session_settings(spark, small_groups):
+        trees.save(str(tmp_path / "model"))
+    (stored,) = map(pq.read_metadata, (tmp_path / "model" / "parts").glob("*.parquet"))
+    sizes = [stored.row_group(group).num_rows for group in range(stored.num_row_groups)]
+    assert sum(sizes) == 24 and max(sizes) <= 8
