@@ -40,3 +40,13 @@ def test_a_shallow_forest_sends_no_cells_to_its_trees(task, table, sample, monke
     for expected, model in zip(in_tasks, forest.with_settings(task_rows=500).fit_folds(table, [0, -1])):
         assert np.array_equal(estimates(model, table, sample), estimates(expected, table, sample))
         assert model.importances() == pytest.approx(expected.importances())
+
+
+@pytest.mark.parametrize("settings", [{}, {"bootstrap": False, "random_thresholds": True}], ids=["forest", "extra"])
+def test_the_cells_of_several_deep_trees_travel_in_parcels(task, table, sample, settings):
+    forest = Forest(trees=3, split_features="all", **settings, **task).with_settings(label="amount")
+    with patch.object(type(table), "repartitionById", autospec=True, side_effect=type(table).repartitionById) as dealt:
+        divided = forest.with_settings(task_rows=350).fit_folds(table, [0, -1])
+    assert dealt.call_args.args[0].columns == ["bundle", "parcel"]
+    for model, whole in zip(divided, forest.fit_folds(table, [0, -1])):
+        assert np.array_equal(estimates(model, table, sample), estimates(whole, table, sample))
