@@ -64,3 +64,10 @@ def test_parcels_of_different_widths_lose_nothing():
 def test_mixed_top_bits_are_those_of_the_whole_mix():
     keys = np.random.default_rng(3).integers(0, 2**64, 1000, np.uint64)
     assert np.array_equal(segments.mix(keys) >> 33, segments.mixed_top_bits(keys.copy(), 31))
+
+
+def test_further_features_do_not_push_a_forest_out_of_its_task(task, table, monkeypatch):
+    monkeypatch.setattr("tabflow.models.learner.TASK_VALUES", 1000)
+    monkeypatch.setattr("tabflow.models.forest.TASK_VECTORS", 1000)
+    monkeypatch.setattr(growth, "grow_trunks", lambda *_: pytest.fail("Cells were shuffled for each tree"))
+    assert Forest(trees=3, **task).fit(table).ensemble.trees == 3
