@@ -1,5 +1,7 @@
 """How rows meet the trees of an ensemble."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -85,3 +87,14 @@ def test_saving_large_trees_does_not_buffer_them_all(spark, tmp_path):
     (stored,) = map(pq.read_metadata, (tmp_path / "model" / "parts").glob("*.parquet"))
     sizes = [stored.row_group(group).num_rows for group in range(stored.num_row_groups)]
     assert sum(sizes) == 24 and max(sizes) <= 8
+
+
+def test_a_vector_that_recurs_in_a_long_table_is_scored_once(forest, table, monkeypatch):
+    rows = table.union(table).union(table)
+    expected = sorted(forest.transform(rows).collect())
+    for name, value in {"BYTES_PER_PACK": 2000, "FEW_ROWS": 2000, "FEW_LEVELS": 10}.items():
+        monkeypatch.setattr(ensemble, name, value)
+    with patch.object(type(rows), "crossJoin", autospec=True, side_effect=type(rows).crossJoin) as paired:
+        assert sorted(forest.transform(rows).collect()) == expected
+    scored = sum(len(Ranked.from_bytes(own.vectors)) for own in paired.call_args.args[1].collect())
+    assert scored == table.select(forest.features).distinct().count()
