@@ -7,5 +7,6 @@ et al., 2009) from *cells*, the groups of rows that a tree cannot tell apart:
 * the *trunk* has the nodes that hold many cells, split level by level from histograms that Spark adds up;
 * the *branches* are the subtrees below, each grown by one task from a bounded number of cells.
 
-Both follow the same ``SplitRules`` on the same exact sums, so where the trunk ends changes no tree.
+Both follow the same ``SplitRules`` on the same exact sums, so where the trunk ends changes no tree. Nor does
+the way in which ``shallow`` grows the trees of a large, shallow random forest all together.
 """

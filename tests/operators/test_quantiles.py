@@ -45,3 +45,12 @@ def test_integers_too_large_for_a_double_stay_exact(spark, monkeypatch):
 def test_a_column_without_values_has_no_quantiles(spark):
     table = local_table(spark, [(None, 1)], "x double, y int")
     assert quantiles.exact_quantiles(table, ["x", "y"], [0.5]) == {"x": [None], "y": [1.0]}
+
+
+def test_merging_equal_values_reads_the_table_once_and_finds_the_same(spark):
+    values, reads = SHAPES["one hot value"].round(5), spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([*values.tolist(), None, np.nan], 2).map(lambda own: reads.add(1) or (own,))
+    positions = range(0, len(values), 97)
+    found = quantiles.column_order_statistics(rows.toDF("x double"), ["x"], lambda _: positions, merge_equal=True)["x"]
+    assert found.values == dict(zip(positions, np.sort(values)[positions]))
+    assert (found.count, reads.value) == (len(values), len(values) + 2)
