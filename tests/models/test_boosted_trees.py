@@ -1,7 +1,13 @@
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tabflow.models import boosting
 from tabflow.models.boosting import GradientBoosting
+from tabflow.models.trees.binned import Binned
+from tabflow.models.trees.rules import SplitRules
 from tabflow.operators.lookup import BROADCAST_SETTING
 from tabflow.session import session_settings
 from tests.models import brute_force
@@ -68,3 +74,17 @@ def test_folds_do_not_multiply_the_cells_that_must_fit_a_task(booster, table, sa
     monkeypatch.setattr("tabflow.models.boosting._in_jobs", lambda *_: pytest.fail("Every round took its own jobs"))
     for model, same in zip(learner.with_settings(task_rows=10).fit_folds(table, [0, -1]), expected):
         assert np.array_equal(estimates(model, table, sample), estimates(same, table, sample))
+
+
+@pytest.mark.parametrize("settings", [{"max_depth": 4, "split_features": 3}, {"max_depth": 5, "learning_rate": 1.0}])
+def test_small_trees_on_few_bins_move_no_vectors_and_stay_the_same(booster, sample, settings, monkeypatch):
+    learner = booster.with_settings(**settings)
+    bins = (sample[learner.features].rank(pct=True) * 7).round().assign(rows=1, labels=sample[learner.label] * 2**30)
+    cells = bins.groupby(learner.features, as_index=False).sum().round()
+    cells = pa.table({"x": cells[learner.features].to_numpy().tolist(), "rows": cells.rows, "labels": cells.labels})
+    rules = SplitRules(6, learner._feature_count(learner.split_features), learner.max_depth, rate=learner.learning_rate)
+    run = boosting._Run(0, -1, 0.0, boosting._Objective(learner.loss, 2.0**30, 1.0), rules, 0, 20)
+    with patch.object(Binned, "suits", return_value=False):
+        expected = run.in_task(cells)
+    monkeypatch.setattr(boosting, "grow_branches", lambda *_: pytest.fail("The vectors were moved at every level"))
+    assert run.in_task(cells).equals(expected)
