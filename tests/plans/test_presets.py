@@ -1,6 +1,7 @@
 """The production settings are the defaults, and they are what gets fitted."""
 
 import inspect
+from dataclasses import replace
 
 import pytest
 
@@ -41,3 +42,12 @@ def test_a_preset_fits_all_its_trees_to_their_depth(spark, small_dir, name):
 def test_adaboost_fits_all_its_stumps(spark, small_dir):
     rows = read_labelled(spark, small_dir).dropna(subset=["fare"])
     assert sum(learners.adaboost(FEATURES).fit(rows).stump_counts) == 500
+
+
+def test_the_group_forest_and_its_validation_learn_from_every_labelled_passenger(spark, small_dir, few_trees, output):
+    def results(bound: int | None) -> tuple:
+        sizes = replace(few_trees, costly_classifier_rows=bound)
+        scored = group_jobs.group_forest_scoring(spark, small_dir, output.folder, sizes)
+        return sorted(scored.collect()), output.report("validation_accuracy")
+
+    assert results(50) == results(None)
